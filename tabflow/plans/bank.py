@@ -65,6 +65,57 @@ FILE_SCHEMA = T.StructType([
 ])
 
 
+def _corr_sql(a: str, b: str) -> str:
+    # Pearson correlation skipping missing pairs; NULL when undefined.
+    x = f"CASE WHEN NOT isnan({a}) THEN {a} END"
+    y = f"CASE WHEN NOT isnan({b}) THEN {b} END"
+    return (f"CASE WHEN regr_sxx({x}, {y}) * regr_syy({x}, {y}) > 0 THEN "
+            f"regr_sxy({x}, {y}) / sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y})) END")
+
+
+# Reference SQL: calls per response value.
+CLASS_BALANCE_SQL = "SELECT y, COUNT(*) AS n FROM bank_calls GROUP BY y"
+
+# Reference SQL: positive responses per job.
+RESPONSE_BY_JOB_SQL = """
+WITH c AS (SELECT job, COUNT(y) AS total,
+                  CAST(SUM(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) AS BIGINT) AS n_yes
+           FROM bank_calls GROUP BY job)
+SELECT job, total, n_yes,
+       CASE WHEN total > 0 THEN CAST((20000 * n_yes + total) // (2 * total) AS DOUBLE) / 100
+       END AS pct_yes
+FROM c
+"""
+
+# Reference SQL: correlation of every ordered pair of numeric columns.
+CORR_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, {_corr_sql(f'CAST({a} AS DOUBLE)', f'CAST({b} AS DOUBLE)')}"
+    f" AS r FROM bank_calls"
+    for a in NUMERIC for b in NUMERIC
+)
+
+# Reference SQL: numeric columns standardised by mean and sample deviation.
+STANDARDIZED_SQL = "SELECT call_id, " + ", ".join(
+    f"CASE WHEN stddev_samp({c}) OVER () = 0 THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_samp({c}) OVER () END AS z_{c}"
+    for c in NUMERIC
+) + " FROM bank_calls"
+
+# Reference SQL: profile of every column of the call file.
+DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS column, COUNT(\"{f.name}\") AS count, "
+    + (f"avg(\"{f.name}\") AS mean, stddev_samp(\"{f.name}\") AS stddev, "
+       if not isinstance(f.dataType, T.StringType)
+       else "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS stddev, ")
+    + f"CAST(min(\"{f.name}\") AS VARCHAR) AS min, CAST(max(\"{f.name}\") AS VARCHAR) AS max "
+    f"FROM bank_calls"
+    for f in FILE_SCHEMA.fields
+)
+
+# Reference SQL: the call file read back equals the table.
+CALL_FILE_SQL = "SELECT * FROM bank_calls"
+
+
 def read_call_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the ';'-separated call file with its header into the declared types."""
     return read_csv(spark, path, schema=FILE_SCHEMA, sep=";")

@@ -25,6 +25,17 @@ SCENARIO = {"CYLINDERS": 4, "DISPLACEMENT": 91.0, "HORSEPOWER": 67, "WEIGHT": 19
             "ACCELERATION": 15.0, "MODELYEAR": 82}
 SEED = 42
 
+# Reference SQL: the six attributes of each complete car as one array.
+FEATURE_VECTORS_SQL = """
+SELECT car_id, MPG,
+       [CAST(CYLINDERS AS DOUBLE), DISPLACEMENT, CAST(HORSEPOWER AS DOUBLE),
+        CAST(WEIGHT AS DOUBLE), ACCELERATION, CAST(MODELYEAR AS DOUBLE)] AS features
+FROM cars
+WHERE CYLINDERS IS NOT NULL AND DISPLACEMENT IS NOT NULL AND NOT isnan(DISPLACEMENT)
+  AND HORSEPOWER IS NOT NULL AND WEIGHT IS NOT NULL AND ACCELERATION IS NOT NULL
+  AND NOT isnan(ACCELERATION) AND MODELYEAR IS NOT NULL
+"""
+
 
 def spec() -> FeatureSpec:
     return FeatureSpec().add_numeric(*ATTRIBUTES)

@@ -25,6 +25,24 @@ SCENARIO = {"avg_area_income": 79545.4, "avg_area_house_age": 5.7,
 SEED = 42
 
 
+def _corr_sql(a: str, b: str) -> str:
+    # Pearson correlation skipping missing pairs; NULL when undefined.
+    x = f"CASE WHEN NOT isnan({a}) THEN {a} END"
+    y = f"CASE WHEN NOT isnan({b}) THEN {b} END"
+    return (f"CASE WHEN regr_sxx({x}, {y}) * regr_syy({x}, {y}) > 0 THEN "
+            f"regr_sxy({x}, {y}) / sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y})) END")
+
+
+# Reference SQL: correlation of area income with price.
+INCOME_PRICE_CORR_SQL = f"SELECT {_corr_sql('avg_area_income', 'Price')} AS r FROM housing"
+
+# Reference SQL: correlation of every numeric column with price.
+PRICE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, {_corr_sql(c, 'Price')} AS r FROM housing"
+    for c in [*FEATURES, "Price"]
+)
+
+
 def spec() -> FeatureSpec:
     return FeatureSpec().add_numeric(*FEATURES)
 

@@ -44,6 +44,58 @@ SHARD_SCHEMA = T.StructType(
 )
 
 
+def _pct_sql(n: str, total: str) -> str:
+    # Exact half-up rounding of 100 * n / total to 2 decimals in integers.
+    return (f"CASE WHEN {total} > 0 THEN CAST((20000 * {n} + {total}) // (2 * {total}) "
+            f"AS DOUBLE) / 100 END")
+
+
+# Reference SQL: the share report over the specimen table.
+SHARE_REPORT_SQL = f"""
+WITH c AS (
+  SELECT CAST(SUM(CASE WHEN class = 'p' THEN 1 ELSE 0 END) AS BIGINT) AS n_p,
+         CAST(SUM(CASE WHEN class = 'e' THEN 1 ELSE 0 END) AS BIGINT) AS n_e,
+         COUNT(class) AS total
+  FROM mushrooms)
+SELECT {_pct_sql('n_p', 'total')} AS pct_p, n_p, {_pct_sql('n_e', 'total')} AS pct_e, n_e, total
+FROM c
+"""
+
+# Reference SQL: specimens per class value.
+CLASS_BALANCE_SQL = "SELECT class, COUNT(*) AS n FROM mushrooms GROUP BY class"
+
+# Reference SQL: class shares per value of every attribute.
+ATTRIBUTE_CLASS_SHARES_SQL = f"""
+WITH long AS (
+  {' UNION ALL '.join(f"SELECT '{a}' AS column_name, {a} AS value, class FROM mushrooms"
+                      for a in ATTRIBUTES)}),
+c AS (
+  SELECT column_name, value, COUNT(*) AS n, COUNT(class) AS total,
+         CAST(SUM(CASE WHEN class = 'p' THEN 1 ELSE 0 END) AS BIGINT) AS n_p,
+         CAST(SUM(CASE WHEN class = 'e' THEN 1 ELSE 0 END) AS BIGINT) AS n_e
+  FROM long GROUP BY column_name, value)
+SELECT column_name, value, n, total, n_p, n_e,
+       {_pct_sql('n_p', 'total')} AS pct_p, {_pct_sql('n_e', 'total')} AS pct_e
+FROM c
+"""
+
+# Reference SQL: frequency numbering of every column's values.
+CATEGORY_INDEX_SQL = f"""
+WITH long AS (
+  {' UNION ALL '.join(f"SELECT '{a}' AS column_name, {a} AS value FROM mushrooms"
+                      for a in [CLASS, *ATTRIBUTES])}),
+c AS (SELECT column_name, value, COUNT(*) AS n FROM long WHERE value IS NOT NULL
+      GROUP BY column_name, value)
+SELECT column_name, value, n,
+       CAST(ROW_NUMBER() OVER (PARTITION BY column_name ORDER BY n DESC, value) - 1 AS INTEGER)
+         AS idx
+FROM c
+"""
+
+# Reference SQL: the staged shards read back, with safe column names.
+STAGE_SHARDS_SQL = ("SELECT class AS answer, " + ", ".join(ATTRIBUTES) + " FROM mushrooms")
+
+
 def share_report(df: DataFrame, column: str = CLASS) -> DataFrame:
     """One row ``(pct_p, n_p, pct_e, n_e, total)`` over the specimens.
 

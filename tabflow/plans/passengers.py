@@ -24,6 +24,55 @@ CATEGORIES = ["Sex", "Embarked"]
 USED = ["Survived", "Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked"]
 SEED = 42
 
+# Reference SQL: the twenty records with the smallest ids.
+PREVIEW_SQL = "SELECT * FROM passengers ORDER BY PassengerId LIMIT 20"
+
+# Reference SQL: rows before and after dropping any row with a missing value.
+COMPLETE_COUNTS_SQL = """
+SELECT COUNT(*) AS n_rows,
+       COUNT(*) FILTER (WHERE PassengerId IS NOT NULL AND Survived IS NOT NULL
+         AND Pclass IS NOT NULL AND Name IS NOT NULL AND Sex IS NOT NULL
+         AND Age IS NOT NULL AND NOT isnan(Age) AND SibSp IS NOT NULL AND Parch IS NOT NULL
+         AND Ticket IS NOT NULL AND Fare IS NOT NULL AND NOT isnan(Fare)
+         AND Cabin IS NOT NULL AND Embarked IS NOT NULL) AS n_complete
+FROM passengers
+"""
+
+# Reference SQL: survival count and percentage per class and sex.
+SURVIVAL_RATES_SQL = """
+WITH c AS (
+  SELECT Pclass, Sex, COUNT(Survived) AS total,
+         CAST(SUM(CASE WHEN Survived = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_survived
+  FROM passengers GROUP BY Pclass, Sex)
+SELECT Pclass, Sex, total, n_survived,
+       CASE WHEN total > 0 THEN CAST((20000 * n_survived + total) // (2 * total) AS DOUBLE) / 100
+       END AS pct_survived
+FROM c
+"""
+
+# Reference SQL: feature arrays of complete records, categories ranked over them.
+ENCODED_FEATURES_SQL = """
+WITH k AS (
+  SELECT * FROM passengers
+  WHERE Survived IS NOT NULL AND Pclass IS NOT NULL AND Sex IS NOT NULL
+    AND Age IS NOT NULL AND NOT isnan(Age) AND SibSp IS NOT NULL AND Parch IS NOT NULL
+    AND Fare IS NOT NULL AND NOT isnan(Fare) AND Embarked IS NOT NULL),
+sx AS (SELECT Sex AS v, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, Sex) - 1 AS i
+       FROM k GROUP BY Sex),
+em AS (SELECT Embarked AS v, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, Embarked) - 1 AS i
+       FROM k GROUP BY Embarked),
+nsx AS (SELECT COUNT(*) AS n FROM sx),
+nem AS (SELECT COUNT(*) AS n FROM em)
+SELECT k.PassengerId, CAST(k.Survived AS DOUBLE) AS label,
+       list_concat(
+         [CAST(k.Pclass AS DOUBLE)],
+         list_transform(range(nsx.n - 1), lambda j: CASE WHEN sx.i = j THEN 1.0 ELSE 0.0 END::DOUBLE),
+         [k.Age, CAST(k.SibSp AS DOUBLE), CAST(k.Parch AS DOUBLE), k.Fare],
+         list_transform(range(nem.n - 1), lambda j: CASE WHEN em.i = j THEN 1.0 ELSE 0.0 END::DOUBLE)
+       ) AS features
+FROM k JOIN sx ON k.Sex = sx.v JOIN em ON k.Embarked = em.v, nsx, nem
+"""
+
 
 def passengers_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` records with the smallest ids, all columns unchanged."""

@@ -19,6 +19,17 @@ STATE = "State"
 USED = [*SPENDS, STATE, LABEL]
 SEED = 42
 
+# Reference SQL: k-1 state indicators ranked by falling frequency, ties by text.
+STATE_ONE_HOT_SQL = """
+WITH r AS (SELECT State, ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, State) - 1 AS idx
+           FROM startups WHERE State IS NOT NULL GROUP BY State),
+k AS (SELECT COUNT(*) AS k FROM r)
+SELECT s.startup_id, s.State,
+       list_transform(range(GREATEST(k.k - 1, 0)),
+                      lambda i: CASE WHEN r.idx = i THEN 1.0 ELSE 0.0 END::DOUBLE) AS state_vec
+FROM startups s LEFT JOIN r ON s.State = r.State, k
+"""
+
 
 def startup_state_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(startup_id, State, state_vec)``: k-1 indicators, ranked over all states."""

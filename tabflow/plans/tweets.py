@@ -27,6 +27,18 @@ FEED_SCHEMA = T.StructType([
     T.StructField("followers", T.LongType()),
 ])
 
+# Reference SQL: delivered tweets per author.
+USER_COUNTS_SQL = "SELECT user_id, COUNT(*) AS n FROM tweets GROUP BY user_id"
+
+# Reference SQL: tweets per posting client.
+SOURCE_COUNTS_SQL = "SELECT source, COUNT(*) AS n FROM tweets GROUP BY source"
+
+# Reference SQL: the landed feed equals the table's declared fields.
+LANDED_FEED_SQL = "SELECT msg, date, source, isRetweeted, user_id, followers FROM tweets"
+
+# Reference SQL: non-NULL follower counts over the whole feed.
+LIVE_COUNT_SQL = "SELECT COUNT(followers) AS total FROM tweets"
+
 
 def tweet_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered tweets per author, to find the busiest accounts.
