@@ -21,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.session import materialize
+
 # Convergence settings for unregularised logistic fits: a tight tolerance so
 # the reported coefficients sit at the likelihood optimum, with an iteration
 # cap for separable data, where the optimum lies at infinity.
@@ -40,13 +42,14 @@ def fit_logistic(
     Two label values give the binary model (predict 1 when the probability
     exceeds ``threshold``); three or more give the multinomial model, which
     predicts the most probable class.  The optimiser aggregates gradients
-    on the executors; the input is cached by the estimator during the fit.
+    on the executors.  The input is written once to the checkpoint folder
+    and the estimator caches its own copy for the iterations.
     """
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
         fitIntercept=True, family=family, maxIter=max_iter, tol=tol, threshold=threshold,
     )
-    return lr.fit(train)
+    return lr.fit(materialize(train))
 
 
 def classify(model, df: DataFrame, features: str = "features") -> DataFrame:
@@ -74,11 +77,15 @@ def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel,
 
 def fit_tree(train: DataFrame, max_depth: int = 3, seed: int = 42,
              max_bins: int = 32, impurity: str = "gini") -> DecisionTreeClassificationModel:
-    """Classification tree (Gini impurity by default) of depth at most ``max_depth``."""
-    return DecisionTreeClassifier(
+    """Classification tree (Gini impurity by default) of depth at most ``max_depth``.
+
+    Grown level by level, one pass over the checkpointed input per level.
+    """
+    tree = DecisionTreeClassifier(
         featuresCol="features", labelCol="label", maxDepth=max_depth, maxBins=max_bins,
         impurity=impurity, seed=seed,
-    ).fit(train)
+    )
+    return tree.fit(materialize(train))
 
 
 @dataclass

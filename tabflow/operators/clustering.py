@@ -9,11 +9,20 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.session import materialize
 
-def fit_kmeans(df: DataFrame, k: int, seed: int = 42, max_iter: int = 20) -> KMeansModel:
-    """k-means (k-means|| initialisation) on the unscaled ``features`` vectors."""
-    return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                  predictionCol="cluster").fit(df)
+
+def fit_kmeans(df: DataFrame, k: int, seed: int = 42, max_iter: int = 20,
+               checkpoint: bool = True) -> KMeansModel:
+    """k-means (k-means|| initialisation) on the unscaled ``features`` vectors.
+
+    The input is written once to the checkpoint folder (skip that with
+    ``checkpoint=False`` when it already is) and the estimator caches its
+    own vectors for the iterations.
+    """
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                predictionCol="cluster")
+    return km.fit(materialize(df) if checkpoint else df)
 
 
 def assign(model: KMeansModel, df: DataFrame) -> DataFrame:
@@ -47,26 +56,37 @@ def silhouette(clustered: DataFrame) -> float | None:
                                distanceMeasure="squaredEuclidean").evaluate(clustered)
 
 
+def _sweep_one(df: DataFrame, k: int, seed: int, names: Sequence[str] | None):
+    model = fit_kmeans(df, k, seed, checkpoint=False)
+    clustered = assign(model, df)
+    sil = silhouette(clustered)
+    sizes = [(k, int(r.cluster), int(r.n), sil) for r in cluster_sizes(clustered).collect()]
+    centres = [(k, c, names[i] if names else str(i), float(v))
+               for c, centre in enumerate(model.clusterCenters()) for i, v in enumerate(centre)]
+    return sizes, centres
+
+
 def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 9), seed: int = 42,
-            names: Sequence[str] | None = None):
+            names: Sequence[str] | None = None, parallelism: int = 4):
     """Fit k-means for each ``k`` over one prepared input.
 
-    ``df`` should already be materialised.  Returns ``(sizes, centres)``:
+    ``df`` is checkpointed once and shared by all fits.  The fits are
+    independent, so up to ``parallelism`` of them run as concurrent Spark
+    jobs; each caches its own copy of the feature vectors while it runs,
+    which bounds how many should overlap.  Returns ``(sizes, centres)``:
     ``(k, cluster, n, silhouette)`` and ``(k, cluster, feature, value)``.
     Only model-sized values (centres, counts, one silhouette per k) are
     gathered on the Spark driver.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = df.sparkSession
-    size_rows, centre_rows = [], []
-    for k in ks:
-        model = fit_kmeans(df, k, seed)
-        clustered = assign(model, df)
-        sil = silhouette(clustered)
-        for r in cluster_sizes(clustered).collect():
-            size_rows.append((k, int(r.cluster), int(r.n), sil))
-        for c, centre in enumerate(model.clusterCenters()):
-            for i, v in enumerate(centre):
-                centre_rows.append((k, c, names[i] if names else str(i), float(v)))
+    df = materialize(df)
+    ks = list(ks)
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+        results = list(pool.map(lambda k: _sweep_one(df, k, seed, names), ks))
+    size_rows = [r for sizes, _ in results for r in sizes]
+    centre_rows = [r for _, centres in results for r in centres]
     sizes = spark.createDataFrame(size_rows, "k int, cluster int, n bigint, silhouette double")
     centres = spark.createDataFrame(centre_rows, "k int, cluster int, feature string, value double")
     return sizes, centres

@@ -8,7 +8,6 @@ from tabflow.functions import col
 from tabflow.operators import clustering, regression
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.features import FeatureSpec, fit_one_hot, prepare
-from tabflow.session import materialize
 from tabflow.sources import read_table
 
 TABLE = "gym_competitors"
@@ -87,11 +86,7 @@ def gym_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep(df: DataFrame, ks=SWEEP):
     """Fit k-means for every k over features prepared once; ``(sizes, centres)``."""
     prepared, names = segment_features(df)
-    data = materialize(prepared)
-    try:
-        return clustering.sweep_k(data, ks, SEED, names)
-    finally:
-        data.unpersist()
+    return clustering.sweep_k(prepared, ks, SEED, names)
 
 
 def gym_segments_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -45,14 +44,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for reuse by several jobs (e.g. iterative fits).
+    """Write ``df`` once to the checkpoint folder and read it from there.
 
-    With a checkpoint folder configured the result is written there
-    (reliable checkpoint), which cuts the lineage and survives executor loss.
-    Otherwise it is persisted in memory and on disk; lost blocks are then
-    recomputed from the lineage.
+    Used for the prepared input of iterative model fits: the feature
+    expressions are computed once, the lineage is cut (a lost executor costs
+    a re-read of the checkpoint, not a recomputation), and the estimator
+    still caches its own converted vectors because the input is not cached.
     """
-    spark = df.sparkSession
-    if spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
