@@ -66,6 +66,15 @@ def classify(model, df: DataFrame, features: str = "features") -> DataFrame:
     )
 
 
+def evaluate(model, test: DataFrame) -> DataFrame:
+    """Score a held-out table and grade it in one call: ``(n, accuracy)``."""
+    scored = classify(model, test)
+    return scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+    )
+
+
 def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel,
                           names: Sequence[str]) -> DataFrame:
     """``(term, coefficient)`` of a binary logistic model: intercept first."""

@@ -10,7 +10,7 @@ reach the Spark driver: per-column vocabularies (bounded by
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -92,6 +92,7 @@ class OneHotEncoding:
 
     vocab: dict[str, list[str]]
     drop_last: bool = True
+    invalid: str = "keep"
 
     def values(self, column: str) -> list[str]:
         v = self.vocab[column]
@@ -100,8 +101,20 @@ class OneHotEncoding:
     def slot_names(self, column: str) -> list[str]:
         return [f"{column}={v}" for v in self.values(column)]
 
-    def slots(self, column: str) -> list[Column]:
+    def _checked(self, column: str) -> Column:
+        """The column as text; with ``invalid='error'`` NULL or unseen values fail."""
         c = col(column).cast("string")
+        if self.invalid == "keep":
+            return c
+        if self.invalid != "error":
+            raise ValueError("invalid must be 'keep' or 'error'")
+        known = c.isin(*self.vocab[column]) if self.vocab[column] else F.lit(False)
+        message = F.concat(F.lit(f"value not seen when fitting {column}: "),
+                           F.coalesce(c, F.lit("NULL")))
+        return F.when(known, c).otherwise(F.raise_error(message).cast("string"))
+
+    def slots(self, column: str) -> list[Column]:
+        c = self._checked(column)
         return [F.when(c == F.lit(v), 1.0).otherwise(0.0) for v in self.values(column)]
 
     def index(self, column: str) -> Column:
@@ -110,7 +123,7 @@ class OneHotEncoding:
             return F.lit(None).cast("double")
         mapping = F.create_map(*[x for i, v in enumerate(self.vocab[column])
                                  for x in (F.lit(v), F.lit(float(i)))])
-        return F.try_element_at(mapping, col(column).cast("string"))
+        return F.try_element_at(mapping, self._checked(column))
 
     def array(self, column: str) -> Column:
         """The slots of one column as ``array<double>`` (empty for one value)."""
@@ -119,9 +132,13 @@ class OneHotEncoding:
 
 
 def fit_one_hot(df: DataFrame, cols: Sequence[str], drop_last: bool = True,
-                max_categories: int = MAX_CATEGORIES) -> OneHotEncoding:
-    """Rank the values of ``cols`` on ``df`` and return the encoding."""
-    return OneHotEncoding(_vocabularies(df, cols, max_categories), drop_last)
+                max_categories: int = MAX_CATEGORIES, invalid: str = "keep") -> OneHotEncoding:
+    """Rank the values of ``cols`` on ``df`` and return the encoding.
+
+    ``invalid='keep'`` encodes NULL and unseen values as all zeros (index
+    NULL); ``invalid='error'`` makes them fail the job that applies it.
+    """
+    return OneHotEncoding(_vocabularies(df, cols, max_categories), drop_last, invalid)
 
 
 # --------------------------------------------------------------------------
@@ -264,6 +281,75 @@ def fit_pca(df: DataFrame, names: Sequence[str], exprs: Sequence[Column], k: int
     return Components(list(names), loadings, [float(v) for v in model.explainedVariance])
 
 
+# --------------------------------------------------------------------------
+# Fitted feature stages
+# --------------------------------------------------------------------------
+
+@dataclass
+class FittedFeatures:
+    """Feature stages fitted on one table, replayable on any other.
+
+    ``names`` and ``exprs`` are the final slots (after scaling and
+    projection when those stages were fitted).
+    """
+
+    names: list[str]
+    exprs: list[Column]
+    encoding: OneHotEncoding | None = None
+    scaler: Standardizer | None = None
+    components: Components | None = None
+
+    def array(self) -> Column:
+        return F.array(*self.exprs) if self.exprs else F.array().cast("array<double>")
+
+    def vector(self) -> Column:
+        return array_to_vector(self.array())
+
+    def transform(self, df: DataFrame, label: Column | None = None,
+                  keep: Sequence[str | Column] = ()) -> DataFrame:
+        """Model input for ``df``: ``keep`` columns, ``label`` and ``features``."""
+        out = [col(k) if isinstance(k, str) else k for k in keep]
+        if label is not None:
+            out.append(label.cast("double").alias("label"))
+        out.append(self.vector().alias("features"))
+        return df.select(*out)
+
+
+@dataclass
+class FeaturePipeline:
+    """Numeric columns, then one-hot categories, optionally scaled and projected.
+
+    ``fit`` learns every stage from one table (vocabularies, means and
+    deviations, components) with distributed aggregates; the result applies
+    them to other tables as column expressions, so a model fitted on a
+    training part can be replayed on a test part without leaking it.
+    """
+
+    numeric: Sequence[str] = ()
+    categorical: Sequence[str] = ()
+    standardize: bool = False
+    components: int | None = None
+    max_categories: int = MAX_CATEGORIES
+
+    def fit(self, df: DataFrame) -> FittedFeatures:
+        spec = FeatureSpec().add_numeric(*self.numeric)
+        enc = None
+        if self.categorical:
+            enc = fit_one_hot(df, self.categorical, max_categories=self.max_categories)
+            for c in self.categorical:
+                spec.add_one_hot(enc, c)
+        names, exprs = list(spec.names), list(spec.exprs)
+        scaler = comps = None
+        if self.standardize:
+            scaler = fit_standardizer(df, names, exprs)
+            exprs = scaler.columns(exprs)
+        if self.components:
+            comps = fit_pca(df, names, exprs, self.components)
+            exprs = comps.project(exprs)
+            names = [f"pc{j + 1}" for j in range(self.components)]
+        return FittedFeatures(names, exprs, enc, scaler, comps)
+
+
 # --------------------------------------------------------------------------
 # Splits
 # --------------------------------------------------------------------------

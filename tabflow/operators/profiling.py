@@ -64,6 +64,24 @@ def class_share_columns(target: Column, classes: Mapping[str, object]) -> dict[s
     return out
 
 
+def class_counts(
+    df: DataFrame,
+    column: str,
+    classes: Mapping[str, object],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``(*by, n_<name>..., total)``: count of each listed class and of non-NULL values.
+
+    One pass; values compare exactly, so spelling variants count only in
+    the total.
+    """
+    aggs = class_share_columns(col(column), classes)
+    ordered = [aggs[f"n_{name}"] for name in classes] + [aggs["total"]]
+    if by:
+        return df.groupBy(*[col(b) for b in by]).agg(*ordered)
+    return df.agg(*ordered)
+
+
 def class_shares(
     df: DataFrame,
     column: str,

@@ -27,6 +27,18 @@ def score(model: LinearRegressionModel, df: DataFrame, features: str = "features
     return model.setFeaturesCol(features).transform(df).drop(features)
 
 
+def score_scenarios(model: LinearRegressionModel, features, scenarios: DataFrame,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Predict for unlabelled what-if rows.
+
+    ``features`` is the :class:`~tabflow.operators.features.FeatureSpec` (or
+    fitted features) the model was trained on; its expressions bind the
+    scenario columns by name, so column order in ``scenarios`` is free.
+    """
+    rows = scenarios.select(*keep, features.vector().alias("features"))
+    return score(model, rows)
+
+
 def coefficients(spark: SparkSession, model: LinearRegressionModel, names: Sequence[str]) -> DataFrame:
     """``(term, coefficient)``: ``'intercept'`` first, then one row per feature."""
     rows = [("intercept", float(model.intercept))]

@@ -7,20 +7,13 @@ contacted", also an ordinary value.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.functions import col
 from tabflow.operators import classification, evaluation
-from tabflow.operators.features import (
-    FeatureSpec,
-    assign_split,
-    fit_one_hot,
-    fit_pca,
-    fit_standardizer,
-)
+from tabflow.operators.features import FeaturePipeline, assign_split, fit_standardizer
 from tabflow.operators.profiling import class_shares, corr_matrix, describe, value_counts
 from tabflow.sources import read_csv, read_table
 
@@ -159,54 +152,34 @@ def bank_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(KEY, *[z.alias(f"z_{c}") for c, z in zip(NUMERIC, zs)])
 
 
-def feature_slots(df: DataFrame) -> FeatureSpec:
-    """Ten numeric slots, then one-hot slots of the categories ranked on ``df``."""
-    enc = fit_one_hot(df, CATEGORICAL)
-    spec = FeatureSpec().add_numeric(*NUMERIC)
-    for c in CATEGORICAL:
-        spec.add_one_hot(enc, c)
-    return spec
-
-
-def fit_components(df: DataFrame):
-    """Fit slots, their standardisation and the top components on ``df``.
-
-    Returns ``(spec, standardised slot expressions, components)``.
-    """
-    spec = feature_slots(df)
-    scaler = fit_standardizer(df, spec.names, spec.exprs)
-    z = scaler.columns(spec.exprs)
-    comps = fit_pca(df, spec.names, z, N_COMPONENTS)
-    return spec, z, comps
+# Response features: numeric columns and one-hot categories, each slot
+# standardised, then projected on the top principal components.
+RESPONSE_FEATURES = FeaturePipeline(numeric=NUMERIC, categorical=CATEGORICAL,
+                                    standardize=True, components=N_COMPONENTS)
 
 
 def bank_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loadings and explained variance shares of the top four components."""
-    df = read_table(spark, data_dir, TABLE)
-    _, _, comps = fit_components(df)
-    return comps.table(spark)
+    fitted = RESPONSE_FEATURES.fit(read_table(spark, data_dir, TABLE))
+    return fitted.components.table(spark)
 
 
 def bank_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's coordinates on the top four components."""
     df = read_table(spark, data_dir, TABLE)
-    _, z, comps = fit_components(df)
-    return df.select(KEY, *comps.project(z))
+    fitted = RESPONSE_FEATURES.fit(df)
+    return df.select(KEY, *[e.alias(n) for n, e in zip(fitted.names, fitted.exprs)])
 
 
 def fit_response_model(df: DataFrame):
     """Split, then fit encoding, scaling, components and logistic model on train.
 
-    Returns every call scored with ``split``, ``label`` and ``prediction``.
+    Returns every call scored with ``split``, ``y``, ``label`` and ``prediction``.
     """
     data = assign_split(df, [KEY], seed=SEED)
-    train = data.filter(F.col("split") == "train")
-    _, z, comps = fit_components(train)
-    pcs = comps.project(z)
-    prepared = data.select(
-        "split", col(LABEL).alias("y"), (col(LABEL) == "yes").cast("double").alias("label"),
-        array_to_vector(F.array(*pcs)).alias("features"),
-    )
+    fitted = RESPONSE_FEATURES.fit(data.filter(F.col("split") == "train"))
+    prepared = fitted.transform(data, label=col(LABEL) == "yes",
+                                keep=["split", col(LABEL).alias("y")])
     model = classification.fit_logistic(prepared.filter(F.col("split") == "train"))
     return classification.classify(model, prepared)
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabflow.functions import col
 from tabflow.operators import classification, evaluation
 from tabflow.operators.cleaning import normalize_names
-from tabflow.operators.features import FeatureSpec, assign_split, category_ranks, fit_one_hot
+from tabflow.operators.features import FeaturePipeline, assign_split, category_ranks
 from tabflow.operators.profiling import class_share_columns, class_shares, value_counts
 from tabflow.session import scratch_path
 from tabflow.sources import read_csv, read_parquet, read_table, shard, shard_sizes, write_parquet
@@ -204,18 +204,10 @@ def fit_classifier(df: DataFrame):
     (1.0 for poisonous) and ``prediction``, plus the slot names.
     """
     data = labelled(df)
-    train = data.filter(F.col("split") == "train")
-    enc = fit_one_hot(train, ATTRIBUTES)
-    spec = FeatureSpec()
-    for a in ATTRIBUTES:
-        spec.add_one_hot(enc, a)
-    prepared = data.select(
-        "split",
-        (col(CLASS) == "p").cast("double").alias("label"),
-        spec.vector().alias("features"),
-    )
+    fitted = FeaturePipeline(categorical=ATTRIBUTES).fit(data.filter(F.col("split") == "train"))
+    prepared = fitted.transform(data, label=col(CLASS) == "p", keep=["split"])
     model = classification.fit_logistic(prepared.filter(F.col("split") == "train"))
-    return classification.classify(model, prepared), spec.names
+    return classification.classify(model, prepared), fitted.names
 
 
 def _class_name(c):

@@ -236,3 +236,55 @@ def test_regression_metrics(spark):
     assert r.mse == pytest.approx(0.5 / 3)
     assert r.rmse == pytest.approx(math.sqrt(0.5 / 3))
     assert r.r2 == pytest.approx(1 - 0.5 / 2.0)
+
+
+def test_sql_binds_tables_by_name(spark):
+    from tabflow.operators.relational import sql
+
+    df = spark.createDataFrame([("p",), ("e",), ("e",), (None,)], "class string")
+    share = ("SELECT ROUND(100 * SUM(CASE WHEN Class = 'p' THEN 1 ELSE 0 END) / COUNT(class), 2)"
+             " AS pct_p, COUNT(class) AS total FROM {Mushrooms}")
+    assert tuple(sql(spark, share, Mushrooms=df).first()) == (33.33, 3)
+    assert sql(spark, "SELECT COUNT(*) AS n FROM specimens", specimens=df).first().n == 4
+
+
+def test_class_counts(spark):
+    from tabflow.operators.profiling import class_counts
+
+    df = spark.createDataFrame([("p",), ("e",), ("E ",), (None,)], "c string")
+    r = class_counts(df, "c", CLASSES).first()
+    assert (r.n_p, r.n_e, r.total) == (1, 1, 3)
+
+
+def test_strict_encoding_fails_on_unseen_values(spark):
+    train = spark.createDataFrame([("a",), ("b",), ("a",)], "c string")
+    enc = fit_one_hot(train, ["c"], invalid="error")
+    ok = spark.createDataFrame([("b",)], "c string")
+    assert ok.select(enc.array("c").alias("v")).first().v == [0.0]
+    bad = spark.createDataFrame([("z",)], "c string")
+    with pytest.raises(Exception, match="value not seen"):
+        bad.select(enc.array("c").alias("v")).collect()
+
+
+def test_feature_pipeline_fits_on_one_table_and_replays_on_another(spark):
+    from tabflow.operators.features import FeaturePipeline
+
+    train = spark.createDataFrame([(1.0, "a"), (2.0, "a"), (3.0, "b")], "x double, c string")
+    test = spark.createDataFrame([(5.0, "b"), (2.0, "q")], "x double, c string")
+    fitted = FeaturePipeline(numeric=["x"], categorical=["c"], standardize=True).fit(train)
+    assert fitted.names == ["x", "c=a"]
+    rows = fitted.transform(test, keep=["c"]).collect()
+    got = {r.c: list(r.features.toArray()) for r in rows}
+    sd_a = math.sqrt(1 / 3)
+    assert got["b"] == pytest.approx([3.0, (0 - 2 / 3) / sd_a])
+    assert got["q"] == pytest.approx([0.0, (0 - 2 / 3) / sd_a])
+
+
+def test_split_parts_are_disjoint_and_complete(spark):
+    from tabflow.operators.features import split
+
+    df = spark.range(1000).withColumnRenamed("id", "key")
+    a, b = split(df, ["key"], (0.7, 0.3), seed=3)
+    ka = {r.key for r in a.collect()}
+    kb = {r.key for r in b.collect()}
+    assert not ka & kb and len(ka | kb) == 1000
