@@ -307,12 +307,24 @@ class FittedFeatures:
 
     def transform(self, df: DataFrame, label: Column | None = None,
                   keep: Sequence[str | Column] = ()) -> DataFrame:
-        """Model input for ``df``: ``keep`` columns, ``label`` and ``features``."""
+        """Model input for ``df``: ``keep`` columns, ``label`` and ``features``.
+
+        Slots are computed as columns and assembled by ``VectorAssembler``,
+        which stores each row sparse or dense, whichever is smaller; one-hot
+        heavy inputs stay a few non-zeros per row through the checkpoint
+        and every optimiser pass.
+        """
+        from pyspark.ml.feature import VectorAssembler
+
         out = [col(k) if isinstance(k, str) else k for k in keep]
         if label is not None:
             out.append(label.cast("double").alias("label"))
-        out.append(self.vector().alias("features"))
-        return df.select(*out)
+        slots = [f"__slot{i}" for i in range(len(self.exprs))]
+        wide = df.select(*out, *[e.alias(n) for e, n in zip(self.exprs, slots)])
+        if not slots:
+            return wide.withColumn("features", self.vector())
+        assembled = VectorAssembler(inputCols=slots, outputCol="features").transform(wide)
+        return assembled.drop(*slots)
 
 
 @dataclass

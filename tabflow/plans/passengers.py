@@ -145,6 +145,16 @@ def fit_survival(df: DataFrame):
     return classification.classify(model, prepared)
 
 
+def titanic_split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(split, Survived, n)``: outcome counts in each part of the model's split.
+
+    Uses the complete records and the split of the survival classifier, to
+    check that both parts keep the class balance before modelling.
+    """
+    data = assign_split(complete(read_table(spark, data_dir, TABLE)), [KEY], seed=SEED)
+    return data.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("n"))
+
+
 def titanic_survival_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out outcome counts, shares and accuracy of the survival model."""
     scored = fit_survival(read_table(spark, data_dir, TABLE))
