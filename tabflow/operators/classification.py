@@ -71,7 +71,8 @@ def evaluate(model, test: DataFrame) -> DataFrame:
     scored = classify(model, test)
     return scored.agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+        F.avg(F.coalesce(F.col("label") == F.col("prediction"), F.lit(False)).cast("double"))
+        .alias("accuracy"),
     )
 
 

@@ -72,7 +72,9 @@ def binary_outcomes(scored: DataFrame, positive=1.0, label: str = "label",
 
 
 def _accuracy_aggs(label: str, prediction: str, with_pct: bool) -> list[Column]:
-    acc = F.avg((F.col(label) == F.col(prediction)).cast("double"))
+    # A missing label (for example a class unseen in training) is never correct.
+    hit = F.coalesce(F.col(label) == F.col(prediction), F.lit(False))
+    acc = F.avg(hit.cast("double"))
     out = [F.count(F.lit(1)).alias("n"), acc.alias("accuracy")]
     if with_pct:
         out.append(F.round(acc * 100, 0).cast("bigint").alias("accuracy_pct"))

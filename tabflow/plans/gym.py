@@ -53,8 +53,11 @@ def segment_features(df: DataFrame):
     kept = drop_incomplete(df, SEGMENT_COLUMNS)
     enc = fit_one_hot(kept, ["Gender"])
     spec = FeatureSpec()
-    for expr in enc.slots("Gender"):
-        spec.add("Gender", expr)
+    slots = enc.slots("Gender")
+    if len(slots) == 1:
+        spec.add("Gender", slots[0])
+    else:
+        spec.add_one_hot(enc, "Gender")
     spec.add_numeric("Age", "Height", "Weight", "NoOfReps")
     return prepare(kept, spec, keep=[KEY]), spec.names
 

@@ -288,3 +288,10 @@ def test_split_parts_are_disjoint_and_complete(spark):
     ka = {r.key for r in a.collect()}
     kb = {r.key for r in b.collect()}
     assert not ka & kb and len(ka | kb) == 1000
+
+
+def test_accuracy_counts_missing_labels_as_wrong(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (None, 0.0), (0.0, 0.0), (2.0, 0.0)],
+                               "label double, prediction double")
+    r = evaluation.accuracy(df).first()
+    assert (r.n, r.accuracy) == (4, 0.5)
