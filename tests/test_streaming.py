@@ -35,7 +35,11 @@ def test_live_count_skips_missing_bad_and_broken_followers(spark, scratch):
     landed = os.path.join(scratch, "landed")
     drain(tweets.land_feed(spark, feed, landed, os.path.join(scratch, "ckpt2"),
                            available_now=True))
-    assert read_parquet(spark, landed).count() == 5
+    rows = {r.msg: r for r in read_parquet(spark, landed).collect()}
+    assert len(rows) == 5 and None in rows
+    assert (rows["c"].user_id, rows["c"].followers) == (3, None)
+    assert (rows["b"].user_id, rows["b"].followers) == (2, None)
+    assert rows[None].user_id is None and rows[None].followers is None
 
 
 def _specimens(spark, n: int, offset: int):
@@ -75,14 +79,13 @@ def test_landing_is_exactly_once_across_restart(spark, scratch):
             for i in range(300)]
     rows.append(rows[0])
     df = spark.createDataFrame(rows, tweets.FEED_SCHEMA)
-    df.limit(150).repartition(3).write.json(os.path.join(feed, "a"))
+    df.filter("followers < 150").repartition(3).write.json(os.path.join(feed, "a"))
     drain(tweets.land_feed(spark, f"{feed}/*", table, ckpt, available_now=True, max_files=1))
-    df.subtract(df.limit(150)).repartition(2).write.json(os.path.join(feed, "b"))
+    df.filter("followers >= 150").repartition(2).write.json(os.path.join(feed, "b"))
     drain(tweets.land_feed(spark, f"{feed}/*", table, ckpt, available_now=True, max_files=1))
     landed = read_parquet(spark, table)
     assert landed.columns == [f.name for f in tweets.FEED_SCHEMA.fields]
-    written = spark.read.schema(tweets.FEED_SCHEMA).json(f"{feed}/*")
-    assert sorted(landed.collect()) == sorted(written.collect())
+    assert sorted(landed.collect()) == sorted(df.collect())
 
 
 def test_share_report_is_the_batch_function_on_streams(spark):
