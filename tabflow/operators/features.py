@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import math
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -229,6 +231,57 @@ def fit_standardizer(df: DataFrame, names: Sequence[str], exprs: Sequence[Column
                         [row[f"s{i}"] for i in range(n)])
 
 
+def fit_encoding_and_scaler(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
+                            max_categories: int = MAX_CATEGORIES
+                            ) -> tuple[OneHotEncoding, Standardizer, FeatureSpec]:
+    """Vocabularies and slot moments of numeric-then-one-hot features in one pass.
+
+    Every row is expanded into one ``(column, value, x)`` row per input
+    column and aggregated by ``(column, value)``: categorical columns give
+    value counts, numeric columns one group holding the mean and sample
+    deviation of ``x``.  A one-hot slot's moments follow exactly from the
+    counts (mean ``p = n_v / N``, sample variance ``N / (N - 1) p (1 - p)``),
+    so no second pass over the table is needed.  Returns the encoding, the
+    standardizer of every slot and the unscaled slots.
+    """
+    parts = [F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"),
+                      F.lit(None).cast("double").alias("x")) for c in categorical]
+    parts += [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("value"),
+                       col(c).cast("double").alias("x")) for c in numeric]
+    groups = df.select(F.inline(F.array(*parts))).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"))
+    w = Window.partitionBy("column_name", F.col("value").isNull()).orderBy(
+        F.col("n").desc(), F.col("value").asc())
+    ranked = groups.withColumn("idx", F.row_number().over(w) - 1).filter(
+        F.col("value").isNull() | (F.col("idx") <= max_categories))
+    rows = ranked.collect()
+    totals: dict[str, int] = {}
+    values: dict[str, list] = {c: [] for c in categorical}
+    moments: dict[str, tuple] = {}
+    for r in rows:
+        totals[r.column_name] = totals.get(r.column_name, 0) + r.n
+        if r.column_name in values:
+            if r.value is not None:
+                values[r.column_name].append((r.idx, r.value, r.n))
+        else:
+            moments[r.column_name] = (r.mean, r.sd)
+    too_big = [c for c, v in values.items() if len(v) > max_categories]
+    if too_big:
+        raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
+    enc = OneHotEncoding({c: [v for _, v, _ in sorted(vals)] for c, vals in values.items()})
+    spec = FeatureSpec().add_numeric(*numeric)
+    means = [moments.get(c, (None, None))[0] for c in numeric]
+    sds = [moments.get(c, (None, None))[1] for c in numeric]
+    for c in categorical:
+        spec.add_one_hot(enc, c)
+        total = totals.get(c, 0)
+        for _, _, n in sorted(values[c])[:len(enc.values(c))]:
+            p = n / total
+            means.append(p)
+            sds.append(math.sqrt(total / (total - 1) * p * (1 - p)) if total > 1 else None)
+    return enc, Standardizer(list(spec.names), means, sds), spec
+
+
 # --------------------------------------------------------------------------
 # Principal components
 # --------------------------------------------------------------------------
@@ -344,16 +397,18 @@ class FeaturePipeline:
     max_categories: int = MAX_CATEGORIES
 
     def fit(self, df: DataFrame) -> FittedFeatures:
-        spec = FeatureSpec().add_numeric(*self.numeric)
-        enc = None
-        if self.categorical:
-            enc = fit_one_hot(df, self.categorical, max_categories=self.max_categories)
-            for c in self.categorical:
-                spec.add_one_hot(enc, c)
-        names, exprs = list(spec.names), list(spec.exprs)
-        scaler = comps = None
+        enc = scaler = comps = None
         if self.standardize:
-            scaler = fit_standardizer(df, names, exprs)
+            enc, scaler, spec = fit_encoding_and_scaler(
+                df, self.numeric, self.categorical, self.max_categories)
+        else:
+            spec = FeatureSpec().add_numeric(*self.numeric)
+            if self.categorical:
+                enc = fit_one_hot(df, self.categorical, max_categories=self.max_categories)
+                for c in self.categorical:
+                    spec.add_one_hot(enc, c)
+        names, exprs = list(spec.names), list(spec.exprs)
+        if scaler is not None:
             exprs = scaler.columns(exprs)
         if self.components:
             comps = fit_pca(df, names, exprs, self.components)

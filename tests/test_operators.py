@@ -295,3 +295,15 @@ def test_accuracy_counts_missing_labels_as_wrong(spark):
                                "label double, prediction double")
     r = evaluation.accuracy(df).first()
     assert (r.n, r.accuracy) == (4, 0.5)
+
+
+def test_one_pass_moments_match_the_aggregate_standardizer(spark):
+    from tabflow.operators.features import fit_encoding_and_scaler
+
+    rows = [(1.0, "a"), (2.0, "a"), (None, "b"), (4.0, None), (8.0, "c"), (3.0, "a")]
+    df = spark.createDataFrame(rows, "x double, c string")
+    enc, scaler, spec = fit_encoding_and_scaler(df, ["x"], ["c"])
+    assert spec.names == ["x", "c=a", "c=b"]
+    direct = fit_standardizer(df, spec.names, spec.exprs)
+    assert scaler.means == pytest.approx(direct.means)
+    assert scaler.stds == pytest.approx(direct.stds)
