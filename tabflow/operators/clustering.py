@@ -43,13 +43,16 @@ def cluster_sizes(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
 
 
-def silhouette(clustered: DataFrame) -> float | None:
+def silhouette(clustered: DataFrame, n_clusters: int | None = None) -> float | None:
     """Mean silhouette on squared Euclidean distance; ``None`` for one cluster.
 
     Spark computes it in linear time from per-cluster sums rather than from
-    all pairs of rows.
+    all pairs of rows.  Pass ``n_clusters`` (non-empty clusters) when it is
+    known to skip the pass that counts them.
     """
-    if clustered.select("cluster").distinct().limit(2).count() < 2:
+    if n_clusters is None:
+        n_clusters = clustered.select("cluster").distinct().limit(2).count()
+    if n_clusters < 2:
         return None
     return ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
                                metricName="silhouette",
@@ -59,8 +62,9 @@ def silhouette(clustered: DataFrame) -> float | None:
 def _sweep_one(df: DataFrame, k: int, seed: int, names: Sequence[str] | None):
     model = fit_kmeans(df, k, seed, checkpoint=False)
     clustered = assign(model, df)
-    sil = silhouette(clustered)
-    sizes = [(k, int(r.cluster), int(r.n), sil) for r in cluster_sizes(clustered).collect()]
+    counts = cluster_sizes(clustered).collect()
+    sil = silhouette(clustered, n_clusters=len(counts))
+    sizes = [(k, int(r.cluster), int(r.n), sil) for r in counts]
     centres = [(k, c, names[i] if names else str(i), float(v))
                for c, centre in enumerate(model.clusterCenters()) for i, v in enumerate(centre)]
     return sizes, centres
