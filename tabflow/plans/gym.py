@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabflow.functions import col
 from tabflow.operators import clustering, regression
@@ -86,6 +88,22 @@ def gym_cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_centers(spark, model, names)
 
 
+def gym_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(cluster, feature, n, mean)``: each segment described in the data's own units.
+
+    The mean of every unscaled feature over the competitors assigned to each
+    of the three segments, from one grouped aggregate over the assignment.
+    """
+    _, clustered, names = fit_segments(read_table(spark, data_dir, TABLE))
+    values = vector_to_array(F.col("features"))
+    means = clustered.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(values[i]).alias(f"m{i}") for i in range(len(names))])
+    rows = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(f"m{i}").alias("mean"))
+                     for i, name in enumerate(names)])
+    return means.select("cluster", "n", F.inline(rows)).select("cluster", "feature", "n", "mean")
+
+
 def sweep(df: DataFrame, ks=SWEEP):
     """Fit k-means for every k over features prepared once; ``(sizes, centres)``."""
     prepared, names = segment_features(df)
