@@ -115,16 +115,17 @@ def mushroom_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(read_table(spark, data_dir, TABLE), CLASS)
 
 
-def mushroom_attribute_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every value of every attribute: its rows and their class shares.
+def attribute_shares(df: DataFrame, class_column: str = CLASS) -> DataFrame:
+    """Rows and class shares per value of every attribute, batch or streaming.
 
     The 22 attributes are unpivoted next to the class and aggregated once;
     the partial aggregate runs before the shuffle, so the exchange carries
-    one row per (attribute, value) per partition.
+    one row per (attribute, value) per partition.  On a stream the state is
+    one row per (attribute, value), bounded by the attributes' vocabularies.
     """
-    df = read_table(spark, data_dir, TABLE).select(col(CLASS).alias("_class"), *ATTRIBUTES)
-    long = df.unpivot(ids=["_class"], values=ATTRIBUTES,
-                      variableColumnName="column_name", valueColumnName="value")
+    narrow = df.select(col(class_column).alias("_class"), *[col(a) for a in ATTRIBUTES])
+    long = narrow.unpivot(ids=["_class"], values=ATTRIBUTES,
+                          variableColumnName="column_name", valueColumnName="value")
     aggs = class_share_columns(F.col("_class"), CLASSES)
     return long.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"), aggs["total"], aggs["n_p"], aggs["n_e"],
@@ -132,6 +133,11 @@ def mushroom_attribute_class_shares(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def mushroom_attribute_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every value of every attribute: its rows and their class shares."""
+    return attribute_shares(read_table(spark, data_dir, TABLE))
+
+
 def mushroom_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbering of every column's values by falling frequency (ties by text)."""
     df = read_table(spark, data_dir, TABLE)
@@ -183,6 +189,16 @@ def live_shares(spark: SparkSession, shards_path: str, checkpoint: str, sink: st
                    every=every, available_now=available_now, query_name=query_name)
 
 
+def live_attribute_shares(spark: SparkSession, shards_path: str, checkpoint: str,
+                          sink: str = "console", every: str | None = "3 seconds",
+                          available_now: bool = False, max_files: int | None = None,
+                          query_name: str | None = None) -> StreamingQuery:
+    """Keep the class shares of every attribute value current while shards arrive."""
+    stream = conform(stream_parquet(spark, shards_path, SHARD_SCHEMA, max_files), SHARD_SCHEMA)
+    return publish(attribute_shares(stream, SHARD_CLASS), checkpoint, sink=sink, every=every,
+                   available_now=available_now, query_name=query_name)
+
+
 # --------------------------------------------------------------------------
 # Classifier
 # --------------------------------------------------------------------------

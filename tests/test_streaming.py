@@ -93,3 +93,19 @@ def test_share_report_is_the_batch_function_on_streams(spark):
     r = class_shares(df, "class", mushrooms.CLASSES).first()
     assert r.total == 11 and r.n_p + r.n_e == 10
     assert df.filter(F.col("class").isNull()).count() == 1
+
+
+def test_live_attribute_shares_equal_batch_across_restart(spark, scratch):
+    shards = os.path.join(scratch, "shards")
+    ckpt = os.path.join(scratch, "ckpt")
+    first, late = _specimens(spark, 120, 0), _specimens(spark, 80, 120)
+    mushrooms.stage_shards(first, os.path.join(shards, "a"))
+    drain(mushrooms.live_attribute_shares(spark, f"{shards}/*/*.parquet", ckpt, sink="memory",
+                                          available_now=True, max_files=3,
+                                          query_name=_name("attr")))
+    mushrooms.stage_shards(late, os.path.join(shards, "b"))
+    name = _name("attr")
+    drain(mushrooms.live_attribute_shares(spark, f"{shards}/*/*.parquet", ckpt, sink="memory",
+                                          available_now=True, max_files=3, query_name=name))
+    batch = mushrooms.attribute_shares(first.unionByName(late))
+    assert sorted(spark.table(name).collect()) == sorted(batch.collect())
