@@ -8,6 +8,8 @@ Commands:
   N Parquet shards with identifier-safe names.
 - ``live-shares SHARDS CHECKPOINT [--every T] [--once]``: keep the shares
   current while shards arrive; runs until stopped, or drains once.
+- ``live-attribute-shares SHARDS CHECKPOINT [--every T] [--once]``: the class
+  shares of every attribute value, kept current the same way.
 - ``live-count FEED CHECKPOINT [--every T] [--once]``: running count of
   tweets with a follower count over JSON-lines files.
 - ``land-feed FEED TABLE CHECKPOINT [--every T] [--once]``: land the tweet
@@ -52,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("out")
     p.add_argument("--shards", type=int, default=8)
 
-    for name in ("live-shares", "live-count"):
+    for name in ("live-shares", "live-attribute-shares", "live-count"):
         p = sub.add_parser(name)
         p.add_argument("source")
         p.add_argument("checkpoint")
@@ -86,6 +88,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "live-shares":
         _stream(mushrooms.live_shares(spark, args.source, args.checkpoint, every=args.every,
                                       available_now=args.once), args.once)
+    elif args.command == "live-attribute-shares":
+        _stream(mushrooms.live_attribute_shares(spark, args.source, args.checkpoint,
+                                                every=args.every, available_now=args.once),
+                args.once)
     elif args.command == "live-count":
         _stream(tweets.live_count(spark, args.source, args.checkpoint, every=args.every,
                                   available_now=args.once), args.once)
