@@ -168,11 +168,15 @@ def mushroom_stage_shards(spark: SparkSession, data_dir: str, out_path: str | No
     return stage_shards(read_table(spark, data_dir, TABLE), path)
 
 
+def shard_stream(spark: SparkSession, shards_path: str, max_files: int | None = None) -> DataFrame:
+    """The shards arriving under ``shards_path`` as a stream with the declared schema."""
+    return conform(stream_parquet(spark, shards_path, SHARD_SCHEMA, max_files), SHARD_SCHEMA)
+
+
 def live_shares_frame(spark: SparkSession, shards_path: str,
                       max_files: int | None = None) -> DataFrame:
     """Streaming share report over the shards arriving under ``shards_path``."""
-    stream = conform(stream_parquet(spark, shards_path, SHARD_SCHEMA, max_files), SHARD_SCHEMA)
-    return share_report(stream, SHARD_CLASS)
+    return share_report(shard_stream(spark, shards_path, max_files), SHARD_CLASS)
 
 
 def live_shares(spark: SparkSession, shards_path: str, checkpoint: str, sink: str = "console",
@@ -194,7 +198,7 @@ def live_attribute_shares(spark: SparkSession, shards_path: str, checkpoint: str
                           available_now: bool = False, max_files: int | None = None,
                           query_name: str | None = None) -> StreamingQuery:
     """Keep the class shares of every attribute value current while shards arrive."""
-    stream = conform(stream_parquet(spark, shards_path, SHARD_SCHEMA, max_files), SHARD_SCHEMA)
+    stream = shard_stream(spark, shards_path, max_files)
     return publish(attribute_shares(stream, SHARD_CLASS), checkpoint, sink=sink, every=every,
                    available_now=available_now, query_name=query_name)
 
