@@ -223,3 +223,17 @@ def missing_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
         for i, n in enumerate(df.columns)
     ])
     return df.agg(*aggs).select(F.inline(rows))
+
+
+def profile_table(df: DataFrame, target: str | None = None) -> dict[str, DataFrame]:
+    """The standard first look at a table, as three small reports.
+
+    ``counts``: rows and complete rows; ``describe``: the typed profile of
+    every column; ``correlations`` (when ``target`` is given): Pearson
+    correlation of every numeric column with the target.  Each report is a
+    single aggregate scan and stays a lazy DataFrame.
+    """
+    reports = {"counts": row_counts(df), "describe": describe(df)}
+    if target is not None:
+        reports["correlations"] = corr_with(df, target, numeric_columns(df))
+    return reports

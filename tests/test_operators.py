@@ -307,3 +307,15 @@ def test_one_pass_moments_match_the_aggregate_standardizer(spark):
     direct = fit_standardizer(df, spec.names, spec.exprs)
     assert scaler.means == pytest.approx(direct.means)
     assert scaler.stds == pytest.approx(direct.stds)
+
+
+def test_profile_table(spark):
+    from tabflow.operators.profiling import profile_table
+
+    df = spark.createDataFrame([(1, 2.0, "a"), (2, 4.0, None), (3, 6.5, "c")],
+                               "id long, y double, s string")
+    reports = profile_table(df, target="y")
+    assert tuple(reports["counts"].first()) == (3, 2)
+    assert [r.column for r in reports["describe"].collect()] == ["id", "y", "s"]
+    corr = {r.column: r.r for r in reports["correlations"].collect()}
+    assert set(corr) == {"id", "y"} and corr["y"] == pytest.approx(1.0)
