@@ -27,6 +27,9 @@ from tabflow.functions.columns import SPLIT_BUCKETS
 # on the Spark driver and every value becomes a slot, so a column with more
 # values is almost certainly an identifier and is rejected with a clear error.
 MAX_CATEGORIES = 10_000
+# Upper bound on slots fed to principal components: their covariance matrix
+# (slots x slots doubles) is decomposed on the Spark driver.
+MAX_PCA_SLOTS = 4_096
 
 
 # --------------------------------------------------------------------------
@@ -153,6 +156,7 @@ class FeatureSpec:
 
     names: list[str] = field(default_factory=list)
     exprs: list[Column] = field(default_factory=list)
+    numeric_columns: list[str] = field(default_factory=list)
 
     def add(self, name: str, expr: Column) -> "FeatureSpec":
         self.names.append(name)
@@ -162,6 +166,7 @@ class FeatureSpec:
     def add_numeric(self, *cols: str) -> "FeatureSpec":
         for c in cols:
             self.add(c, col(c))
+            self.numeric_columns.append(c)
         return self
 
     def add_one_hot(self, enc: OneHotEncoding, column: str) -> "FeatureSpec":
@@ -178,9 +183,26 @@ class FeatureSpec:
         return array_to_vector(self.array())
 
 
+def require_numeric(df: DataFrame, cols: Sequence[str]) -> None:
+    """Fail early, naming them, if feature columns are not numeric.
+
+    A single placeholder such as ``'?'`` makes a whole CSV column text;
+    read it with ``null_value`` (and drop the incomplete rows) instead.
+    """
+    from pyspark.sql import types as T
+
+    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+               T.DoubleType, T.DecimalType, T.BooleanType)
+    bad = [f"{c} ({df.schema[c].dataType.simpleString()})" for c in cols
+           if not isinstance(df.schema[c].dataType, numeric)]
+    if bad:
+        raise TypeError("numeric feature columns hold other types: " + ", ".join(bad))
+
+
 def prepare(df: DataFrame, spec: FeatureSpec, label: Column | None = None,
             keep: Sequence[str | Column] = ()) -> DataFrame:
     """Model input: the ``keep`` columns, a double ``label`` and vector ``features``."""
+    require_numeric(df, spec.numeric_columns)
     out = [col(k) if isinstance(k, str) else k for k in keep]
     if label is not None:
         out.append(label.cast("double").alias("label"))
@@ -324,6 +346,9 @@ def fit_pca(df: DataFrame, names: Sequence[str], exprs: Sequence[Column], k: int
     """
     from pyspark.ml.feature import PCA
 
+    if len(exprs) > MAX_PCA_SLOTS:
+        raise ValueError(f"{len(exprs)} feature slots exceed the principal-component limit "
+                         f"of {MAX_PCA_SLOTS}; reduce the categories first")
     vec = array_to_vector(F.array(*[e.cast("double") for e in exprs])).alias("features")
     model = PCA(k=k, inputCol="features", outputCol="pca").fit(df.select(vec))
     loadings = model.pc.toArray().copy()
@@ -397,6 +422,7 @@ class FeaturePipeline:
     max_categories: int = MAX_CATEGORIES
 
     def fit(self, df: DataFrame) -> FittedFeatures:
+        require_numeric(df, self.numeric)
         enc = scaler = comps = None
         if self.standardize:
             enc, scaler, spec = fit_encoding_and_scaler(

@@ -319,3 +319,22 @@ def test_profile_table(spark):
     assert [r.column for r in reports["describe"].collect()] == ["id", "y", "s"]
     corr = {r.column: r.r for r in reports["correlations"].collect()}
     assert set(corr) == {"id", "y"} and corr["y"] == pytest.approx(1.0)
+
+
+def test_text_in_numeric_features_fails_early(spark):
+    from tabflow.operators.features import FeaturePipeline, FeatureSpec, prepare
+
+    df = spark.createDataFrame([("1", 2.0), ("?", 3.0)], "a string, b double")
+    with pytest.raises(TypeError, match="a \\(string\\)"):
+        FeaturePipeline(numeric=["a", "b"]).fit(df)
+    with pytest.raises(TypeError, match="a \\(string\\)"):
+        prepare(df, FeatureSpec().add_numeric("a", "b"))
+
+
+def test_pca_refuses_driver_sized_matrices(spark):
+    from tabflow.operators import features
+
+    df = spark.range(3)
+    exprs = [F.col("id")] * (features.MAX_PCA_SLOTS + 1)
+    with pytest.raises(ValueError, match="principal-component limit"):
+        features.fit_pca(df, [str(i) for i in range(len(exprs))], exprs)
