@@ -12,6 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabflow.operators.evaluation import regression_metric_columns
 
 
 def fit_linear(train: DataFrame, solver: str = "normal") -> LinearRegressionModel:
@@ -39,6 +42,25 @@ def score_scenarios(model: LinearRegressionModel, features, scenarios: DataFrame
     return score(model, rows)
 
 
+def fit_quality_with_scenario(model: LinearRegressionModel, rows: DataFrame, features,
+                              scenario: DataFrame, name: str) -> DataFrame:
+    """One row: ``n, rmse, mse, r2`` over ``rows`` and the prediction for ``scenario``.
+
+    ``rows`` carries ``label`` and ``features``; the one-row ``scenario``
+    is bound to ``features`` by column name.  It is appended to the rows
+    with a flag, so a single aggregate over the scored rows yields both the
+    fit metrics and the scenario prediction (named ``name``), without a join.
+    """
+    flagged = rows.select(F.lit(False).alias("scenario"), "label", "features").unionByName(
+        scenario.select(F.lit(True).alias("scenario"), F.lit(None).cast("double").alias("label"),
+                        features.vector().alias("features")))
+    scored = score(model, flagged)
+    return scored.agg(
+        *regression_metric_columns(where=~F.col("scenario")),
+        F.max(F.when(F.col("scenario"), F.col("prediction"))).alias(name),
+    )
+
+
 def coefficients(spark: SparkSession, model: LinearRegressionModel, names: Sequence[str]) -> DataFrame:
     """``(term, coefficient)``: ``'intercept'`` first, then one row per feature."""
     rows = [("intercept", float(model.intercept))]

@@ -15,6 +15,7 @@ from tabflow.functions import col
 from tabflow.operators import classification, evaluation
 from tabflow.operators.features import FeaturePipeline, assign_split, fit_standardizer
 from tabflow.operators.profiling import class_shares, corr_matrix, describe, value_counts
+from tabflow.plans.sql_text import corr_sql, pct_sql
 from tabflow.sources import read_csv, read_table
 
 TABLE = "bank_calls"
@@ -58,31 +59,22 @@ FILE_SCHEMA = T.StructType([
 ])
 
 
-def _corr_sql(a: str, b: str) -> str:
-    # Pearson correlation skipping missing pairs; NULL when undefined.
-    x = f"CASE WHEN NOT isnan({a}) THEN {a} END"
-    y = f"CASE WHEN NOT isnan({b}) THEN {b} END"
-    return (f"CASE WHEN regr_sxx({x}, {y}) * regr_syy({x}, {y}) > 0 THEN "
-            f"regr_sxy({x}, {y}) / sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y})) END")
-
-
 # Reference SQL: calls per response value.
 CLASS_BALANCE_SQL = "SELECT y, COUNT(*) AS n FROM bank_calls GROUP BY y"
 
 # Reference SQL: positive responses per job.
-RESPONSE_BY_JOB_SQL = """
+RESPONSE_BY_JOB_SQL = f"""
 WITH c AS (SELECT job, COUNT(y) AS total,
                   CAST(SUM(CASE WHEN y = 'yes' THEN 1 ELSE 0 END) AS BIGINT) AS n_yes
            FROM bank_calls GROUP BY job)
 SELECT job, total, n_yes,
-       CASE WHEN total > 0 THEN CAST((20000 * n_yes + total) // (2 * total) AS DOUBLE) / 100
-       END AS pct_yes
+       {pct_sql('n_yes', 'total')} AS pct_yes
 FROM c
 """
 
 # Reference SQL: correlation of every ordered pair of numeric columns.
 CORR_MATRIX_SQL = " UNION ALL ".join(
-    f"SELECT '{a}' AS a, '{b}' AS b, {_corr_sql(f'CAST({a} AS DOUBLE)', f'CAST({b} AS DOUBLE)')}"
+    f"SELECT '{a}' AS a, '{b}' AS b, {corr_sql(f'CAST({a} AS DOUBLE)', f'CAST({b} AS DOUBLE)')}"
     f" AS r FROM bank_calls"
     for a in NUMERIC for b in NUMERIC
 )

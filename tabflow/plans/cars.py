@@ -89,15 +89,9 @@ def car_mpg_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = read_table(spark, data_dir, TABLE)
     model = fit_full(df)
-    rows = prepare(fitted_rows(df), spec(), col(LABEL), keep=[F.lit(False).alias("scenario")])
-    scenario = spark.createDataFrame([SCENARIO]).select(
-        F.lit(True).alias("scenario"), F.lit(None).cast("double").alias("label"),
-        spec().vector().alias("features"))
-    scored = regression.score(model, rows.unionByName(scenario))
-    return scored.agg(
-        *evaluation.regression_metric_columns(where=~F.col("scenario")),
-        F.max(F.when(F.col("scenario"), F.col("prediction"))).alias("scenario_mpg"),
-    )
+    rows = prepare(fitted_rows(df), spec(), col(LABEL))
+    return regression.fit_quality_with_scenario(
+        model, rows, spec(), spark.createDataFrame([SCENARIO]), "scenario_mpg")
 
 
 def car_mpg_holdout_regression(spark: SparkSession, data_dir: str) -> DataFrame:

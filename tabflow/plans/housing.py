@@ -10,6 +10,7 @@ from tabflow.operators import evaluation, regression
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.features import FeatureSpec, assign_split, prepare
 from tabflow.operators.profiling import corr, corr_with
+from tabflow.plans.sql_text import corr_sql
 from tabflow.sources import read_table
 
 TABLE = "housing"
@@ -25,20 +26,12 @@ SCENARIO = {"avg_area_income": 79545.4, "avg_area_house_age": 5.7,
 SEED = 42
 
 
-def _corr_sql(a: str, b: str) -> str:
-    # Pearson correlation skipping missing pairs; NULL when undefined.
-    x = f"CASE WHEN NOT isnan({a}) THEN {a} END"
-    y = f"CASE WHEN NOT isnan({b}) THEN {b} END"
-    return (f"CASE WHEN regr_sxx({x}, {y}) * regr_syy({x}, {y}) > 0 THEN "
-            f"regr_sxy({x}, {y}) / sqrt(regr_sxx({x}, {y}) * regr_syy({x}, {y})) END")
-
-
 # Reference SQL: correlation of area income with price.
-INCOME_PRICE_CORR_SQL = f"SELECT {_corr_sql('avg_area_income', 'Price')} AS r FROM housing"
+INCOME_PRICE_CORR_SQL = f"SELECT {corr_sql('avg_area_income', 'Price')} AS r FROM housing"
 
 # Reference SQL: correlation of every numeric column with price.
 PRICE_CORRELATIONS_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column, {_corr_sql(c, 'Price')} AS r FROM housing"
+    f"SELECT '{c}' AS column, {corr_sql(c, 'Price')} AS r FROM housing"
     for c in [*FEATURES, "Price"]
 )
 
@@ -75,15 +68,9 @@ def house_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit quality ``(n, rmse, mse, r2)`` and the prediction for the scenario area."""
     df = read_table(spark, data_dir, TABLE)
     model = fit_full(df)
-    rows = prepare(fitted_rows(df), spec(), col(LABEL), keep=[F.lit(False).alias("scenario")])
-    scenario = spark.createDataFrame([SCENARIO]).select(
-        F.lit(True).alias("scenario"), F.lit(None).cast("double").alias("label"),
-        spec().vector().alias("features"))
-    scored = regression.score(model, rows.unionByName(scenario))
-    return scored.agg(
-        *evaluation.regression_metric_columns(where=~F.col("scenario")),
-        F.max(F.when(F.col("scenario"), F.col("prediction"))).alias("scenario_price"),
-    )
+    rows = prepare(fitted_rows(df), spec(), col(LABEL))
+    return regression.fit_quality_with_scenario(
+        model, rows, spec(), spark.createDataFrame([SCENARIO]), "scenario_price")
 
 
 def house_price_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

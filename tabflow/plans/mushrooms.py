@@ -18,6 +18,7 @@ from tabflow.operators import classification, evaluation
 from tabflow.operators.cleaning import normalize_names
 from tabflow.operators.features import FeaturePipeline, assign_split, category_ranks
 from tabflow.operators.profiling import class_share_columns, class_shares, value_counts
+from tabflow.plans.sql_text import pct_sql
 from tabflow.session import scratch_path
 from tabflow.sources import read_csv, read_parquet, read_table, shard, shard_sizes, write_parquet
 from tabflow.streaming import conform, publish, stream_parquet
@@ -44,12 +45,6 @@ SHARD_SCHEMA = T.StructType(
 )
 
 
-def _pct_sql(n: str, total: str) -> str:
-    # Exact half-up rounding of 100 * n / total to 2 decimals in integers.
-    return (f"CASE WHEN {total} > 0 THEN CAST((20000 * {n} + {total}) // (2 * {total}) "
-            f"AS DOUBLE) / 100 END")
-
-
 # Reference SQL: the share report over the specimen table.
 SHARE_REPORT_SQL = f"""
 WITH c AS (
@@ -57,7 +52,7 @@ WITH c AS (
          CAST(SUM(CASE WHEN class = 'e' THEN 1 ELSE 0 END) AS BIGINT) AS n_e,
          COUNT(class) AS total
   FROM mushrooms)
-SELECT {_pct_sql('n_p', 'total')} AS pct_p, n_p, {_pct_sql('n_e', 'total')} AS pct_e, n_e, total
+SELECT {pct_sql('n_p', 'total')} AS pct_p, n_p, {pct_sql('n_e', 'total')} AS pct_e, n_e, total
 FROM c
 """
 
@@ -75,7 +70,7 @@ c AS (
          CAST(SUM(CASE WHEN class = 'e' THEN 1 ELSE 0 END) AS BIGINT) AS n_e
   FROM long GROUP BY column_name, value)
 SELECT column_name, value, n, total, n_p, n_e,
-       {_pct_sql('n_p', 'total')} AS pct_p, {_pct_sql('n_e', 'total')} AS pct_e
+       {pct_sql('n_p', 'total')} AS pct_p, {pct_sql('n_e', 'total')} AS pct_e
 FROM c
 """
 

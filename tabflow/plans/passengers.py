@@ -14,6 +14,7 @@ from tabflow.operators import classification, evaluation
 from tabflow.operators.cleaning import drop_incomplete, preview
 from tabflow.operators.features import FeatureSpec, assign_split, fit_one_hot, prepare
 from tabflow.operators.profiling import class_share_columns, row_counts
+from tabflow.plans.sql_text import pct_sql
 from tabflow.sources import read_parquet, read_table
 
 TABLE = "passengers"
@@ -39,14 +40,13 @@ FROM passengers
 """
 
 # Reference SQL: survival count and percentage per class and sex.
-SURVIVAL_RATES_SQL = """
+SURVIVAL_RATES_SQL = f"""
 WITH c AS (
   SELECT Pclass, Sex, COUNT(Survived) AS total,
          CAST(SUM(CASE WHEN Survived = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_survived
   FROM passengers GROUP BY Pclass, Sex)
 SELECT Pclass, Sex, total, n_survived,
-       CASE WHEN total > 0 THEN CAST((20000 * n_survived + total) // (2 * total) AS DOUBLE) / 100
-       END AS pct_survived
+       {pct_sql('n_survived', 'total')} AS pct_survived
 FROM c
 """
 
