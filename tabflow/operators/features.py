@@ -68,17 +68,24 @@ def category_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def _rank(counted: list[tuple[int, str]]) -> list[str]:
+    """Values by falling count, ties by code point (Python orders text by code point)."""
+    return [v for _, v in sorted(counted, key=lambda t: (-t[0], t[1]))]
+
+
 def _vocabularies(df: DataFrame, cols: Sequence[str], max_categories: int) -> dict[str, list[str]]:
-    # One job: at most max_categories + 1 values per column reach the Spark
-    # driver, and seeing the extra one means the column is too wide.
-    ranks = category_ranks(df, cols).filter(F.col("idx") <= max_categories)
-    vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in ranks.select("column_name", "value", "idx").collect():
-        vocab[r.column_name].append((r.idx, r.value))
-    too_big = [c for c, v in vocab.items() if len(v) > max_categories]
+    # One aggregate, and at most len(cols) * max_categories + 1 counted values
+    # reach the Spark driver: if the limit is hit, some column must have more
+    # than max_categories values among those collected (pigeonhole).
+    limit = len(cols) * max_categories
+    rows = category_counts(df, cols).limit(limit + 1).collect()
+    counted: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
+    for r in rows:
+        counted[r.column_name].append((r.n, r.value))
+    too_big = [c for c, v in counted.items() if len(v) > max_categories]
     if too_big:
         raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
-    return {c: [v for _, v in sorted(vals)] for c, vals in vocab.items()}
+    return {c: _rank(v) for c, v in counted.items()}
 
 
 # --------------------------------------------------------------------------
@@ -272,11 +279,10 @@ def fit_encoding_and_scaler(df: DataFrame, numeric: Sequence[str], categorical:
                        col(c).cast("double").alias("x")) for c in numeric]
     groups = df.select(F.inline(F.array(*parts))).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"))
-    w = Window.partitionBy("column_name", F.col("value").isNull()).orderBy(
-        F.col("n").desc(), F.col("value").asc())
-    ranked = groups.withColumn("idx", F.row_number().over(w) - 1).filter(
-        F.col("value").isNull() | (F.col("idx") <= max_categories))
-    rows = ranked.collect()
+    # Bounded collect: one group per numeric column, at most one NULL group
+    # and max_categories values per categorical column (pigeonhole as above).
+    limit = len(numeric) + len(categorical) * (max_categories + 1)
+    rows = groups.limit(limit + 1).collect()
     totals: dict[str, int] = {}
     values: dict[str, list] = {c: [] for c in categorical}
     moments: dict[str, tuple] = {}
@@ -284,20 +290,21 @@ def fit_encoding_and_scaler(df: DataFrame, numeric: Sequence[str], categorical:
         totals[r.column_name] = totals.get(r.column_name, 0) + r.n
         if r.column_name in values:
             if r.value is not None:
-                values[r.column_name].append((r.idx, r.value, r.n))
+                values[r.column_name].append((r.n, r.value))
         else:
             moments[r.column_name] = (r.mean, r.sd)
     too_big = [c for c, v in values.items() if len(v) > max_categories]
     if too_big:
         raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
-    enc = OneHotEncoding({c: [v for _, v, _ in sorted(vals)] for c, vals in values.items()})
+    ordered = {c: sorted(v, key=lambda t: (-t[0], t[1])) for c, v in values.items()}
+    enc = OneHotEncoding({c: [v for _, v in vals] for c, vals in ordered.items()})
     spec = FeatureSpec().add_numeric(*numeric)
     means = [moments.get(c, (None, None))[0] for c in numeric]
     sds = [moments.get(c, (None, None))[1] for c in numeric]
     for c in categorical:
         spec.add_one_hot(enc, c)
         total = totals.get(c, 0)
-        for _, _, n in sorted(values[c])[:len(enc.values(c))]:
+        for n, _ in ordered[c][:len(enc.values(c))]:
             p = n / total
             means.append(p)
             sds.append(math.sqrt(total / (total - 1) * p * (1 - p)) if total > 1 else None)
