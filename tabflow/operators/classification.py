@@ -36,6 +36,7 @@ def fit_logistic(
     max_iter: int = LOGISTIC_MAX_ITER,
     tol: float = LOGISTIC_TOL,
     threshold: float = 0.5,
+    checkpoint: bool = True,
 ) -> LogisticRegressionModel:
     """Unregularised logistic regression with intercept.
 
@@ -43,13 +44,14 @@ def fit_logistic(
     exceeds ``threshold``); three or more give the multinomial model, which
     predicts the most probable class.  The optimiser aggregates gradients
     on the executors.  The input is written once to the checkpoint folder
-    and the estimator caches its own copy for the iterations.
+    (skip that with ``checkpoint=False`` when it already is) and the
+    estimator caches its own copy for the iterations.
     """
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
         fitIntercept=True, family=family, maxIter=max_iter, tol=tol, threshold=threshold,
     )
-    return lr.fit(materialize(train))
+    return lr.fit(materialize(train) if checkpoint else train)
 
 
 def classify(model, df: DataFrame, features: str = "features") -> DataFrame:
@@ -85,8 +87,8 @@ def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel,
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def fit_tree(train: DataFrame, max_depth: int = 3, seed: int = 42,
-             max_bins: int = 32, impurity: str = "gini") -> DecisionTreeClassificationModel:
+def fit_tree(train: DataFrame, max_depth: int = 3, seed: int = 42, max_bins: int = 32,
+             impurity: str = "gini", checkpoint: bool = True) -> DecisionTreeClassificationModel:
     """Classification tree (Gini impurity by default) of depth at most ``max_depth``.
 
     Grown level by level, one pass over the checkpointed input per level.
@@ -95,7 +97,7 @@ def fit_tree(train: DataFrame, max_depth: int = 3, seed: int = 42,
         featuresCol="features", labelCol="label", maxDepth=max_depth, maxBins=max_bins,
         impurity=impurity, seed=seed,
     )
-    return tree.fit(materialize(train))
+    return tree.fit(materialize(train) if checkpoint else train)
 
 
 @dataclass
