@@ -79,3 +79,19 @@ def test_missing_profile_matches_brute_force(spark, rows):
     miss_x = sum(1 for x, _ in rows if x is None or math.isnan(x))
     miss_s = sum(1 for _, s in rows if s is None)
     assert got == {"x": (len(rows), miss_x), "s": (len(rows), miss_s)}
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), CODES), min_size=1, max_size=60),
+       st.integers(1, 9), st.integers(0, 2**31 - 1))
+def test_split_depends_only_on_key_and_seed(spark, rows, parts, seed):
+    from tabflow.operators.features import assign_split
+
+    df = spark.createDataFrame(rows, "k long, s string")
+    a = assign_split(df, ["k", "s"], seed=seed).collect()
+    b = assign_split(df.repartition(parts), ["k", "s"], seed=seed).collect()
+    assert sorted(a, key=repr) == sorted(b, key=repr)
+    by_key = {}
+    for r in a:
+        by_key.setdefault((r.k, r.s), set()).add(r.split)
+    assert all(len(v) == 1 for v in by_key.values())
