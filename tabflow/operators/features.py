@@ -137,6 +137,15 @@ class OneHotEncoding:
                                  for x in (F.lit(v), F.lit(float(i)))])
         return F.try_element_at(mapping, self._checked(column))
 
+    def rank_or_last(self, column: str) -> Column:
+        """Rank of the value as a double, with NULL and unseen values at the last rank.
+
+        The last rank has no slot, so feeding this to a one-hot encoder that
+        drops its last category gives the same slots as :meth:`slots`.
+        """
+        k = len(self.vocab[column])
+        return F.coalesce(self.index(column), F.lit(float(max(k - 1, 0))))
+
     def array(self, column: str) -> Column:
         """The slots of one column as ``array<double>`` (empty for one value)."""
         slots = self.slots(column)
@@ -374,18 +383,30 @@ def fit_pca(df: DataFrame, names: Sequence[str], exprs: Sequence[Column], k: int
 class FittedFeatures:
     """Feature stages fitted on one table, replayable on any other.
 
-    ``names`` and ``exprs`` are the final slots (after scaling and
-    projection when those stages were fitted).
+    ``names`` lists the final slots (after scaling and projection when those
+    stages were fitted).  ``parts`` says how to build them, in order: a
+    ``("slot", expression)`` per slot, or ``("one_hot", column)`` for a wide
+    categorical column, whose slots come from a sparse one-hot vector.
     """
 
     names: list[str]
-    exprs: list[Column]
+    parts: list[tuple[str, object]]
     encoding: OneHotEncoding | None = None
     scaler: Standardizer | None = None
     components: Components | None = None
+    one_hot_model: object | None = None
+
+    @property
+    def exprs(self) -> list[Column]:
+        """Slot expressions; not available when wide columns are one-hot vectors."""
+        if any(kind != "slot" for kind, _ in self.parts):
+            raise ValueError("wide categorical columns are encoded as sparse vectors; "
+                             "use transform()")
+        return [item for _, item in self.parts]
 
     def array(self) -> Column:
-        return F.array(*self.exprs) if self.exprs else F.array().cast("array<double>")
+        exprs = self.exprs
+        return F.array(*exprs) if exprs else F.array().cast("array<double>")
 
     def vector(self) -> Column:
         return array_to_vector(self.array())
@@ -397,19 +418,39 @@ class FittedFeatures:
         Slots are computed as columns and assembled by ``VectorAssembler``,
         which stores each row sparse or dense, whichever is smaller; one-hot
         heavy inputs stay a few non-zeros per row through the checkpoint
-        and every optimiser pass.
+        and every optimiser pass.  Wide categorical columns are looked up
+        once per row (their rank) and expanded by the fitted one-hot model
+        into sparse vectors, so their cost does not grow with the number of
+        categories.
         """
         from pyspark.ml.feature import VectorAssembler
 
         out = [col(k) if isinstance(k, str) else k for k in keep]
         if label is not None:
             out.append(label.cast("double").alias("label"))
-        slots = [f"__slot{i}" for i in range(len(self.exprs))]
-        wide = df.select(*out, *[e.alias(n) for e, n in zip(self.exprs, slots)])
-        if not slots:
-            return wide.withColumn("features", self.vector())
-        assembled = VectorAssembler(inputCols=slots, outputCol="features").transform(wide)
-        return assembled.drop(*slots)
+        if not self.parts:
+            return df.select(*out, F.array().cast("array<double>").alias("features")).withColumn(
+                "features", array_to_vector(F.col("features")))
+        cols, temp = [], []
+        for i, (kind, item) in enumerate(self.parts):
+            name = f"__part{i}"
+            if kind == "slot":
+                cols.append(item.alias(name))
+            else:
+                cols.append(self.encoding.rank_or_last(item).alias(name + "_rank"))
+                temp.append(name + "_rank")
+            temp.append(name)
+        wide = df.select(*out, *cols)
+        if self.one_hot_model is not None:
+            wide = self.one_hot_model.transform(wide)
+        inputs = [f"__part{i}" for i in range(len(self.parts))]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(wide)
+        return assembled.drop(*temp)
+
+
+# One-hot columns with more slots than this are encoded as sparse vectors by a
+# rank lookup instead of one comparison per slot.
+WIDE_ONE_HOT = 64
 
 
 @dataclass
@@ -427,9 +468,31 @@ class FeaturePipeline:
     standardize: bool = False
     components: int | None = None
     max_categories: int = MAX_CATEGORIES
+    wide_one_hot: int = WIDE_ONE_HOT
 
     def fit(self, df: DataFrame) -> FittedFeatures:
         require_numeric(df, self.numeric)
+        if self.standardize or self.components:
+            return self._fit_dense(df)
+        spec = FeatureSpec().add_numeric(*self.numeric)
+        parts: list[tuple[str, object]] = [("slot", e) for e in spec.exprs]
+        names = list(spec.names)
+        enc = model = None
+        if self.categorical:
+            enc = fit_one_hot(df, self.categorical, max_categories=self.max_categories)
+            wide = []
+            for c in self.categorical:
+                names += enc.slot_names(c)
+                if len(enc.values(c)) > self.wide_one_hot:
+                    parts.append(("one_hot", c))
+                    wide.append(c)
+                else:
+                    parts += [("slot", e) for e in enc.slots(c)]
+            if wide:
+                model = _fit_one_hot_model(df.sparkSession, enc, wide, parts)
+        return FittedFeatures(names, parts, enc, one_hot_model=model)
+
+    def _fit_dense(self, df: DataFrame) -> FittedFeatures:
         enc = scaler = comps = None
         if self.standardize:
             enc, scaler, spec = fit_encoding_and_scaler(
@@ -447,7 +510,25 @@ class FeaturePipeline:
             comps = fit_pca(df, names, exprs, self.components)
             exprs = comps.project(exprs)
             names = [f"pc{j + 1}" for j in range(self.components)]
-        return FittedFeatures(names, exprs, enc, scaler, comps)
+        return FittedFeatures(names, [("slot", e) for e in exprs], enc, scaler, comps)
+
+
+def _fit_one_hot_model(spark, enc: OneHotEncoding, wide: Sequence[str],
+                       parts: Sequence[tuple[str, object]]):
+    """A ``pyspark.ml`` one-hot model sized from the fitted vocabularies.
+
+    Rank ``k - 1`` (the least frequent value, also used for NULL and unseen
+    values) is the dropped last category, so it encodes as all zeros.  The
+    model is sized from a single row holding each column's largest rank.
+    """
+    from pyspark.ml.feature import OneHotEncoder
+
+    index = {c: i for i, (kind, c) in enumerate(parts) if kind == "one_hot"}
+    inputs = [f"__part{index[c]}_rank" for c in wide]
+    outputs = [f"__part{index[c]}" for c in wide]
+    sizes = spark.createDataFrame(
+        [tuple(float(len(enc.vocab[c]) - 1) for c in wide)], ", ".join(f"`{n}` double" for n in inputs))
+    return OneHotEncoder(inputCols=inputs, outputCols=outputs, dropLast=True).fit(sizes)
 
 
 # --------------------------------------------------------------------------

@@ -338,3 +338,26 @@ def test_pca_refuses_driver_sized_matrices(spark):
     exprs = [F.col("id")] * (features.MAX_PCA_SLOTS + 1)
     with pytest.raises(ValueError, match="principal-component limit"):
         features.fit_pca(df, [str(i) for i in range(len(exprs))], exprs)
+
+
+def test_wide_one_hot_matches_slot_encoding(spark):
+    from tabflow.operators.features import FeaturePipeline
+
+    # 120 categories with distinct frequencies, plus a numeric column.
+    train = spark.range(7260).select(
+        F.concat(F.lit("v"), F.floor(F.sqrt(F.col("id") * 2)).cast("string")).alias("c"),
+        (F.col("id") % 7).cast("double").alias("x"))
+    probe = train.limit(50).unionByName(
+        spark.createDataFrame([("never", 1.0), (None, 2.0)], "c string, x double"))
+    narrow = FeaturePipeline(numeric=["x"], categorical=["c"], wide_one_hot=10_000).fit(train)
+    wide = FeaturePipeline(numeric=["x"], categorical=["c"], wide_one_hot=8).fit(train)
+    assert wide.one_hot_model is not None and narrow.one_hot_model is None
+    k = len(wide.encoding.vocab["c"])
+    assert k > 100 and wide.names == narrow.names and len(wide.names) == 1 + (k - 1)
+    a = {(r.c, r.x): r.features.toArray().tolist()
+         for r in narrow.transform(probe, keep=["c", "x"]).collect()}
+    b = {(r.c, r.x): r.features.toArray().tolist()
+         for r in wide.transform(probe, keep=["c", "x"]).collect()}
+    assert a == b
+    assert b[("never", 1.0)] == [1.0] + [0.0] * (k - 1)
+    assert b[(None, 2.0)] == [2.0] + [0.0] * (k - 1)
