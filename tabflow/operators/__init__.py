@@ -2,9 +2,12 @@
 
 - ``cleaning``: projection, renaming, name normalisation, dropping
   incomplete rows, previews.
-- ``profiling``: counts, class shares, describe, correlations, completeness.
+- ``relational``: SQL over DataFrames bound by name (batch or streaming).
+- ``profiling``: counts, class shares, describe, correlations, completeness,
+  and the three-report table profile.
 - ``features``: category ranking, one-hot encoding, assembly,
-  standardisation, principal components, key-based splits.
+  standardisation, principal components, fitted feature pipelines,
+  key-based splits.
 - ``regression``, ``classification``, ``clustering``: model fits and scoring
   on ``pyspark.ml``.
 - ``evaluation``: residuals, fit metrics, confusion counts, accuracy,
