@@ -9,7 +9,7 @@
   standardisation, principal components, fitted feature pipelines,
   key-based splits.
 - ``regression``, ``classification``, ``clustering``: model fits and scoring
-  on ``pyspark.ml``.
-- ``evaluation``: residuals, fit metrics, confusion counts, accuracy,
-  silhouette.
+  on ``pyspark.ml``; clustering also reports centres, sizes and silhouettes.
+- ``evaluation``: residuals, fit metrics, confusion counts, outcome shares,
+  accuracy.
 """
