@@ -74,3 +74,32 @@ def test_split_needs_no_shuffle(spark, sf001):
 
     df = spark.read.parquet(f"{sf001}/bank_calls.parquet")
     assert "Exchange" not in plan(assign_split(df, ["call_id"]))
+
+
+@pytest.mark.parametrize("job", [
+    mushrooms.mushroom_class_balance, mushrooms.mushroom_attribute_class_shares,
+    mushrooms.mushroom_category_index, tweets.tweet_user_counts, tweets.tweet_source_counts,
+    passengers.titanic_survival_rates, passengers.passenger_split, bank.bank_response_by_job,
+    bank.bank_split_balance, bank.bank_corr_matrix,
+], ids=lambda f: f.__name__)
+def test_grouped_reports_combine_before_the_shuffle(spark, sf001, job):
+    text = plan(job(spark, sf001))
+    # The operator right below the first exchange in the tree is a partial aggregate.
+    tree = text.split("\n\n")[0]
+    lines = tree.splitlines()
+    i = next(n for n, line in enumerate(lines) if "Exchange" in line)
+    assert "HashAggregate" in lines[i + 1] or "Expand" in lines[i + 1]
+
+
+def test_hot_key_counts_stay_exact(spark):
+    from pyspark.sql import functions as F
+
+    from tabflow.operators.profiling import value_counts
+
+    # One made-up author writes a third of all rows.
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(4242)).otherwise(F.col("id")).alias("user_id"))
+    counts = {r.user_id: r.n for r in value_counts(df.repartition(12), "user_id").collect()}
+    assert counts[4242] == 10000 and sum(counts.values()) == 30000
+    text = plan(value_counts(df.repartition(12), "user_id"))
+    assert "partial_count" in text
