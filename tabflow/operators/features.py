@@ -17,11 +17,12 @@ import math
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions import col, split_bucket
 from tabflow.functions.columns import SPLIT_BUCKETS
+from tabflow.operators.relational import number_within
 
 # Upper bound on distinct values per encoded column.  Vocabularies are held
 # on the Spark driver and every value becomes a slot, so a column with more
@@ -58,14 +59,12 @@ def category_ranks(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, value, n, idx)``: values numbered by falling frequency.
 
     ``idx`` is 0 for the most frequent value of a column; ties are broken by
-    the code-point order of the text.  NULLs get no index.  The ranking
-    window runs over the counted values, one partition per column, so its
-    size is the number of distinct values, not the number of rows.
+    the code-point order of the text.  NULLs get no index.  The numbering
+    runs over the counted values, range-partitioned across tasks, so no
+    task holds all of a column's values however many there are.
     """
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return category_counts(df, cols).withColumn(
-        "idx", (F.row_number().over(w) - 1).cast("int")
-    )
+    return number_within(category_counts(df, cols), "column_name",
+                         [F.col("n").desc(), F.col("value").asc()])
 
 
 def _rank(counted: list[tuple[int, str]]) -> list[str]:

@@ -1,8 +1,13 @@
-"""SQL over DataFrames bound by name, for batch and streaming inputs alike."""
+"""SQL over DataFrames bound by name, and row numbering that scales with the groups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tabflow.session import materialize
 
 
 def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
@@ -19,3 +24,43 @@ def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(query)
+
+
+def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "idx",
+                  slices: int | None = None) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... per value of ``group`` in the given order.
+
+    The order must be total within a group (no two rows tie on it).  A
+    window partitioned by ``group`` alone would number each group inside
+    one task, however many rows it holds.  Instead the rows are
+    range-partitioned on ``(group, order)`` into ``slices`` contiguous
+    slices (default: the shuffle partition count), each row is numbered
+    within its slice and group, and the sizes of the earlier slices of the
+    same group are added.  The slice tags are written once to the
+    checkpoint folder, so both passes see the same slices.  The table of
+    slice sizes has at most ``slices + groups - 1`` rows, which bounds the
+    broadcast that adds the offsets.
+    """
+    spark = df.sparkSession
+    if slices is None:
+        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group), *order]
+    tagged = materialize(
+        df.repartitionByRange(max(1, slices), *keys)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order)) - 1
+    )
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+        .drop("_size")
+    )
+    return (
+        local.join(F.broadcast(offsets), ["_slice", group])
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_slice", "_local", "_offset")
+    )

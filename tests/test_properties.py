@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tabflow.operators.features import category_ranks, fit_one_hot
 from tabflow.operators.profiling import corr, missing_profile
+from tabflow.operators.relational import number_within
 
 # Short codes including case and blank variants, which must stay distinct.
 CODES = st.sampled_from(["a", "b", "B", "b ", "é", "z", "?", "", None])
@@ -34,6 +36,30 @@ def test_category_ranks_match_brute_force(spark, values):
     assert got == {v: (counts[v], i) for i, v in enumerate(order)}
 
 
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["g", "h", "k"]), st.integers(-50, 50)),
+                min_size=1, max_size=60, unique=True),
+       st.integers(1, 7))
+def test_number_within_matches_brute_force(spark, rows, slices):
+    df = spark.createDataFrame(rows, "g string, x int")
+    got = {(r.g, r.x): r.idx for r in
+           number_within(df, "g", [F.col("x").desc()], slices=slices).collect()}
+    want = {}
+    for g in {g for g, _ in rows}:
+        for i, x in enumerate(sorted((x for h, x in rows if h == g), reverse=True)):
+            want[(g, x)] = i
+    assert got == want
+
+
+def test_number_within_spreads_one_group_over_slices(spark):
+    df = spark.range(5000).select(F.lit("g").alias("g"), F.col("id").alias("x"))
+    numbered = number_within(df, "g", [F.col("x")], slices=8)
+    per_task = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < 5000
+    assert numbered.filter(F.col("idx") != F.col("x")).count() == 0
+
+
 @settings(max_examples=20, deadline=None)
 @given(st.lists(CODES, min_size=1, max_size=30), st.lists(CODES, min_size=1, max_size=10))
 def test_one_hot_matches_brute_force(spark, train, probe):
