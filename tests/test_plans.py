@@ -28,7 +28,7 @@ PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|MapInPanda
 
 @pytest.mark.parametrize("job", [
     mushrooms.mushroom_class_balance, mushrooms.mushroom_attribute_class_shares,
-    mushrooms.mushroom_category_index, tweets.tweet_user_counts, tweets.tweet_source_counts,
+    tweets.tweet_user_counts, tweets.tweet_source_counts,
     passengers.passenger_complete_counts, passengers.titanic_survival_rates,
     passengers.passengers_preview, bank.bank_corr_matrix, bank.bank_response_by_job,
     bank.bank_split_balance, housing.housing_price_correlations, cars.car_feature_vectors,
@@ -40,6 +40,15 @@ def test_single_table_jobs_scan_once_without_python(spark, sf001, job):
     assert not PYTHON_NODES.search(text)
 
 
+def test_category_index_numbers_a_checkpoint_of_the_counts(spark, sf001):
+    # The table is scanned once, while the counted values are checkpointed;
+    # the returned plan numbers the checkpoint and never rescans the table.
+    text = plan(mushrooms.mushroom_category_index(spark, sf001))
+    assert not re.findall(r"^\(\d+\) Scan parquet", text, re.M), text
+    assert "Scan ExistingRDD" in text
+    assert not PYTHON_NODES.search(text)
+
+
 def test_completeness_scans_each_table_once(spark, sf001):
     text = plan(completeness.domain_completeness(spark, sf001))
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == len(completeness.DOMAIN_TABLES)
@@ -76,9 +85,18 @@ def test_split_needs_no_shuffle(spark, sf001):
     assert "Exchange" not in plan(assign_split(df, ["call_id"]))
 
 
+def mushroom_value_counts(spark, data_dir):
+    """The counting step of the category index, before its values are numbered."""
+    from tabflow.operators.features import category_counts
+    from tabflow.sources import read_table
+
+    df = read_table(spark, data_dir, mushrooms.TABLE)
+    return category_counts(df, [mushrooms.CLASS, *mushrooms.ATTRIBUTES])
+
+
 @pytest.mark.parametrize("job", [
     mushrooms.mushroom_class_balance, mushrooms.mushroom_attribute_class_shares,
-    mushrooms.mushroom_category_index, tweets.tweet_user_counts, tweets.tweet_source_counts,
+    mushroom_value_counts, tweets.tweet_user_counts, tweets.tweet_source_counts,
     passengers.titanic_survival_rates, passengers.passenger_split, bank.bank_response_by_job,
     bank.bank_split_balance, bank.bank_corr_matrix,
 ], ids=lambda f: f.__name__)
