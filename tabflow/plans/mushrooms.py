@@ -140,7 +140,11 @@ def mushroom_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mushroom_shard_sizes(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
-    """Rows per shard when the table is spread over ``n_shards`` without a key."""
+    """Rows per shard when the table is spread over ``n_shards`` without a key.
+
+    Counted where the rows lie (see :func:`tabflow.sources.shard_sizes`), so
+    the table is never shuffled just to be measured.
+    """
     return shard_sizes(read_table(spark, data_dir, TABLE), n_shards)
 
 

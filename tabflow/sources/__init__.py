@@ -5,6 +5,7 @@ from tabflow.sources.files import (
     read_parquet,
     read_table,
     shard,
+    shard_number,
     shard_sizes,
     write_csv,
     write_parquet,
@@ -15,6 +16,7 @@ __all__ = [
     "read_parquet",
     "read_table",
     "shard",
+    "shard_number",
     "shard_sizes",
     "write_csv",
     "write_parquet",

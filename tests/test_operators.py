@@ -214,6 +214,17 @@ def test_shard_sizes_lists_every_shard(spark):
     assert max(sizes.values()) - min(sizes.values()) <= df.rdd.getNumPartitions()
 
 
+def test_shard_sizes_count_in_place(spark):
+    df = spark.range(0, 10_000, 1, 7)
+    sizes = shard_sizes(df, 8)
+    text = sizes._sc._jvm.PythonSQLUtils.explainString(sizes._jdf.queryExecution(), "formatted")
+    # Rows are not moved to be counted: only partial counts cross a shuffle.
+    assert "RoundRobinPartitioning" not in text
+    got = {r.shard: r.n for r in sizes.collect()}
+    assert sum(got.values()) == 10_000
+    assert max(got.values()) - min(got.values()) <= 7
+
+
 def test_binary_outcomes(spark):
     rows = ([(1.0, 1.0)] * 3 + [(0.0, 0.0)] * 4 + [(0.0, 1.0)] * 2 + [(1.0, 0.0)])
     df = spark.createDataFrame(rows, "label double, prediction double")
