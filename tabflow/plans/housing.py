@@ -9,7 +9,7 @@ from tabflow.functions import col
 from tabflow.operators import evaluation, regression
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.features import FeatureSpec, assign_split, prepare
-from tabflow.operators.profiling import corr, corr_with
+from tabflow.operators.profiling import corr, corr_with, describe
 from tabflow.plans.sql_text import corr_sql
 from tabflow.sources import read_table
 
@@ -35,6 +35,15 @@ PRICE_CORRELATIONS_SQL = " UNION ALL ".join(
     for c in [*FEATURES, "Price"]
 )
 
+# Reference SQL: count, mean, sample deviation, minimum and maximum of the
+# area averages and the price.
+DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, COUNT({c}) AS count, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS stddev, CAST(min({c}) AS VARCHAR) AS min, "
+    f"CAST(max({c}) AS VARCHAR) AS max FROM housing"
+    for c in [*FEATURES, LABEL]
+)
+
 
 def spec() -> FeatureSpec:
     return FeatureSpec().add_numeric(*FEATURES)
@@ -59,6 +68,15 @@ def housing_price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return corr_with(read_table(spark, data_dir, TABLE), LABEL, [*FEATURES, LABEL])
 
 
+def housing_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the area averages and the price: count, mean, sample stddev, min, max.
+
+    The look at the table that comes before fitting the price model; one
+    aggregate pass.
+    """
+    return describe(read_table(spark, data_dir, TABLE), [*FEATURES, LABEL])
+
+
 def house_price_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(term, coefficient)`` of the price model over all complete areas."""
     return regression.coefficients(spark, fit_full(read_table(spark, data_dir, TABLE)), FEATURES)

@@ -45,6 +45,7 @@ CASES = [
     (cars.car_feature_vectors, cars.FEATURE_VECTORS_SQL),
     (housing.housing_income_price_corr, housing.INCOME_PRICE_CORR_SQL),
     (housing.housing_price_correlations, housing.PRICE_CORRELATIONS_SQL),
+    (housing.housing_describe, housing.DESCRIBE_SQL),
     (startups.startup_state_one_hot, startups.STATE_ONE_HOT_SQL),
     (completeness.domain_completeness, completeness.DOMAIN_COMPLETENESS_SQL),
 ]

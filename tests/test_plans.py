@@ -31,7 +31,8 @@ PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|PythonUDF|MapInPanda
     tweets.tweet_user_counts, tweets.tweet_source_counts,
     passengers.passenger_complete_counts, passengers.titanic_survival_rates,
     passengers.passengers_preview, bank.bank_corr_matrix, bank.bank_response_by_job,
-    bank.bank_split_balance, housing.housing_price_correlations, cars.car_feature_vectors,
+    bank.bank_split_balance, housing.housing_price_correlations, housing.housing_describe,
+    cars.car_feature_vectors,
     startups.startup_state_one_hot,
 ], ids=lambda f: f.__name__)
 def test_single_table_jobs_scan_once_without_python(spark, sf001, job):
