@@ -2,7 +2,8 @@
 
 - ``cleaning``: projection, renaming, name normalisation, dropping
   incomplete rows, previews.
-- ``relational``: SQL over DataFrames bound by name (batch or streaming).
+- ``relational``: SQL over DataFrames bound by name (batch or streaming),
+  and numbering within groups spread over range-partitioned slices.
 - ``profiling``: counts, class shares, describe, correlations, completeness,
   and the three-report table profile.
 - ``features``: category ranking, one-hot encoding, assembly,
