@@ -4,6 +4,8 @@ Commands:
 
 - ``share-report CSV [--null-value V]``: poisonous/edible shares of a
   specimen CSV (header, inferred types).
+- ``describe-calls CSV``: count, mean, sample deviation, minimum and
+  maximum of every column of a ';'-separated bank call file.
 - ``stage-shards TABLE_DIR OUT [--shards N]``: write the specimen table as
   N Parquet shards with identifier-safe names.
 - ``live-shares SHARDS CHECKPOINT [--every T] [--once]``: keep the shares
@@ -49,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("csv")
     p.add_argument("--null-value", default=None)
 
+    p = sub.add_parser("describe-calls")
+    p.add_argument("csv")
+
     p = sub.add_parser("stage-shards")
     p.add_argument("table_dir")
     p.add_argument("out")
@@ -69,18 +74,20 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--once", action="store_true")
 
     p = sub.add_parser("run")
-    p.add_argument("job", help="module.function of tabflow.plans, e.g. bank.bank_describe")
+    p.add_argument("job", help="module.function of tabflow.plans, e.g. housing.housing_describe")
     p.add_argument("data_dir")
     p.add_argument("--out", default=None)
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tabflow {args.command}").getOrCreate()
 
-    from tabflow.plans import mushrooms, tweets
+    from tabflow.plans import bank, mushrooms, tweets
     from tabflow.sources import read_table
 
     if args.command == "share-report":
         mushrooms.share_report_from_csv(spark, args.csv, args.null_value).show(truncate=False)
+    elif args.command == "describe-calls":
+        bank.describe_calls(bank.read_call_file(spark, args.csv)).show(50, truncate=False)
     elif args.command == "stage-shards":
         staged = mushrooms.stage_shards(read_table(spark, args.table_dir, mushrooms.TABLE),
                                         args.out, args.shards)

@@ -23,6 +23,14 @@ def test_share_report_reads_a_csv(spark, sf001, scratch, capsys):
     assert "pct_p" in capsys.readouterr().out
 
 
+def test_describe_calls_reads_a_semicolon_file(spark, sf001, scratch, capsys):
+    calls = spark.read.parquet(f"{sf001}/bank_calls.parquet")
+    path = write_csv(calls, os.path.join(scratch, "calls"), sep=";")
+    assert main(["describe-calls", path]) == 0
+    out = capsys.readouterr().out
+    assert "stddev" in out and "euribor3m" in out
+
+
 def test_stage_then_drain_live_shares(spark, sf001, scratch):
     shards = os.path.join(scratch, "shards")
     ckpt = os.path.join(scratch, "ckpt")
