@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tabflow.operators.features import category_ranks, fit_one_hot
 from tabflow.operators.profiling import corr, missing_profile
 from tabflow.operators.relational import number_within
+from tabflow.sources import shard_sizes
 
 # Short codes including case and blank variants, which must stay distinct.
 CODES = st.sampled_from(["a", "b", "B", "b ", "é", "z", "?", "", None])
@@ -51,6 +52,15 @@ def test_number_within_matches_brute_force(spark, rows, slices):
     assert got == want
 
 
+@settings(max_examples=10, deadline=None)
+@given(st.integers(0, 3000), st.integers(1, 9), st.integers(1, 12))
+def test_shard_sizes_are_near_equal_at_any_partitioning(spark, rows, parts, n):
+    sizes = {r.shard: r.n for r in shard_sizes(spark.range(0, rows, 1, parts), n).collect()}
+    assert sorted(sizes) == list(range(n))
+    assert sum(sizes.values()) == rows
+    assert max(sizes.values()) - min(sizes.values()) <= parts
+
+
 def test_number_within_spreads_one_group_over_slices(spark):
     df = spark.range(5000).select(F.lit("g").alias("g"), F.col("id").alias("x"))
     numbered = number_within(df, "g", [F.col("x")], slices=8)
