@@ -34,34 +34,37 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str
     window partitioned by ``group`` alone would number each group inside
     one task, however many rows it holds.  Instead the rows are
     range-partitioned on ``(group, order)`` into ``slices`` contiguous
-    slices (default: the shuffle partition count), each row is numbered
-    within its slice and group, and the sizes of the earlier slices of the
-    same group are added.  The slice tags are written once to the
-    checkpoint folder, so both passes see the same slices.  The table of
-    slice sizes has at most ``slices + groups - 1`` rows, which bounds the
-    broadcast that adds the offsets.
+    slices (default: the shuffle partition count) and sorted within each,
+    so a row's position in its slice (``monotonically_increasing_id``:
+    slice in the upper bits, position in the lower 33) gives its number
+    once the group's first position in the slice and the sizes of its
+    earlier slices are known.  Positions are written once to the
+    checkpoint folder, so every pass sees the same ones.  Only the small
+    table of per-slice group sizes is aggregated and broadcast: it has at
+    most ``slices + groups - 1`` rows.  The numbered rows are not shuffled
+    again.
     """
     spark = df.sparkSession
     if slices is None:
         setting = spark.conf.get("spark.sql.shuffle.partitions", "")
         slices = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     keys = [F.col(group), *order]
-    tagged = materialize(
+    positioned = materialize(
         df.repartitionByRange(max(1, slices), *keys)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order)) - 1
+        .sortWithinPartitions(*keys)
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("_slice", F.shiftright(F.col("_pos"), 33))
     )
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (
-        tagged.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_size"))
+        positioned.groupBy("_slice", group)
+        .agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
         .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
         .drop("_size")
     )
     return (
-        local.join(F.broadcast(offsets), ["_slice", group])
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_slice", "_local", "_offset")
+        positioned.join(F.broadcast(offsets), ["_slice", group])
+        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"))
+        .drop("_slice", "_pos", "_first", "_offset")
     )
