@@ -156,9 +156,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", tex
     """Place every document: ``(doc_id, size, text_crc32, shard, slot)``, and the cuts used.
 
     ``size`` is the text's UTF-8 bytes plus a fixed overhead; ``slot`` counts from
-    0 within the shard.  Equal texts share a shard; documents with NULL text are
-    one such group, have no bytes and the checksum 0.  Repeated rows each get
-    their own slot.  An empty table gives no rows.  To write the texts themselves,
+    0 within the shard.  Equal texts share a shard; a NULL text counts as
+    empty.  Repeated rows each get their own slot.  An empty table gives no rows.  To write the texts themselves,
     apply :func:`shard_of` to ``xxhash64`` of the text with the cuts returned here.
     """
     if shards < 1:
@@ -170,8 +169,9 @@ def assign_shards(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id", tex
         F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
         F.xxhash64(body).alias("hash"),
     ))
-    groups = materialize(sized.groupBy("hash").agg(F.sum("size").alias("size")))
+    groups = sized.groupBy("hash").agg(F.sum("size").alias("size")).persist()
     cuts = minimax_cuts(groups, shards)
+    groups.unpersist()
     placed = sized.withColumn("shard", shard_of(cuts, F.col("hash")).cast("int"))
     numbered = number_rows(placed, ["shard"], ["doc_id", "hash"], "slot")
     return numbered.select("doc_id", "size", "text_crc32", "shard", "slot"), cuts
