@@ -220,7 +220,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     names = (
         first.join(roots, "print").groupBy("root").agg(F.min("first_id").alias("root_id"))
     )
-    groups = (
+    # Written out, so that the last join shuffles both sides and Spark can split a print that
+    # many documents share.
+    groups = materialize(
         first.join(roots.join(names, "root"), "print", "left")
         .select("print", F.coalesce("root_id", "first_id").alias("component_id"))
     )
