@@ -92,7 +92,10 @@ def with_measures(docs: DataFrame, text: str = "text", prefix: str = "") -> Data
         starts, F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("words")),
         lambda a, i: F.struct(i.alias("last"), (a["words"] + F.least(F.lit(WINDOW), i - a["last"])).alias("words")),
         lambda a: a["words"])
-    values = ("_n", "_chars", "_symbols", "_dup_lines", F.coalesce(covered, F.lit(0)), "_n_lines", "_capitals")
+    # Tied to the partition number, which Spark takes for random: otherwise it would copy all these
+    # expressions into every filter on the measures and push them below the steps above.
+    n_words = F.when(F.spark_partition_id() >= 0, F.col("_n"))
+    values = (n_words, "_chars", "_symbols", "_dup_lines", F.coalesce(covered, F.lit(0)), "_n_lines", "_capitals")
     return placed_rows.select(*keep, *[
         (F.col(v) if isinstance(v, str) else v).cast("bigint").alias(p + name)
         for name, v in zip(MEASURES, values)])
