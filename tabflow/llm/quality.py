@@ -164,15 +164,14 @@ def safe_cutoffs(good: DataFrame, stratum: str, cutoffs: Mapping[str, Sequence[f
         *[F.count_if(values[rule] > c).alias(f"_{k}") for k, (rule, c) in enumerate(tests)])
     strata = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))  # over one row per stratum
     limit = false_rejection / len(cutoffs)
-    safe = counted.withColumn("level", error / (strata * len(tests)))
-    safest = {
-        rule: F.array_min(F.filter(F.array(*[
-            F.when(binomial_cdf(F.col(f"_{k}"), F.col("n"), limit) <= F.col("level"), F.lit(float(c)))
-            for k, (r, c) in enumerate(tests) if r == rule
-        ]), lambda c: c.isNotNull()))
-        for rule in cutoffs
-    }
-    return safe.select("stratum", *[c.alias(f"max_{rule}") for rule, c in safest.items()])
+    tried = counted.withColumn("strata", strata).select("stratum", "n", "strata", F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(float(c)).alias("cutoff"), F.col(f"_{k}").alias("rejected"))
+        for k, (rule, c) in enumerate(tests)])).alias("test"))
+    chance = binomial_cdf(F.col("test.rejected"), F.col("n"), limit)
+    safe = tried.withColumn("safe", chance <= error / (F.col("strata") * len(tests)))
+    return safe.groupBy("stratum").agg(*[
+        F.min(F.when(F.col("safe") & (F.col("test.rule") == rule), F.col("test.cutoff"))).alias(f"max_{rule}")
+        for rule in cutoffs])
 
 
 def _labelled_good(measured: DataFrame, labels: DataFrame, doc_id: str, prefix: str = "") -> DataFrame:
