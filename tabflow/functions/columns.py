@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 # are resolved to this granularity (0.01 %).
 SPLIT_BUCKETS = 10_000
 
+# Rounding error of a correlation.
+ROUNDING = 1e-12
+
 
 def col(name: str) -> Column:
     """Reference a column by its exact name.
@@ -58,13 +61,16 @@ def safe_corr(a: Column, b: Column) -> Column:
 
     Rows where either side is NULL are skipped (the ``regr_*`` aggregates do
     that pairwise).  NaN is treated like NULL.  Fewer than two rows or a
-    constant side gives NULL rather than NaN or a division error.
+    constant side gives NULL rather than NaN or a division error.  A result
+    within rounding error of 1 or -1 is returned as exactly that, so a column
+    correlates with itself at 1.0 and no result lies outside [-1, 1].
     """
     a = F.when(~F.isnan(a), a)
     b = F.when(~F.isnan(b), b)
-    return F.try_divide(
+    r = F.try_divide(
         F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
     )
+    return F.when(F.abs(r) > 1 - ROUNDING, F.signum(r)).otherwise(r)
 
 
 def split_bucket(key: Sequence[Column | str], seed: int) -> Column:

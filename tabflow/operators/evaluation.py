@@ -77,7 +77,8 @@ def _accuracy_aggs(label: str, prediction: str, with_pct: bool) -> list[Column]:
     acc = F.avg(hit.cast("double"))
     out = [F.count(F.lit(1)).alias("n"), acc.alias("accuracy")]
     if with_pct:
-        out.append(F.round(acc * 100, 0).cast("bigint").alias("accuracy_pct"))
+        # From the counts: 100 times the rounded share could fall just short of a half.
+        out.append(percent(F.count_if(hit), F.count(F.lit(1)), 0).cast("bigint").alias("accuracy_pct"))
     return out
 
 

@@ -14,16 +14,26 @@ def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Run ``query`` over the given DataFrames.
 
     Tables are referenced as ``{name}`` placeholders, which binds them to
-    this query only; a query written with bare table names instead gets
-    the tables registered as temporary views under those names.  Column
+    this query only; a query written with bare table names instead finds
+    the tables as temporary views, which are gone again afterwards (a view
+    of the caller's with the same name comes back).  Column
     and table names resolve case-insensitively.  A streaming DataFrame
     gives a streaming result.
     """
     if any("{" + name + "}" in query for name in tables):
         return spark.sql(query, **tables)
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    views = {t.name.lower() for t in spark.catalog.listTables() if t.isTemporary}
+    hidden = {name: spark.table(name) for name in tables if name.lower() in views}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(query)
+    finally:  # the result no longer needs the views once the query is analysed
+        for name in tables:
+            if name in hidden:
+                hidden[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "idx",

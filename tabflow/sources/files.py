@@ -36,7 +36,9 @@ def read_csv(
     """Read delimited text with a header line.
 
     Without ``schema`` the column types are inferred from the values, which
-    costs an extra pass over the input; pass a schema for large inputs.
+    costs an extra pass over the input; pass a schema for large inputs.  With
+    a header, a schema's types go to the columns of the same names, whatever
+    their order in the file, and its columns are returned.
     Values are kept as written: no trimming, and ``null_value`` (for example
     ``'?'``) is read as NULL only when given.  Empty fields read as NULL.
     """
@@ -51,6 +53,16 @@ def read_csv(
         reader = reader.option("nullValue", null_value)
     if schema is None:
         reader = reader.option("inferSchema", True)
+    elif header:
+        declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names = reader.csv(path).columns  # reads the header line only
+        missing = [f.name for f in declared if f.name not in names]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in the header of {path}")
+        found = T.StructType([declared[n] if n in declared.names else T.StructField(n, T.StringType())
+                              for n in names])
+        quoted = ["`" + name.replace("`", "``") + "`" for name in declared.names]
+        return reader.schema(found).csv(path).select(*quoted)
     else:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -8,6 +8,8 @@ counts every file exactly once.
 
 from __future__ import annotations
 
+from threading import Thread
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,14 +72,25 @@ def land_parquet(
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait until the query has consumed all input present, then stop it.
 
-    Raises the stream's failure, if any, to the caller.
+    Raises the stream's failure, if any, to the caller, and ``TimeoutError``
+    if input is left after ``timeout_s`` seconds.
     """
-    if timeout_s is None:
-        query.processAllAvailable()
-    else:
-        query.awaitTermination(timeout_s)
-    exc = query.exception()
+    failure: list[Exception] = []
+
+    def process() -> None:
+        try:
+            query.processAllAvailable()
+        except Exception as exc:  # the stream's own failure is reported below
+            failure.append(exc)
+
+    waiting = Thread(target=process, daemon=True)
+    waiting.start()
+    waiting.join(timeout_s)
+    late = waiting.is_alive()
+    exc = query.exception() or (failure[0] if failure and query.isActive else None)
     query.stop()
+    if late and exc is None:
+        raise TimeoutError(f"stream {query.name or query.id} had input left after {timeout_s} s")
     if exc is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {exc}")
     return query

@@ -9,8 +9,13 @@ from pyspark.sql import types as T
 from tabflow.functions import col
 
 
+# Spark skips files whose timestamp lies further than this behind the newest file seen (by default
+# a week), so a file that arrives late or keeps an old timestamp would be lost.
+MAX_FILE_AGE = "36500d"
+
+
 def _reader(spark: SparkSession, schema: T.StructType, max_files: int | None):
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader
