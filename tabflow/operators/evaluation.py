@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.columns import percent
+
 
 def residuals(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Adds ``residual = label - prediction``."""
