@@ -11,7 +11,7 @@ from tabflow.functions.columns import (
     is_missing,
     percent,
     safe_corr,
-    split_bucket,
+    key_hash,
 )
 
 __all__ = [
@@ -20,5 +20,5 @@ __all__ = [
     "is_missing",
     "percent",
     "safe_corr",
-    "split_bucket",
+    "key_hash",
 ]

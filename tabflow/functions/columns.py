@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Number of hash buckets a row key is mapped to when splitting; split weights
-# are resolved to this granularity (0.01 %).
-SPLIT_BUCKETS = 10_000
-
 # Rounding error of a correlation.
 ROUNDING = 1e-12
 
@@ -73,11 +69,10 @@ def safe_corr(a: Column, b: Column) -> Column:
     return F.when(F.abs(r) > 1 - ROUNDING, F.signum(r)).otherwise(r)
 
 
-def split_bucket(key: Sequence[Column | str], seed: int) -> Column:
-    """Deterministic bucket in ``[0, SPLIT_BUCKETS)`` derived from a row key.
+def key_hash(key: Sequence[Column | str], seed: int) -> Column:
+    """Hash of a row key: a signed 64-bit number, spread evenly over its range.
 
-    The bucket depends only on the key values and the seed, so a split built
-    on it is the same under any partitioning, row order or rerun.
+    It depends on nothing but the key values and the seed.
     """
-    cols = [c if isinstance(c, Column) else col(c) for c in key]
-    return F.pmod(F.xxhash64(F.lit(int(seed)), *cols), F.lit(SPLIT_BUCKETS))
+    cols = [col(k) if isinstance(k, str) else k for k in key]
+    return F.xxhash64(F.lit(int(seed)), *cols)

@@ -21,12 +21,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.session import materialize
-
-# Convergence settings for unregularised logistic fits: a tight tolerance so
-# the reported coefficients sit at the likelihood optimum, with an iteration
-# cap for separable data, where the optimum lies at infinity.
-LOGISTIC_MAX_ITER = 100
+# A tight tolerance, so that the reported coefficients sit at the likelihood
+# optimum.  Separable data need some hundred iterations until the loss is all but
+# gone; the limit only ends a fit that gets nowhere.
+LOGISTIC_MAX_ITER = 10_000
 LOGISTIC_TOL = 1e-10
 
 
@@ -36,22 +34,25 @@ def fit_logistic(
     max_iter: int = LOGISTIC_MAX_ITER,
     tol: float = LOGISTIC_TOL,
     threshold: float = 0.5,
-    checkpoint: bool = True,
+    penalty: float = 0.0,
 ) -> LogisticRegressionModel:
-    """Unregularised logistic regression with intercept.
+    """Logistic regression with intercept, without regularisation by default.
 
     Two label values give the binary model (predict 1 when the probability
     exceeds ``threshold``); three or more give the multinomial model, which
-    predicts the most probable class.  The optimiser aggregates gradients
-    on the executors.  The input is written once to the checkpoint folder
-    (skip that with ``checkpoint=False`` when it already is) and the
-    estimator caches its own copy for the iterations.
+    predicts the most probable class.  ``penalty`` weighs half the squared
+    coefficients of the features at unit sample deviation.  The optimiser
+    aggregates gradients on the executors over rows that the estimator caches
+    for the fit only.  A fit that uses up ``max_iter`` raises ``RuntimeError``.
     """
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
+        featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=0.0,
         fitIntercept=True, family=family, maxIter=max_iter, tol=tol, threshold=threshold,
     )
-    return lr.fit(materialize(train) if checkpoint else train)
+    model = lr.fit(train)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the logistic fit has not converged in {max_iter} iterations")
+    return model
 
 
 def classify(model, df: DataFrame, features: str = "features") -> DataFrame:
@@ -88,16 +89,16 @@ def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel,
 
 
 def fit_tree(train: DataFrame, max_depth: int = 3, seed: int = 42, max_bins: int = 32,
-             impurity: str = "gini", checkpoint: bool = True) -> DecisionTreeClassificationModel:
+             impurity: str = "gini") -> DecisionTreeClassificationModel:
     """Classification tree (Gini impurity by default) of depth at most ``max_depth``.
 
-    Grown level by level, one pass over the checkpointed input per level.
+    Grown level by level, one pass over rows that the estimator caches per level.
     """
     tree = DecisionTreeClassifier(
         featuresCol="features", labelCol="label", maxDepth=max_depth, maxBins=max_bins,
         impurity=impurity, seed=seed,
     )
-    return tree.fit(materialize(train) if checkpoint else train)
+    return tree.fit(train)
 
 
 @dataclass

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.session import materialize
 
-
-def fit_kmeans(df: DataFrame, k: int, seed: int = 42, max_iter: int = 20,
-               checkpoint: bool = True) -> KMeansModel:
+def fit_kmeans(df: DataFrame, k: int, seed: int = 42, max_iter: int = 1000) -> KMeansModel:
     """k-means (k-means|| initialisation) on the unscaled ``features`` vectors.
 
-    The input is written once to the checkpoint folder (skip that with
-    ``checkpoint=False`` when it already is) and the estimator caches its
-    own vectors for the iterations.
+    Stops when no centre moves any more by a noticeable distance.  The estimator
+    caches its own vectors for the iterations unless ``df`` is cached.  A fit
+    that uses up ``max_iter`` raises ``RuntimeError``.
     """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                 predictionCol="cluster")
-    return km.fit(materialize(df) if checkpoint else df)
+    model = km.fit(df)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged in {max_iter} iterations")
+    return model
 
 
 def assign(model: KMeansModel, df: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def silhouette(clustered: DataFrame, n_clusters: int | None = None) -> float | N
 
 
 def _sweep_one(df: DataFrame, k: int, seed: int, names: Sequence[str] | None):
-    model = fit_kmeans(df, k, seed, checkpoint=False)
+    model = fit_kmeans(df, k, seed)
     clustered = assign(model, df)
     counts = cluster_sizes(clustered).collect()
     sil = silhouette(clustered, n_clusters=len(counts))
@@ -74,10 +75,9 @@ def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 9), seed: int = 42,
             names: Sequence[str] | None = None, parallelism: int = 4):
     """Fit k-means for each ``k`` over one prepared input.
 
-    ``df`` is checkpointed once and shared by all fits.  The fits are
-    independent, so up to ``parallelism`` of them run as concurrent Spark
-    jobs; each caches its own copy of the feature vectors while it runs,
-    which bounds how many should overlap.  Returns ``(sizes, centres)``:
+    ``df`` is cached once, shared by all fits and released afterwards.  The
+    fits are independent, so up to ``parallelism`` of them run as concurrent
+    Spark jobs.  Returns ``(sizes, centres)``:
     ``(k, cluster, n, silhouette)`` and ``(k, cluster, feature, value)``.
     Only model-sized values (centres, counts, one silhouette per k) are
     gathered on the Spark driver.
@@ -85,10 +85,13 @@ def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 9), seed: int = 42,
     from concurrent.futures import ThreadPoolExecutor
 
     spark = df.sparkSession
-    df = materialize(df)
     ks = list(ks)
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
-        results = list(pool.map(lambda k: _sweep_one(df, k, seed, names), ks))
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
+            results = list(pool.map(lambda k: _sweep_one(df, k, seed, names), ks))
+    finally:
+        df.unpersist()
     size_rows = [r for sizes, _ in results for r in sizes]
     centre_rows = [r for _, centres in results for r in centres]
     sizes = spark.createDataFrame(size_rows, "k int, cluster int, n bigint, silhouette double")

@@ -16,21 +16,18 @@ from dataclasses import dataclass, field
 import math
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.functions import col, split_bucket
-from tabflow.functions.columns import SPLIT_BUCKETS
+from tabflow.functions import col, key_hash
 from tabflow.operators.relational import number_within
 
 # Upper bound on distinct values per encoded column.  Vocabularies are held
 # on the Spark driver and every value becomes a slot, so a column with more
 # values is almost certainly an identifier and is rejected with a clear error.
 MAX_CATEGORIES = 10_000
-# Upper bound on slots fed to principal components: their covariance matrix
-# (slots x slots doubles) is decomposed on the Spark driver.
-MAX_PCA_SLOTS = 4_096
 
 
 # --------------------------------------------------------------------------
@@ -361,11 +358,12 @@ def fit_pca(df: DataFrame, names: Sequence[str], exprs: Sequence[Column], k: int
     """
     from pyspark.ml.feature import PCA
 
-    if len(exprs) > MAX_PCA_SLOTS:
-        raise ValueError(f"{len(exprs)} feature slots exceed the principal-component limit "
-                         f"of {MAX_PCA_SLOTS}; reduce the categories first")
     vec = array_to_vector(F.array(*[e.cast("double") for e in exprs])).alias("features")
-    model = PCA(k=k, inputCol="features", outputCol="pca").fit(df.select(vec))
+    vectors = df.select(vec).persist(StorageLevel.MEMORY_AND_DISK)  # the fit reads them several times
+    try:
+        model = PCA(k=k, inputCol="features", outputCol="pca").fit(vectors)
+    finally:
+        vectors.unpersist()
     loadings = model.pc.toArray().copy()
     for j in range(loadings.shape[1]):
         i = int(np.argmax(np.abs(loadings[:, j])))
@@ -553,14 +551,14 @@ def assign_split(
     if len(weights) != len(names):
         raise ValueError("one name per weight")
     total = float(sum(weights))
-    bucket = split_bucket(key, seed)
+    hashed = key_hash(key, seed)
     bounds, acc = [], 0.0
     for w in weights[:-1]:
         acc += w / total
-        bounds.append(int(round(acc * SPLIT_BUCKETS)))
+        bounds.append(min(int(acc * 2**64) - 2**63, 2**63 - 1))
     expr = F.lit(names[-1])
     for bound, name in reversed(list(zip(bounds, names[:-1]))):
-        expr = F.when(bucket < F.lit(bound), F.lit(name)).otherwise(expr)
+        expr = F.when(hashed < F.lit(bound), F.lit(name)).otherwise(expr)
     return df.withColumn(output, expr)
 
 

@@ -1,8 +1,8 @@
 """Least-squares regression on ``pyspark.ml``.
 
-Fits use the normal-equation solver: the executors accumulate the
-features x features Gram matrix in one pass and the Spark driver solves the
-small system, which gives the exact least-squares solution without
+Fits use the normal equations wherever Spark supports it: the executors
+accumulate the features x features Gram matrix in one pass and the Spark driver
+solves the small system, which gives the exact least-squares solution without
 iterating.  Inputs carry a double ``label`` and a vector ``features``.
 """
 
@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from tabflow.operators.evaluation import regression_metric_columns
 
 
-def fit_linear(train: DataFrame, solver: str = "normal") -> LinearRegressionModel:
-    """Ordinary least squares with intercept and no regularisation."""
+def fit_linear(train: DataFrame, solver: str = "auto") -> LinearRegressionModel:
+    """Ordinary least squares with intercept and no regularisation.
+
+    ``auto`` solves the normal equations where Spark can hold them, and
+    iterates on wider features.
+    """
     return LinearRegression(
         featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
         fitIntercept=True, solver=solver,

@@ -37,7 +37,7 @@ def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
 
 
 def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "idx",
-                  slices: int | None = None) -> DataFrame:
+                  slices: int | None = None, dtype: str = "int") -> DataFrame:
     """Add ``name``: 0, 1, 2, ... per value of ``group`` in the given order.
 
     The order must be total within a group (no two rows tie on it).  A
@@ -75,6 +75,6 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str
     )
     return (
         positioned.join(F.broadcast(offsets), ["_slice", group])
-        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int"))
+        .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast(dtype))
         .drop("_slice", "_pos", "_first", "_offset")
     )

@@ -7,14 +7,18 @@ contacted", also an ordinary value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.functions import col
 from tabflow.operators import classification, evaluation
+from tabflow.operators.cleaning import drop_columns, rename
 from tabflow.operators.features import FeaturePipeline, assign_split, fit_standardizer
 from tabflow.operators.profiling import class_shares, corr_matrix, describe, value_counts
+from tabflow.operators.relational import number_within
 from tabflow.plans.sql_text import corr_sql, pct_sql
 from tabflow.sources import read_csv, read_table
 
@@ -97,6 +101,9 @@ DESCRIBE_SQL = " UNION ALL ".join(
     for f in FILE_SCHEMA.fields
 )
 
+# Reference SQL: the training table.
+TRAINING_TABLE_SQL = "SELECT * EXCLUDE (month, day_of_week, y), y AS label FROM bank_calls"
+
 # Reference SQL: the call file read back equals the table.
 CALL_FILE_SQL = "SELECT * FROM bank_calls"
 
@@ -111,6 +118,11 @@ def describe_calls(df: DataFrame) -> DataFrame:
     return describe(df)
 
 
+def bank_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls as the response model takes them: no calendar columns, ``y`` named ``label``."""
+    return rename(drop_columns(read_table(spark, data_dir, TABLE), CALENDAR), {LABEL: "label"})
+
+
 def bank_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per response value, NULL forming a group."""
     return value_counts(read_table(spark, data_dir, TABLE), LABEL)
@@ -163,15 +175,16 @@ def bank_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(KEY, *[e.alias(n) for n, e in zip(fitted.names, fitted.exprs)])
 
 
-def fit_response_model(df: DataFrame):
+def fit_response_model(df: DataFrame, features: FeaturePipeline = RESPONSE_FEATURES):
     """Split, then fit encoding, scaling, components and logistic model on train.
 
-    Returns every call scored with ``split``, ``y``, ``label`` and ``prediction``.
+    Returns every call scored with its id, ``split``, ``y``, ``label``,
+    ``prediction`` and ``probability``.
     """
     data = assign_split(df, [KEY], seed=SEED)
-    fitted = RESPONSE_FEATURES.fit(data.filter(F.col("split") == "train"))
+    fitted = features.fit(data.filter(F.col("split") == "train"))
     prepared = fitted.transform(data, label=col(LABEL) == "yes",
-                                keep=["split", col(LABEL).alias("y")])
+                                keep=[KEY, "split", col(LABEL).alias("y")])
     model = classification.fit_logistic(prepared.filter(F.col("split") == "train"))
     return classification.classify(model, prepared)
 
@@ -193,3 +206,28 @@ def bank_pca_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = fit_response_model(read_table(spark, data_dir, TABLE))
     return evaluation.accuracy_by(scored, "split", with_pct=True)
 
+
+
+# What is known before a call: its duration is not.
+RANKING_FEATURES = replace(RESPONSE_FEATURES, numeric=[c for c in NUMERIC if c != "duration"])
+
+
+def bank_call_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive responses reached by calling the most promising held-out clients first.
+
+    One row per tenth of the ranked calls: ``(decile, n, n_yes, yes_share,
+    cum_yes_share)``.  The calls are numbered over range-partitioned slices, so
+    no task sorts them all; only the ten groups meet in one window.
+    """
+    scored = fit_response_model(read_table(spark, data_dir, TABLE), RANKING_FEATURES)
+    test = scored.filter(F.col("split") == "test").select(
+        KEY, "y", F.get("probability", F.lit(1)).alias("chance"), F.lit(0).alias("all"))
+    ranked = number_within(test, "all", [F.col("chance").desc(), F.col(KEY).asc()], "place", dtype="bigint")
+    total = ranked.count()
+    tenths = ranked.groupBy((F.floor(10 * F.col("place") / F.lit(total)) + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == "yes").alias("n_yes"))
+    everything = Window.partitionBy(F.lit(0))  # over ten rows
+    so_far = everything.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return tenths.select(
+        "decile", "n", "n_yes", (F.col("n_yes") / F.col("n")).alias("yes_share"),
+        F.try_divide(F.sum("n_yes").over(so_far), F.sum("n_yes").over(everything)).alias("cum_yes_share"))

@@ -13,6 +13,7 @@ from tabflow.functions import col, complete_row, is_missing
 from tabflow.operators import evaluation, regression
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.features import FeatureSpec, assign_split, prepare
+from tabflow.operators.relational import sql
 from tabflow.sources import read_table
 
 TABLE = "cars"
@@ -37,6 +38,15 @@ WHERE CYLINDERS IS NOT NULL AND DISPLACEMENT IS NOT NULL AND NOT isnan(DISPLACEM
 """
 
 
+# The statement that picks label and attributes for the fuel-economy model.
+TRAINING_SQL = f"SELECT {LABEL} AS label, {', '.join(ATTRIBUTES)} FROM cars"
+
+
+def car_training_table(spark: SparkSession, data_dir: str, statement: str = TRAINING_SQL) -> DataFrame:
+    """Result of an SQL ``statement`` over the table, which it calls ``cars``."""
+    return sql(spark, statement, cars=read_table(spark, data_dir, TABLE))
+
+
 def spec() -> FeatureSpec:
     return FeatureSpec().add_numeric(*ATTRIBUTES)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,6 @@ from tabflow.functions import col
 from tabflow.operators import classification, evaluation
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.features import FeatureSpec, assign_split, fit_one_hot, prepare
-from tabflow.session import materialize
 from tabflow.sources import read_table
 
 TABLE = "flowers"
@@ -79,18 +79,20 @@ def iris_logistic_classification(spark: SparkSession, data_dir: str) -> DataFram
 def iris_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ``(model, n, accuracy)`` of both models on one shared split.
 
-    The training part is checkpointed once and the two independent fits run
-    as concurrent Spark jobs over it.
+    The training part is cached for the two independent fits, which run as
+    concurrent Spark jobs over it.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     rows, _ = prepared(read_table(spark, data_dir, TABLE))
-    train = materialize(rows.filter(F.col("split") == "train"))
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        tree = pool.submit(classification.fit_tree, train, TREE_DEPTH, SEED, checkpoint=False)
-        logit = pool.submit(classification.fit_logistic, train, family="multinomial",
-                            checkpoint=False)
-        models = {"tree": tree.result(), "logistic": logit.result()}
+    train = rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            tree = pool.submit(classification.fit_tree, train, TREE_DEPTH, SEED)
+            logit = pool.submit(classification.fit_logistic, train, family="multinomial")
+            models = {"tree": tree.result(), "logistic": logit.result()}
+    finally:
+        train.unpersist()
     test = rows.filter(F.col("split") == "test")
     parts = [classification.evaluate(m, test).select(F.lit(name).alias("model"), "n", "accuracy")
              for name, m in models.items()]

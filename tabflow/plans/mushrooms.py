@@ -8,7 +8,7 @@ copies of a row are legitimate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -87,6 +87,14 @@ SELECT column_name, value, n,
 FROM c
 """
 
+# Reference SQL: every specimen with its codes cleaned, and whether its class is known.
+CLEAN_LOAD_SQL = (
+    "WITH c AS (SELECT " + ", ".join(
+        f"nullif(nullif(translate(trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), "
+        f"'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ''), '?') AS {c}"
+        for c in [CLASS, *ATTRIBUTES])
+    + " FROM mushrooms) SELECT *, coalesce(class IN ('p', 'e'), false) AS valid FROM c")
+
 # Reference SQL: the staged shards read back, with safe column names.
 STAGE_SHARDS_SQL = ("SELECT class AS answer, " + ", ".join(ATTRIBUTES) + " FROM mushrooms")
 
@@ -139,12 +147,37 @@ def mushroom_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_ranks(df, [CLASS, *ATTRIBUTES])
 
 
-def mushroom_shard_sizes(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
-    """Rows per shard when the table is spread over ``n_shards`` without a key.
+def clean_code(code: Column) -> Column:
+    """A specimen code without surrounding white space, in lower case; NULL if empty or ``?``."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    plain = F.translate(F.btrim(code, F.lit(" \t\n\x0b\x0c\r")), upper, lower)
+    return F.when(~plain.isin("", "?"), plain)
+
 
-    Counted where the rows lie (see :func:`tabflow.sources.shard_sizes`), so
-    the table is never shuffled just to be measured.
+def load_specimens(df: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load the specimens of known class, cleaned, and set the others aside as they came.
+
+    Writes two Parquet tables and returns every specimen cleaned, with ``valid``
+    telling in which of them it is.
     """
+    columns = [CLASS, *ATTRIBUTES]
+    valid = F.coalesce(clean_code(col(CLASS)).isin(*CLASSES.values()), F.lit(False))
+    cleaned = [clean_code(col(c)).alias(c) for c in columns]
+    write_parquet(df.filter(valid).select(*cleaned), table_path)
+    write_parquet(df.filter(~valid), quarantine_path)
+    return df.select(*cleaned, valid.alias("valid"))
+
+
+def mushroom_clean_load(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                        quarantine_path: str | None = None) -> DataFrame:
+    """Clean the specimen table and load it, see :func:`load_specimens`."""
+    return load_specimens(read_table(spark, data_dir, TABLE),
+                          table_path or scratch_path(spark, "specimens"),
+                          quarantine_path or scratch_path(spark, "specimens-set-aside"))
+
+
+def mushroom_shard_sizes(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
+    """Rows per shard when the table is spread over ``n_shards`` without a key."""
     return shard_sizes(read_table(spark, data_dir, TABLE), n_shards)
 
 

@@ -7,11 +7,13 @@ watched folder, with the declared record schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.operators.profiling import value_counts
+from tabflow.operators.relational import sql
 from tabflow.sources import read_table
 from tabflow.streaming import conform, land_parquet, publish, running_count, stream_json
 
@@ -27,6 +29,31 @@ FEED_SCHEMA = T.StructType([
     T.StructField("followers", T.LongType()),
 ])
 
+# The feed's records with the tweet's id, for jobs that count re-delivered tweets once.
+IDENTIFIED_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()), *FEED_SCHEMA.fields])
+
+# Statement that the live hourly counts run over the named stream.
+HOURLY_SQL = "SELECT hour, count(*) AS n_tweets FROM tweets GROUP BY hour"
+
+_DUCK_TIME = """coalesce(try_strptime(date, '%a %b %d %H:%M:%S %z %Y'),
+                timezone('UTC', try_strptime(date, '%Y-%m-%dT%H:%M:%SZ')))"""
+
+# Reference SQL: distinct tweets per UTC hour.
+HOURLY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', {_DUCK_TIME})) AS hour, COUNT(DISTINCT tweet_id) AS n_tweets
+FROM tweets GROUP BY 1
+"""
+
+# Reference SQL: the ten most used hashtags of each UTC day.
+HASHTAG_TRENDS_SQL = f"""
+WITH t AS (SELECT DISTINCT tweet_id, user_id, CAST(timezone('UTC', {_DUCK_TIME}) AS DATE) AS day,
+             unnest(regexp_extract_all(msg, '#([\\p{{L}}\\p{{M}}\\p{{Nd}}_]+)', 1)) AS tag FROM tweets),
+c AS (SELECT day, lower(tag) AS tag, COUNT(DISTINCT tweet_id) AS n_tweets, COUNT(DISTINCT user_id) AS n_authors
+      FROM t WHERE day IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY day ORDER BY n_tweets DESC, tag) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, n_tweets, n_authors FROM r WHERE rank <= 10
+"""
+
 # Reference SQL: delivered tweets per author.
 USER_COUNTS_SQL = "SELECT user_id, COUNT(*) AS n FROM tweets GROUP BY user_id"
 
@@ -55,9 +82,65 @@ def tweet_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(read_table(spark, data_dir, TABLE), "source")
 
 
-def feed(spark: SparkSession, feed_path: str, max_files: int | None = None) -> DataFrame:
+def posted_at(date: Column) -> Column:
+    """Client time as a timestamp, NULL if it has neither of the feed's two forms or doesn't exist.
+
+    The forms are ``Mon Jun 01 10:11:12 +0000 2026``, whose weekday is not
+    checked, and ``2026-06-01T10:11:12Z``.
+    """
+    months = "JanFebMarAprMayJunJulAugSepOctNovDec"
+    worded = (r"\A[A-Za-z]{3} (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{2}) "
+              r"(\d{2}:\d{2}:\d{2}) ([+-]\d{2})(\d{2}) (\d{4})\z")
+    part = [F.regexp_extract(date, worded, i) for i in range(7)]
+    month = F.lpad(((F.instr(F.lit(months), part[1]) + 2) / 3).cast("int").cast("string"), 2, "0")
+    iso = F.concat(part[6], F.lit("-"), month, F.lit("-"), part[2], F.lit("T"), part[3], part[4], F.lit(":"), part[5])
+    return (F.when(date.rlike(r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"), date)
+            .when(part[0] != "", iso).try_cast("timestamp"))
+
+
+def tweet_hashtag_trends(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The ``top`` hashtags of each UTC day: ``(day, rank, tag, n_tweets, n_authors)``.
+
+    Copies of a tweet count once.  Tweets are counted per author first, then the
+    authors per tag, so both shuffles carry partial counts and a tag or author
+    that is everywhere makes no hot task.
+    """
+    hashtags = F.regexp_extract_all("msg", F.lit(r"#([\p{L}\p{M}\p{Nd}_]+)"), F.lit(1))
+    tags = read_table(spark, data_dir, TABLE).select(
+        F.unix_seconds(posted_at(F.col("date"))).alias("s"),
+        "tweet_id", "user_id", F.explode(F.array_distinct(F.transform(hashtags, F.lower))).alias("tag"),
+    ).filter(F.col("s").isNotNull()).select(
+        F.date_from_unix_date(F.floor(F.col("s") / 86400).cast("int")).alias("day"), "tweet_id", "user_id", "tag")
+    counts = (
+        tags.distinct().groupBy("day", "tag", "user_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("day", "tag").agg(F.sum("n").alias("n_tweets"), F.count(F.lit(1)).alias("n_authors"))
+    )
+    place = Window.partitionBy("day").orderBy(F.col("n_tweets").desc(), "tag")
+    return counts.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= top).select(
+        "day", "rank", "tag", "n_tweets", "n_authors")
+
+
+def feed(spark: SparkSession, feed_path: str, max_files: int | None = None,
+         schema: T.StructType = FEED_SCHEMA) -> DataFrame:
     """The JSON-lines tweet feed under ``feed_path`` as a typed stream."""
-    return conform(stream_json(spark, feed_path, FEED_SCHEMA, max_files), FEED_SCHEMA)
+    return conform(stream_json(spark, feed_path, schema, max_files), schema)
+
+
+def live_hourly_counts(spark: SparkSession, feed_path: str, checkpoint: str, statement: str = HOURLY_SQL,
+                       sink: str = "console", every: str | None = "3 seconds", available_now: bool = False,
+                       max_files: int | None = None, query_name: str | None = None) -> StreamingQuery:
+    """Keep the result of an SQL ``statement`` over the stream ``tweets`` current.
+
+    The stream has each tweet once, with ``hour``: the start of its UTC hour,
+    NULL without a usable date.  By default tweets are counted per hour.  Ids
+    stay in the state for good, because a copy may arrive however late; keep a
+    long feed's state in RocksDB.
+    """
+    stream = feed(spark, feed_path, max_files, IDENTIFIED_SCHEMA)
+    seconds = F.unix_seconds(posted_at(F.col("date")))
+    hours = stream.withColumn("hour", F.timestamp_seconds(F.floor(seconds / 3600) * 3600))
+    result = sql(spark, statement, tweets=hours.dropDuplicates(["tweet_id"]))
+    return publish(result, checkpoint, sink=sink, every=every, available_now=available_now, query_name=query_name)
 
 
 def live_count(spark: SparkSession, feed_path: str, checkpoint: str, sink: str = "console",

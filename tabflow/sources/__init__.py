@@ -5,7 +5,6 @@ from tabflow.sources.files import (
     read_parquet,
     read_table,
     shard,
-    shard_number,
     shard_sizes,
     write_csv,
     write_parquet,
@@ -16,7 +15,6 @@ __all__ = [
     "read_parquet",
     "read_table",
     "shard",
-    "shard_number",
     "shard_sizes",
     "write_csv",
     "write_parquet",

@@ -6,7 +6,7 @@ and may contain glob patterns; every matching file is read as one table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,36 +97,18 @@ def shard(df: DataFrame, n: int = 8) -> DataFrame:
     return df.repartition(n)
 
 
-def shard_number(n: int) -> Column:
-    """Keyless shard of a row: row ``i`` of input partition ``p`` goes to ``(p + i) mod n``.
-
-    Computed from ``monotonically_increasing_id`` (partition in the upper
-    bits, row index in the lower 33), so it needs no shuffle and ignores row
-    content.  Each input partition deals its rows round the shards, starting
-    at its own offset, so shard sizes differ by at most the number of input
-    partitions.
-    """
-    if n < 1:
-        raise ValueError("n must be at least 1")
-    rid = F.monotonically_increasing_id()
-    partition = F.shiftright(rid, 33)
-    index = rid.bitwiseAND(F.lit((1 << 33) - 1))
-    return F.pmod(partition + index, F.lit(n)).cast("int")
-
-
 def shard_sizes(df: DataFrame, n: int = 8) -> DataFrame:
-    """Rows per shard of :func:`shard_number`: ``(shard, n)``, every shard listed.
+    """Rows in each of the ``n`` partitions that :func:`shard` makes: ``(shard, n)``.
 
-    The rows stay where they are: each task counts its rows per shard and
-    only those partial counts (at most ``n`` per task) are shuffled.
+    Every shard is listed, an empty one with 0.  Only the rows themselves are
+    spread, not their columns, which the count doesn't need.
     """
-    spark = df.sparkSession
     counts = (
-        df.select(shard_number(n).alias("shard"))
+        shard(df, n).select(F.spark_partition_id().alias("shard"))
         .groupBy("shard")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    all_shards = spark.range(n).select(F.col("id").cast("int").alias("shard"))
+    all_shards = df.sparkSession.range(n).select(F.col("id").cast("int").alias("shard"))
     return all_shards.join(counts, "shard", "left").select(
         "shard", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )

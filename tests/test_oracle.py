@@ -30,18 +30,22 @@ CASES = [
     (mushrooms.mushroom_stage_shards, mushrooms.STAGE_SHARDS_SQL),
     (lambda s, d: mushrooms.share_report(s.read.parquet(f"{d}/mushrooms.parquet")),
      mushrooms.SHARE_REPORT_SQL),
+    (mushrooms.mushroom_clean_load, mushrooms.CLEAN_LOAD_SQL),
+    (tweets.tweet_hashtag_trends, tweets.HASHTAG_TRENDS_SQL),
     (tweets.tweet_user_counts, tweets.USER_COUNTS_SQL),
     (tweets.tweet_source_counts, tweets.SOURCE_COUNTS_SQL),
     (passengers.passengers_preview, passengers.PREVIEW_SQL),
     (passengers.passenger_complete_counts, passengers.COMPLETE_COUNTS_SQL),
     (passengers.titanic_survival_rates, passengers.SURVIVAL_RATES_SQL),
     (passengers.titanic_encoded_features, passengers.ENCODED_FEATURES_SQL),
+    (bank.bank_training_table, bank.TRAINING_TABLE_SQL),
     (bank.bank_class_balance, bank.CLASS_BALANCE_SQL),
     (bank.bank_response_by_job, bank.RESPONSE_BY_JOB_SQL),
     (bank.bank_corr_matrix, bank.CORR_MATRIX_SQL),
     (bank.bank_standardized, bank.STANDARDIZED_SQL),
     (lambda s, d: bank.describe_calls(s.read.parquet(f"{d}/bank_calls.parquet")),
      bank.DESCRIBE_SQL),
+    (cars.car_training_table, cars.TRAINING_SQL),
     (cars.car_feature_vectors, cars.FEATURE_VECTORS_SQL),
     (housing.housing_income_price_corr, housing.INCOME_PRICE_CORR_SQL),
     (housing.housing_price_correlations, housing.PRICE_CORRELATIONS_SQL),
