@@ -4,8 +4,9 @@ Encodings are fitted with one distributed aggregate and applied as plain
 column expressions (``CASE`` per slot, ``(x - mean) / sd``, dot products),
 so applying them runs inside whole-stage code generation and every slot
 keeps a readable name such as ``'Sex=male'``.  Only model-sized values
-reach the Spark driver: per-column vocabularies (bounded by
-``max_categories``), means, deviations and loadings.
+reach the Spark driver: one name, mean and deviation for each coefficient, and
+loadings.  To encode without a model, :func:`with_ranks` joins the ranks, and
+nothing is gathered.
 """
 
 from __future__ import annotations
@@ -24,11 +25,6 @@ from pyspark.sql import functions as F
 from tabflow.functions import col, key_hash
 from tabflow.operators.relational import number_within
 
-# Upper bound on distinct values per encoded column.  Vocabularies are held
-# on the Spark driver and every value becomes a slot, so a column with more
-# values is almost certainly an identifier and is rejected with a clear error.
-MAX_CATEGORIES = 10_000
-
 
 # --------------------------------------------------------------------------
 # Category ranking
@@ -69,18 +65,38 @@ def _rank(counted: list[tuple[int, str]]) -> list[str]:
     return [v for _, v in sorted(counted, key=lambda t: (-t[0], t[1]))]
 
 
-def _vocabularies(df: DataFrame, cols: Sequence[str], max_categories: int) -> dict[str, list[str]]:
-    # One aggregate, and at most len(cols) * max_categories + 1 counted values
-    # reach the Spark driver: if the limit is hit, some column must have more
-    # than max_categories values among those collected (pigeonhole).
-    limit = len(cols) * max_categories
-    rows = category_counts(df, cols).limit(limit + 1).collect()
+def with_ranks(df: DataFrame, ranks: DataFrame, cols: Sequence[str], prefix: str = "rank_") -> DataFrame:
+    """Add ``<prefix><column>``: the rank of each column's value, NULL where it has none.
+
+    ``ranks`` comes from :func:`category_ranks`.  It is joined, so columns may
+    have any number of values; Spark broadcasts it where it is small.
+    """
+    for c in cols:
+        own = ranks.filter(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.col("idx").alias(prefix + c))
+        df = df.join(own, col(c).cast("string") == F.col("_value"), "left").drop("_value")
+    return df
+
+
+def category_totals(ranks: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """Number of values of each column."""
+    found = {r.column_name: r.k for r in ranks.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
+    return {c: found.get(c, 0) for c in cols}
+
+
+def rank_slots(rank: Column, k: int) -> Column:
+    """One-hot array of a rank among ``k`` values: ``k - 1`` slots, the last rank and NULL all zeros."""
+    if k < 2:
+        return F.array().cast("array<double>")
+    return F.transform(F.sequence(F.lit(0), F.lit(k - 2)),
+                       lambda i: F.when(i == rank, 1.0).otherwise(0.0))
+
+
+def _vocabularies(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    # A model keeps a coefficient for each value on the Spark driver, and so its name.
     counted: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
-    for r in rows:
+    for r in category_counts(df, cols).collect():
         counted[r.column_name].append((r.n, r.value))
-    too_big = [c for c, v in counted.items() if len(v) > max_categories]
-    if too_big:
-        raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
     return {c: _rank(v) for c, v in counted.items()}
 
 
@@ -133,15 +149,6 @@ class OneHotEncoding:
                                  for x in (F.lit(v), F.lit(float(i)))])
         return F.try_element_at(mapping, self._checked(column))
 
-    def rank_or_last(self, column: str) -> Column:
-        """Rank of the value as a double, with NULL and unseen values at the last rank.
-
-        The last rank has no slot, so feeding this to a one-hot encoder that
-        drops its last category gives the same slots as :meth:`slots`.
-        """
-        k = len(self.vocab[column])
-        return F.coalesce(self.index(column), F.lit(float(max(k - 1, 0))))
-
     def array(self, column: str) -> Column:
         """The slots of one column as ``array<double>`` (empty for one value)."""
         slots = self.slots(column)
@@ -149,13 +156,13 @@ class OneHotEncoding:
 
 
 def fit_one_hot(df: DataFrame, cols: Sequence[str], drop_last: bool = True,
-                max_categories: int = MAX_CATEGORIES, invalid: str = "keep") -> OneHotEncoding:
+                invalid: str = "keep") -> OneHotEncoding:
     """Rank the values of ``cols`` on ``df`` and return the encoding.
 
     ``invalid='keep'`` encodes NULL and unseen values as all zeros (index
     NULL); ``invalid='error'`` makes them fail the job that applies it.
     """
-    return OneHotEncoding(_vocabularies(df, cols, max_categories), drop_last, invalid)
+    return OneHotEncoding(_vocabularies(df, cols), drop_last, invalid)
 
 
 # --------------------------------------------------------------------------
@@ -265,8 +272,7 @@ def fit_standardizer(df: DataFrame, names: Sequence[str], exprs: Sequence[Column
                         [row[f"s{i}"] for i in range(n)])
 
 
-def fit_encoding_and_scaler(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                            max_categories: int = MAX_CATEGORIES
+def fit_encoding_and_scaler(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
                             ) -> tuple[OneHotEncoding, Standardizer, FeatureSpec]:
     """Vocabularies and slot moments of numeric-then-one-hot features in one pass.
 
@@ -284,10 +290,7 @@ def fit_encoding_and_scaler(df: DataFrame, numeric: Sequence[str], categorical:
                        col(c).cast("double").alias("x")) for c in numeric]
     groups = df.select(F.inline(F.array(*parts))).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"))
-    # Bounded collect: one group per numeric column, at most one NULL group
-    # and max_categories values per categorical column (pigeonhole as above).
-    limit = len(numeric) + len(categorical) * (max_categories + 1)
-    rows = groups.limit(limit + 1).collect()
+    rows = groups.collect()  # a row for each slot of the model, and one per column
     totals: dict[str, int] = {}
     values: dict[str, list] = {c: [] for c in categorical}
     moments: dict[str, tuple] = {}
@@ -298,9 +301,6 @@ def fit_encoding_and_scaler(df: DataFrame, numeric: Sequence[str], categorical:
                 values[r.column_name].append((r.n, r.value))
         else:
             moments[r.column_name] = (r.mean, r.sd)
-    too_big = [c for c, v in values.items() if len(v) > max_categories]
-    if too_big:
-        raise ValueError(f"too many categories to encode (limit {max_categories}): {too_big}")
     ordered = {c: sorted(v, key=lambda t: (-t[0], t[1])) for c, v in values.items()}
     enc = OneHotEncoding({c: [v for _, v in vals] for c, vals in ordered.items()})
     spec = FeatureSpec().add_numeric(*numeric)
@@ -382,8 +382,8 @@ class FittedFeatures:
 
     ``names`` lists the final slots (after scaling and projection when those
     stages were fitted).  ``parts`` says how to build them, in order: a
-    ``("slot", expression)`` per slot, or ``("one_hot", column)`` for a wide
-    categorical column, whose slots come from a sparse one-hot vector.
+    ``("slot", expression)`` for one slot, or ``("one_hot", column)`` for all
+    slots of a categorical column.
     """
 
     names: list[str]
@@ -391,15 +391,12 @@ class FittedFeatures:
     encoding: OneHotEncoding | None = None
     scaler: Standardizer | None = None
     components: Components | None = None
-    one_hot_model: object | None = None
 
     @property
     def exprs(self) -> list[Column]:
-        """Slot expressions; not available when wide columns are one-hot vectors."""
-        if any(kind != "slot" for kind, _ in self.parts):
-            raise ValueError("wide categorical columns are encoded as sparse vectors; "
-                             "use transform()")
-        return [item for _, item in self.parts]
+        """An expression for each slot."""
+        return [e for kind, item in self.parts
+                for e in ([item] if kind == "slot" else self.encoding.slots(item))]
 
     def array(self) -> Column:
         exprs = self.exprs
@@ -412,15 +409,13 @@ class FittedFeatures:
                   keep: Sequence[str | Column] = ()) -> DataFrame:
         """Model input for ``df``: ``keep`` columns, ``label`` and ``features``.
 
-        Slots are computed as columns and assembled by ``VectorAssembler``,
-        which stores each row sparse or dense, whichever is smaller; one-hot
-        heavy inputs stay a few non-zeros per row through the checkpoint
-        and every optimiser pass.  Wide categorical columns are looked up
-        once per row (their rank) and expanded by the fitted one-hot model
-        into sparse vectors, so their cost does not grow with the number of
+        The slots are assembled by ``VectorAssembler``, which stores each row
+        sparse or dense, whichever is smaller.  A categorical value is looked up
+        once per row, in a hash table of the fitted ranks, and becomes a sparse
+        one-hot vector, so the cost of a row does not grow with the number of
         categories.
         """
-        from pyspark.ml.feature import VectorAssembler
+        from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 
         out = [col(k) if isinstance(k, str) else k for k in keep]
         if label is not None:
@@ -428,26 +423,23 @@ class FittedFeatures:
         if not self.parts:
             return df.select(*out, F.array().cast("array<double>").alias("features")).withColumn(
                 "features", array_to_vector(F.col("features")))
-        cols, temp = [], []
-        for i, (kind, item) in enumerate(self.parts):
-            name = f"__part{i}"
-            if kind == "slot":
-                cols.append(item.alias(name))
-            else:
-                cols.append(self.encoding.rank_or_last(item).alias(name + "_rank"))
-                temp.append(name + "_rank")
-            temp.append(name)
-        wide = df.select(*out, *cols)
-        if self.one_hot_model is not None:
-            wide = self.one_hot_model.transform(wide)
         inputs = [f"__part{i}" for i in range(len(self.parts))]
+        wide = df.select(*out, *[
+            (item if kind == "slot" else col(item).cast("string")).alias(name if kind == "slot" else name + "_value")
+            for name, (kind, item) in zip(inputs, self.parts)])
+        coded = {name: self.encoding.vocab[item] for name, (kind, item) in zip(inputs, self.parts) if kind == "one_hot"}
+        if coded:
+            ranks = [f"{name}_rank" for name in coded]
+            wide = StringIndexerModel.from_arrays_of_labels(
+                list(coded.values()), inputCols=[f"{name}_value" for name in coded], outputCols=ranks,
+                handleInvalid="keep").transform(wide)
+            # NULL and unseen values fare as the last rank, which the encoder drops.
+            last = {rank: len(values) - 1.0 for rank, values in zip(ranks, coded.values())}
+            wide = wide.withColumns({rank: F.least(F.col(rank), F.lit(k)) for rank, k in last.items()})
+            sizes = df.sparkSession.createDataFrame([tuple(last.values())], ", ".join(f"{r} double" for r in ranks))
+            wide = OneHotEncoder(inputCols=ranks, outputCols=list(coded)).fit(sizes).transform(wide)
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(wide)
-        return assembled.drop(*temp)
-
-
-# One-hot columns with more slots than this are encoded as sparse vectors by a
-# rank lookup instead of one comparison per slot.
-WIDE_ONE_HOT = 64
+        return assembled.drop(*inputs, *[name + end for name in coded for end in ("_value", "_rank")])
 
 
 @dataclass
@@ -464,8 +456,6 @@ class FeaturePipeline:
     categorical: Sequence[str] = ()
     standardize: bool = False
     components: int | None = None
-    max_categories: int = MAX_CATEGORIES
-    wide_one_hot: int = WIDE_ONE_HOT
 
     def fit(self, df: DataFrame) -> FittedFeatures:
         require_numeric(df, self.numeric)
@@ -474,30 +464,24 @@ class FeaturePipeline:
         spec = FeatureSpec().add_numeric(*self.numeric)
         parts: list[tuple[str, object]] = [("slot", e) for e in spec.exprs]
         names = list(spec.names)
-        enc = model = None
+        enc = None
         if self.categorical:
-            enc = fit_one_hot(df, self.categorical, max_categories=self.max_categories)
-            wide = []
+            enc = fit_one_hot(df, self.categorical)
             for c in self.categorical:
                 names += enc.slot_names(c)
-                if len(enc.values(c)) > self.wide_one_hot:
+                if enc.values(c):
                     parts.append(("one_hot", c))
-                    wide.append(c)
-                else:
-                    parts += [("slot", e) for e in enc.slots(c)]
-            if wide:
-                model = _fit_one_hot_model(df.sparkSession, enc, wide, parts)
-        return FittedFeatures(names, parts, enc, one_hot_model=model)
+        return FittedFeatures(names, parts, enc)
 
     def _fit_dense(self, df: DataFrame) -> FittedFeatures:
         enc = scaler = comps = None
         if self.standardize:
             enc, scaler, spec = fit_encoding_and_scaler(
-                df, self.numeric, self.categorical, self.max_categories)
+                df, self.numeric, self.categorical)
         else:
             spec = FeatureSpec().add_numeric(*self.numeric)
             if self.categorical:
-                enc = fit_one_hot(df, self.categorical, max_categories=self.max_categories)
+                enc = fit_one_hot(df, self.categorical)
                 for c in self.categorical:
                     spec.add_one_hot(enc, c)
         names, exprs = list(spec.names), list(spec.exprs)
@@ -510,24 +494,6 @@ class FeaturePipeline:
         return FittedFeatures(names, [("slot", e) for e in exprs], enc, scaler, comps)
 
 
-def _fit_one_hot_model(spark, enc: OneHotEncoding, wide: Sequence[str],
-                       parts: Sequence[tuple[str, object]]):
-    """A ``pyspark.ml`` one-hot model sized from the fitted vocabularies.
-
-    Rank ``k - 1`` (the least frequent value, also used for NULL and unseen
-    values) is the dropped last category, so it encodes as all zeros.  The
-    model is sized from a single row holding each column's largest rank.
-    """
-    from pyspark.ml.feature import OneHotEncoder
-
-    index = {c: i for i, (kind, c) in enumerate(parts) if kind == "one_hot"}
-    inputs = [f"__part{index[c]}_rank" for c in wide]
-    outputs = [f"__part{index[c]}" for c in wide]
-    sizes = spark.createDataFrame(
-        [tuple(float(len(enc.vocab[c]) - 1) for c in wide)], ", ".join(f"`{n}` double" for n in inputs))
-    return OneHotEncoder(inputCols=inputs, outputCols=outputs, dropLast=True).fit(sizes)
-
-
 # --------------------------------------------------------------------------
 # Splits
 # --------------------------------------------------------------------------

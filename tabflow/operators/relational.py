@@ -49,10 +49,10 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str
     slice in the upper bits, position in the lower 33) gives its number
     once the group's first position in the slice and the sizes of its
     earlier slices are known.  Positions are written once to the
-    checkpoint folder, so every pass sees the same ones.  Only the small
-    table of per-slice group sizes is aggregated and broadcast: it has at
-    most ``slices + groups - 1`` rows.  The numbered rows are not shuffled
-    again.
+    checkpoint folder, so every pass sees the same ones.  They are joined
+    with the per-slice group sizes, at most ``slices + groups - 1`` rows,
+    which Spark broadcasts where they are few; then the numbered rows are
+    not shuffled again.
     """
     spark = df.sparkSession
     if slices is None:
@@ -74,7 +74,7 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str
         .drop("_size")
     )
     return (
-        positioned.join(F.broadcast(offsets), ["_slice", group])
+        positioned.join(offsets, ["_slice", group])
         .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first")).cast(dtype))
         .drop("_slice", "_pos", "_first", "_offset")
     )

@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from tabflow.functions import col
 from tabflow.operators import classification, evaluation
 from tabflow.operators.cleaning import drop_incomplete, preview
-from tabflow.operators.features import FeatureSpec, assign_split, fit_one_hot, prepare
+from tabflow.operators.features import (
+    FeatureSpec,
+    assemble,
+    assign_split,
+    category_ranks,
+    category_totals,
+    fit_one_hot,
+    prepare,
+    rank_slots,
+    with_ranks,
+)
 from tabflow.operators.profiling import class_share_columns, row_counts
 from tabflow.plans.sql_text import pct_sql
 from tabflow.sources import read_parquet, read_table
@@ -122,9 +132,12 @@ def feature_spec(enc) -> FeatureSpec:
 def titanic_encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature arrays of complete records, categories ranked over all of them."""
     df = complete(read_table(spark, data_dir, TABLE))
-    spec = feature_spec(fit_one_hot(df, CATEGORIES))
-    return df.select(KEY, col(LABEL).cast("double").alias("label"),
-                     spec.array().alias("features"))
+    ranks = category_ranks(df, CATEGORIES)
+    k = category_totals(ranks, CATEGORIES)
+    sex, embarked = (rank_slots(col(f"rank_{c}"), k[c]) for c in ("Sex", "Embarked"))
+    return with_ranks(df, ranks, CATEGORIES).select(
+        KEY, col(LABEL).cast("double").alias("label"),
+        F.concat(assemble(["Pclass"]), sex, assemble(["Age", "SibSp", "Parch", "Fare"]), embarked).alias("features"))
 
 
 def titanic_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from tabflow.functions import col
 from tabflow.operators import evaluation, regression
 from tabflow.operators.cleaning import drop_incomplete
-from tabflow.operators.features import FeatureSpec, assign_split, fit_one_hot, prepare
+from tabflow.operators.features import (
+    FeaturePipeline,
+    FeatureSpec,
+    assign_split,
+    category_ranks,
+    category_totals,
+    prepare,
+    rank_slots,
+    with_ranks,
+)
 from tabflow.sources import read_table
 
 TABLE = "startups"
@@ -34,25 +43,27 @@ FROM startups s LEFT JOIN r ON s.State = r.State, k
 def startup_state_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(startup_id, State, state_vec)``: k-1 indicators, ranked over all states."""
     df = read_table(spark, data_dir, TABLE)
-    enc = fit_one_hot(df, [STATE])
-    return df.select(KEY, STATE, enc.array(STATE).alias("state_vec"))
+    ranks = category_ranks(df, [STATE])
+    k = category_totals(ranks, [STATE])[STATE]
+    return with_ranks(df, ranks, [STATE]).select(
+        KEY, STATE, rank_slots(F.col(f"rank_{STATE}"), k).alias("state_vec"))
 
 
 def startup_profit_index_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(term, coefficient)`` of profit on the spends and the state's frequency rank."""
     df = drop_incomplete(read_table(spark, data_dir, TABLE), USED)
-    enc = fit_one_hot(df, [STATE])
-    spec = FeatureSpec().add_numeric(*SPENDS).add("state_rank", enc.index(STATE))
-    model = regression.fit_linear(prepare(df, spec, col(LABEL)))
+    ranked = with_ranks(df, category_ranks(df, [STATE]), [STATE])
+    spec = FeatureSpec().add_numeric(*SPENDS).add("state_rank", col(f"rank_{STATE}"))
+    model = regression.fit_linear(prepare(ranked, spec, col(LABEL)))
     return regression.coefficients(spark, model, spec.names)
 
 
 def fit_split_model(df: DataFrame) -> DataFrame:
     """Split, encode State on train only, fit on train; all kept rows scored."""
     data = assign_split(drop_incomplete(df, USED), [KEY], seed=SEED)
-    enc = fit_one_hot(data.filter(F.col("split") == "train"), [STATE])
-    spec = FeatureSpec().add_numeric(*SPENDS).add_one_hot(enc, STATE)
-    prepared = prepare(data, spec, col(LABEL), keep=[KEY, "split"])
+    features = FeaturePipeline(numeric=SPENDS, categorical=[STATE])
+    fitted = features.fit(data.filter(F.col("split") == "train"))
+    prepared = fitted.transform(data, col(LABEL), keep=[KEY, "split"])
     model = regression.fit_linear(prepared.filter(F.col("split") == "train"))
     return regression.score(model, prepared)
 

@@ -25,7 +25,7 @@ from tabflow.operators.profiling import (
     row_counts,
     value_counts,
 )
-from tabflow.sources import read_csv, shard_sizes, write_csv
+from tabflow.sources import read_csv, shard, shard_sizes, write_csv
 
 CLASSES = {"p": "p", "e": "e"}
 
@@ -175,12 +175,6 @@ def test_one_hot_single_category_has_no_slot(spark):
     assert df.select(enc.array("c").alias("v")).first().v == []
 
 
-def test_one_hot_rejects_identifier_like_columns(spark):
-    df = spark.range(50).select(F.col("id").cast("string").alias("c"))
-    with pytest.raises(ValueError, match="too many categories"):
-        fit_one_hot(df, ["c"], max_categories=10)
-
-
 def test_standardize_sample_deviation_and_constant(spark):
     df = spark.createDataFrame([(11.0, 4.0), (12.0, 4.0), (13.0, 4.0), (None, 4.0)],
                                "x double, c double")
@@ -214,15 +208,24 @@ def test_shard_sizes_lists_every_shard(spark):
     assert max(sizes.values()) - min(sizes.values()) <= df.rdd.getNumPartitions()
 
 
-def test_shard_sizes_count_in_place(spark):
+def test_shard_sizes_are_those_of_the_shards(spark):
     df = spark.range(0, 10_000, 1, 7)
-    sizes = shard_sizes(df, 8)
-    text = sizes._sc._jvm.PythonSQLUtils.explainString(sizes._jdf.queryExecution(), "formatted")
-    # Rows are not moved to be counted: only partial counts cross a shuffle.
-    assert "RoundRobinPartitioning" not in text
-    got = {r.shard: r.n for r in sizes.collect()}
-    assert sum(got.values()) == 10_000
-    assert max(got.values()) - min(got.values()) <= 7
+    held = sorted(len(part) for part in shard(df, 8).rdd.glom().collect())
+    assert max(held) - min(held) <= 7 and sum(held) == 10_000
+    sizes = [r.n for r in shard_sizes(df, 8).collect()]
+    assert max(sizes) - min(sizes) <= 7 and sum(sizes) == 10_000
+
+
+def test_any_number_of_categories(spark):
+    from tabflow.operators.features import category_ranks, category_totals, rank_slots, with_ranks
+
+    df = spark.range(20_500).select((F.col("id") % 20_000).cast("string").alias("c"), "id")
+    ranks = category_ranks(df, ["c"])
+    assert category_totals(ranks, ["c"]) == {"c": 20_000}
+    row = with_ranks(df, ranks, ["c"]).filter("id = 20499").select(
+        "rank_c", rank_slots(F.col("rank_c"), 20_000).alias("slots")).first()
+    assert 0 <= row.rank_c < 500  # one of the 500 values that come twice
+    assert len(row.slots) == 19_999 and sum(row.slots) == row.slots[row.rank_c] == 1.0
 
 
 def test_binary_outcomes(spark):
@@ -342,16 +345,7 @@ def test_text_in_numeric_features_fails_early(spark):
         prepare(df, FeatureSpec().add_numeric("a", "b"))
 
 
-def test_pca_refuses_driver_sized_matrices(spark):
-    from tabflow.operators import features
-
-    df = spark.range(3)
-    exprs = [F.col("id")] * (features.MAX_PCA_SLOTS + 1)
-    with pytest.raises(ValueError, match="principal-component limit"):
-        features.fit_pca(df, [str(i) for i in range(len(exprs))], exprs)
-
-
-def test_wide_one_hot_matches_slot_encoding(spark):
+def test_one_hot_vectors_match_slot_expressions(spark):
     from tabflow.operators.features import FeaturePipeline
 
     # 120 categories with distinct frequencies, plus a numeric column.
@@ -360,13 +354,10 @@ def test_wide_one_hot_matches_slot_encoding(spark):
         (F.col("id") % 7).cast("double").alias("x"))
     probe = train.limit(50).unionByName(
         spark.createDataFrame([("never", 1.0), (None, 2.0)], "c string, x double"))
-    narrow = FeaturePipeline(numeric=["x"], categorical=["c"], wide_one_hot=10_000).fit(train)
-    wide = FeaturePipeline(numeric=["x"], categorical=["c"], wide_one_hot=8).fit(train)
-    assert wide.one_hot_model is not None and narrow.one_hot_model is None
+    wide = FeaturePipeline(numeric=["x"], categorical=["c"]).fit(train)
     k = len(wide.encoding.vocab["c"])
-    assert k > 100 and wide.names == narrow.names and len(wide.names) == 1 + (k - 1)
-    a = {(r.c, r.x): r.features.toArray().tolist()
-         for r in narrow.transform(probe, keep=["c", "x"]).collect()}
+    assert k > 100 and len(wide.names) == 1 + (k - 1)
+    a = {(r.c, r.x): r.features for r in probe.select("c", "x", wide.array().alias("features")).collect()}
     b = {(r.c, r.x): r.features.toArray().tolist()
          for r in wide.transform(probe, keep=["c", "x"]).collect()}
     assert a == b

@@ -101,8 +101,8 @@ def test_corr_matches_pairwise_brute_force(spark, rows):
     got = corr(df, "a", "b").first().r
     want = brute_corr([r[0] for r in rows], [r[1] for r in rows])
     if want is None or abs(want) > 1 - 1e-9:
-        # Degenerate or perfectly collinear pairs: only the NULL/bounds laws apply.
-        assert got is None or abs(got) <= 1 + 1e-9
+        # Near a constant column, rounding decides between NULL and a number; never beyond 1.
+        assert got is None or abs(got) <= 1
     else:
         assert got == pytest.approx(want, abs=1e-6)
 
@@ -131,3 +131,11 @@ def test_split_depends_only_on_key_and_seed(spark, rows, parts, seed):
     for r in a:
         by_key.setdefault((r.k, r.s), set()).add(r.split)
     assert all(len(v) == 1 for v in by_key.values())
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.integers(-1000, 1000), min_size=2, max_size=25, unique=True), st.integers(1, 9))
+def test_corr_of_a_line_is_one(spark, xs, slope):
+    df = spark.createDataFrame([(float(x), float(slope * x)) for x in xs], "a double, b double")
+    assert corr(df, "a", "a").first().r == 1.0
+    assert corr(df, "a", "b").first().r == pytest.approx(1.0, abs=1e-9)

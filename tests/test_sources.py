@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabflow.sources import read_csv, read_parquet, read_table, write_csv, write_parquet
+from tabflow.sources import read_csv, read_parquet, write_csv, write_parquet
 
 
 def test_read_parquet_takes_every_file_matching_a_pattern(spark, scratch):
@@ -25,7 +25,7 @@ def test_write_parquet_refuses_an_existing_target(spark, scratch):
     with pytest.raises(Exception):
         write_parquet(spark.range(5), path)
     assert sorted(os.listdir(path)) == before
-    assert read_table(spark, scratch, "t").count() == 3 if os.path.exists(path + ".parquet") else True
+    assert read_parquet(spark, path).count() == 3
 
 
 def test_semicolon_file_with_declared_types(spark, scratch):
@@ -38,6 +38,14 @@ def test_semicolon_file_with_declared_types(spark, scratch):
                                                                     (2, 35, "unknown", "no")]
 
 
+def test_declared_types_go_to_the_columns_named_in_the_header(spark, scratch):
+    path = os.path.join(scratch, "swapped.csv")
+    with open(path, "w") as fh:
+        fh.write("b;a\nx;1\n")
+    df = read_csv(spark, path, schema="a int, b string", sep=";")
+    assert [tuple(r) for r in df.collect()] == [(1, "x")] and df.columns == ["a", "b"]
+
+
 def test_csv_round_trip_of_a_table_keeps_every_row(spark, sf001, scratch):
     table = spark.read.parquet(f"{sf001}/passengers.parquet")
     path = write_csv(table, os.path.join(scratch, "p"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators.profiling import class_shares
@@ -109,3 +110,48 @@ def test_live_attribute_shares_equal_batch_across_restart(spark, scratch):
                                           available_now=True, max_files=3, query_name=name))
     batch = mushrooms.attribute_shares(first.unionByName(late))
     assert sorted(spark.table(name).collect()) == sorted(batch.collect())
+
+
+def test_files_with_old_timestamps_are_counted(spark, scratch):
+    feed, ckpt = os.path.join(scratch, "feed"), os.path.join(scratch, "ckpt")
+    os.makedirs(feed)
+
+    def deliver(name: str, rows: int, days_old: int) -> None:
+        path = os.path.join(feed, name)
+        with open(path, "w") as fh:  # made-up feed records for the test
+            fh.writelines(f'{{"tweet_id": {k}, "followers": 1}}\n' for k in range(rows))
+        when = os.stat(path).st_mtime - 86400 * days_old
+        os.utime(path, (when, when))
+
+    deliver("a.json", 5, 0)
+    drain(tweets.live_count(spark, feed, ckpt, sink="memory", query_name=_name("old")))
+    deliver("b.json", 7, 30)
+    deliver("c.json", 2, 0)
+    name = _name("old")
+    drain(tweets.live_count(spark, feed, ckpt, sink="memory", query_name=name))
+    assert spark.table(name).first().total == 14
+
+
+def test_hourly_counts_take_copies_once_across_a_restart(spark, scratch):
+    feed, ckpt = os.path.join(scratch, "feed"), os.path.join(scratch, "ckpt")
+    # Made-up tweets for the test: an offset from UTC, a day that doesn't exist, a wrong weekday.
+    rows = [(1, "Mon Jun 01 10:11:12 +0000 2026"), (2, "2026-06-01T10:59:59Z"), (3, "Sun Jun 01 12:00:00 +0130 2026"),
+            (4, "Mon Feb 30 10:11:12 +0000 2026"), (5, None), (6, "yesterday")]
+    df = spark.createDataFrame(rows, "tweet_id long, date string")
+    df.write.json(os.path.join(feed, "a"))
+    drain(tweets.live_hourly_counts(spark, f"{feed}/*", ckpt, sink="memory", query_name=_name("hourly")))
+    df.union(spark.createDataFrame([(7, "2026-06-01T11:00:00Z")], df.schema)).write.json(os.path.join(feed, "b"))
+    name = _name("hourly")
+    drain(tweets.live_hourly_counts(spark, f"{feed}/*", ckpt, sink="memory", query_name=name))
+    got = {r.hour and r.hour.hour: r.n_tweets for r in spark.table(name).collect()}
+    assert got == {10: 3, 11: 1, None: 3}
+    assert "tweets" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_a_failing_stream_raises_to_its_caller(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    spark.range(3).write.json(feed)
+    broken = "SELECT count(raise_error('made-up failure')) AS n FROM tweets"
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        drain(tweets.live_hourly_counts(spark, feed, os.path.join(scratch, "ckpt"), broken, sink="memory",
+                                        query_name=_name("broken")))
