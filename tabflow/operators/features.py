@@ -11,15 +11,15 @@ nothing is gathered.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-
+import json
 import math
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions import col, key_hash
@@ -476,23 +476,47 @@ class FeaturePipeline:
     def _fit_dense(self, df: DataFrame) -> FittedFeatures:
         enc = scaler = comps = None
         if self.standardize:
-            enc, scaler, spec = fit_encoding_and_scaler(
-                df, self.numeric, self.categorical)
-        else:
-            spec = FeatureSpec().add_numeric(*self.numeric)
-            if self.categorical:
-                enc = fit_one_hot(df, self.categorical)
-                for c in self.categorical:
-                    spec.add_one_hot(enc, c)
+            enc, scaler, _ = fit_encoding_and_scaler(df, self.numeric, self.categorical)
+        elif self.categorical:
+            enc = fit_one_hot(df, self.categorical)
+        if self.components:
+            slots = self._dense(enc, scaler, None)
+            comps = fit_pca(df, slots.names, slots.exprs, self.components)
+        return self._dense(enc, scaler, comps)
+
+    def _dense(self, enc: OneHotEncoding | None, scaler: Standardizer | None,
+               comps: Components | None) -> FittedFeatures:
+        """The features from their fitted stages."""
+        spec = FeatureSpec().add_numeric(*self.numeric)
+        for c in self.categorical:
+            spec.add_one_hot(enc, c)
         names, exprs = list(spec.names), list(spec.exprs)
         if scaler is not None:
             exprs = scaler.columns(exprs)
-        if self.components:
-            comps = fit_pca(df, names, exprs, self.components)
+        if comps is not None:
             exprs = comps.project(exprs)
-            names = [f"pc{j + 1}" for j in range(self.components)]
+            names = [f"pc{j + 1}" for j in range(len(exprs))]
         return FittedFeatures(names, [("slot", e) for e in exprs], enc, scaler, comps)
 
+    def save(self, spark: SparkSession, fitted: FittedFeatures, path: str) -> str:
+        """Write standardised features that this pipeline fitted; fails if ``path`` exists."""
+        comps = fitted.components
+        state = {
+            "vocab": fitted.encoding.vocab, "scaler": asdict(fitted.scaler),
+            "components": comps and {"names": comps.names, "loadings": comps.loadings.tolist(),
+                                     "explained": comps.explained},
+        }
+        spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(path)
+        return path
+
+    def load(self, spark: SparkSession, path: str) -> FittedFeatures:
+        """Read features written by :meth:`save` of the same pipeline."""
+        state = json.loads(spark.read.text(path).first().value)
+        comps = state["components"]
+        return self._dense(
+            OneHotEncoding(state["vocab"]), Standardizer(**state["scaler"]),
+            comps and Components(comps["names"], np.array(comps["loadings"]), comps["explained"]))
+
 
 # --------------------------------------------------------------------------
 # Splits

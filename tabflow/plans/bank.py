@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.functions import col
 from tabflow.operators import classification, evaluation
@@ -20,7 +22,9 @@ from tabflow.operators.features import FeaturePipeline, assign_split, fit_standa
 from tabflow.operators.profiling import class_shares, corr_matrix, describe, value_counts
 from tabflow.operators.relational import number_within
 from tabflow.plans.sql_text import corr_sql, pct_sql
-from tabflow.sources import read_csv, read_table
+from tabflow.session import scratch_path
+from tabflow.sources import read_csv, read_parquet, read_table
+from tabflow.streaming import drain, land_parquet, stream_parquet
 
 TABLE = "bank_calls"
 KEY = "call_id"
@@ -181,12 +185,51 @@ def fit_response_model(df: DataFrame, features: FeaturePipeline = RESPONSE_FEATU
     Returns every call scored with its id, ``split``, ``y``, ``label``,
     ``prediction`` and ``probability``.
     """
+    model, _, prepared = _fit_on_train(df, features)
+    return classification.classify(model, prepared)
+
+
+def _fit_on_train(df: DataFrame, features: FeaturePipeline):
     data = assign_split(df, [KEY], seed=SEED)
     fitted = features.fit(data.filter(F.col("split") == "train"))
     prepared = fitted.transform(data, label=col(LABEL) == "yes",
                                 keep=[KEY, "split", col(LABEL).alias("y")])
-    model = classification.fit_logistic(prepared.filter(F.col("split") == "train"))
-    return classification.classify(model, prepared)
+    return classification.fit_logistic(prepared.filter(F.col("split") == "train")), fitted, prepared
+
+
+def save_response_model(df: DataFrame, path: str) -> str:
+    """Fit the response model on the training part of ``df`` and save it under ``path``."""
+    model, fitted, _ = _fit_on_train(df, RESPONSE_FEATURES)
+    RESPONSE_FEATURES.save(df.sparkSession, fitted, f"{path}/features")
+    model.write().save(f"{path}/classifier")
+    return path
+
+
+def score_arriving_calls(calls: DataFrame, model_path: str, table_path: str, checkpoint: str,
+                         every: str | None = "3 seconds", available_now: bool = False) -> StreamingQuery:
+    """Score a stream of calls by a saved response model and append them to a Parquet table.
+
+    Each call gives one row ``(call_id, label, probability, prediction)``, also
+    across stops and restarts; ``label`` is the response as it came and plays no
+    part.  Nothing is fitted here.
+    """
+    spark = calls.sparkSession
+    features = RESPONSE_FEATURES.load(spark, f"{model_path}/features")
+    model = LogisticRegressionModel.load(f"{model_path}/classifier")
+    scored = classification.classify(model, features.transform(calls, keep=[KEY, col(LABEL).alias("label")]))
+    result = scored.select(KEY, "label", F.get("probability", F.lit(1)).alias("probability"),
+                           _answer(F.col("prediction")).alias("prediction"))
+    return land_parquet(result, table_path, checkpoint, every=every, available_now=available_now)
+
+
+def bank_live_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the response model, then score every call of the table as it arrives, once each."""
+    calls = read_table(spark, data_dir, TABLE)
+    model = save_response_model(calls, scratch_path(spark, "response-model"))
+    arriving = stream_parquet(spark, f"{data_dir.rstrip('/')}/{TABLE}*.parquet", calls.schema)
+    table = scratch_path(spark, "scored-calls")
+    drain(score_arriving_calls(arriving, model, table, scratch_path(spark, "scored-calls-state")))
+    return read_parquet(spark, table)
 
 
 def _answer(c):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions import col
 from tabflow.operators import evaluation, regression
-from tabflow.operators.cleaning import drop_incomplete
+from tabflow.operators.cleaning import drop_incomplete, project
 from tabflow.operators.features import FeatureSpec, assign_split, prepare
 from tabflow.operators.profiling import corr, corr_with, describe
 from tabflow.plans.sql_text import corr_sql
@@ -45,6 +45,15 @@ DESCRIBE_SQL = " UNION ALL ".join(
 )
 
 
+# Reference SQL: the price model's input.
+TRAINING_TABLE_SQL = f"SELECT {LABEL} AS label, {', '.join(FEATURES)} FROM housing"
+
+
+def housing_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price as ``label``, then the five area averages in model order."""
+    return project(read_table(spark, data_dir, TABLE), FEATURES, label=LABEL)
+
+
 def spec() -> FeatureSpec:
     return FeatureSpec().add_numeric(*FEATURES)
 

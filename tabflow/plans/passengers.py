@@ -6,6 +6,7 @@ separate rows everywhere and always fall in the same split part.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -179,3 +180,44 @@ def titanic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = fit_survival(read_table(spark, data_dir, TABLE))
     return scored.filter(F.col("split") == "test").select(
         KEY, "label", "prediction", "probability", "raw")
+
+
+PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
+FOLDS = 5
+
+
+def select_model(df: DataFrame, penalties=PENALTIES, folds: int = FOLDS, seed: int = SEED):
+    """Choose the survival model's penalty by cross-validation and fit it on all complete records.
+
+    Returns ``(table, model)``.  The table has ``(penalty, n, accuracy, chosen)``,
+    a row per penalty; the most accurate is chosen, the larger one of equals.
+    Encoding and coefficients for a fold come from the other folds.
+    """
+    names = [str(k) for k in range(folds)]
+    rows = assign_split(complete(df), [KEY], [1.0] * folds, seed, names, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        hits = {p: 0 for p in penalties}
+        n = rows.count()
+        for fold in names:
+            train = rows.filter(F.col("fold") != fold)
+            spec = feature_spec(fit_one_hot(train, CATEGORIES))
+            known = prepare(train, spec, col(LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
+            held_out = prepare(rows.filter(F.col("fold") == fold), spec, col(LABEL))
+            for p in penalties:
+                scored = classification.classify(classification.fit_logistic(known, penalty=p), held_out)
+                hits[p] += scored.filter(F.col("label") == F.col("prediction")).count()
+            known.unpersist()
+        best = max(penalties, key=lambda p: (hits[p], p))
+        spec = feature_spec(fit_one_hot(rows, CATEGORIES))
+        model = classification.fit_logistic(prepare(rows, spec, col(LABEL)), penalty=best)
+    finally:
+        rows.unpersist()
+    table = df.sparkSession.createDataFrame(
+        [(float(p), n, hits[p] / n if n else None, p == best) for p in penalties],
+        "penalty double, n bigint, accuracy double, chosen boolean")
+    return table, model
+
+
+def titanic_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of every penalty, and which is chosen; see :func:`select_model`."""
+    return select_model(read_table(spark, data_dir, TABLE))[0]

@@ -47,6 +47,7 @@ CASES = [
      bank.DESCRIBE_SQL),
     (cars.car_training_table, cars.TRAINING_SQL),
     (cars.car_feature_vectors, cars.FEATURE_VECTORS_SQL),
+    (housing.housing_training_table, housing.TRAINING_TABLE_SQL),
     (housing.housing_income_price_corr, housing.INCOME_PRICE_CORR_SQL),
     (housing.housing_price_correlations, housing.PRICE_CORRELATIONS_SQL),
     (housing.housing_describe, housing.DESCRIBE_SQL),
