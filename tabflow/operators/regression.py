@@ -80,7 +80,10 @@ def fit_history(spark: SparkSession, model: LinearRegressionModel) -> DataFrame:
     """
     summary = model.summary
     history = list(summary.objectiveHistory) or [None]
-    rows = [(model.getOrDefault("solver"), int(summary.totalIterations), i, h)
+    solver = model.getOrDefault("solver")
+    if solver == "auto":  # only the iterative solver reports iterations
+        solver = "l-bfgs" if summary.totalIterations else "normal"
+    rows = [(solver, int(summary.totalIterations), i, h)
             for i, h in enumerate(history)]
     return spark.createDataFrame(
         rows, "solver string, total_iterations int, iteration int, objective double")

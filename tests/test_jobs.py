@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import math
 import os
 
 import numpy as np
@@ -10,9 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from tabflow.operators import classification
+from tabflow.operators.features import FeatureSpec, assign_split, prepare
 from tabflow.operators.profiling import class_shares
-from tabflow.plans import housing, mushrooms, passengers, startups
+from tabflow.plans import bank, housing, mushrooms, passengers, startups
+from tabflow.sources import read_parquet, read_table
+from tabflow.streaming import drain, stream_parquet
 
 
 def table(data_dir: str, name: str):
@@ -113,3 +119,49 @@ def test_class_shares_match_brute_force(spark, values):
             assert pct is None
         else:
             assert pct == ((20000 * n + len(known)) // (2 * len(known))) / 100
+
+
+def test_arriving_calls_are_scored_once_by_the_saved_model(spark, sf001, scratch):
+    calls = read_table(spark, sf001, "bank_calls")
+    model = bank.save_response_model(calls, os.path.join(scratch, "model"))
+    arriving, scored, state = (os.path.join(scratch, name) for name in ("arriving", "scored", "state"))
+    for part in ("call_id % 3 = 0", "call_id % 3 > 0"):  # a stop and a restart in between
+        calls.filter(part).write.mode("append").parquet(arriving)
+        drain(bank.score_arriving_calls(stream_parquet(spark, arriving, calls.schema), model, scored, state))
+    rows = read_parquet(spark, scored)
+    assert rows.count() == rows.select("call_id").distinct().count() == calls.count()
+    assert rows.filter("probability between 0 and 1 and (prediction = 'yes') = (probability > 0.5)").count() == calls.count()
+    test = assign_split(rows, ["call_id"], seed=bank.SEED).filter("split = 'test'")
+    want = {(r.label, r.prediction): r.n for r in bank.bank_pca_classification(spark, sf001).collect()}
+    assert {(r.label, r.prediction): r["count"] for r in test.groupBy("label", "prediction").count().collect()} == want
+
+
+def test_call_ranking_covers_the_test_part_in_tenths(spark, sf001):
+    rows = sorted(bank.bank_call_ranking(spark, sf001).collect())
+    assert [r.decile for r in rows] == list(range(1, 11))
+    assert max(r.n for r in rows) - min(r.n for r in rows) <= 1
+    shares = [r.cum_yes_share for r in rows]
+    assert shares == sorted(shares) and shares[-1] == 1.0
+    assert rows[0].yes_share > rows[-1].yes_share
+
+
+def test_specimens_of_unknown_class_are_set_aside_as_they_came(spark, sf001, scratch):
+    loaded, aside = os.path.join(scratch, "loaded"), os.path.join(scratch, "aside")
+    result = mushrooms.mushroom_clean_load(spark, sf001, loaded, aside)
+    valid = result.filter("valid").drop("valid")
+    assert valid.exceptAll(read_parquet(spark, loaded)).count() == 0
+    assert read_parquet(spark, aside).count() == result.filter("not valid").count()
+    assert read_parquet(spark, loaded).count() == valid.count()
+
+
+def test_logistic_fit_ends_at_the_optimum(spark):
+    rows = [(float((3 * k + k % 5) % 11 > 5), float(k % 7), float(k % 4)) for k in range(200)]
+    df = prepare(spark.createDataFrame(rows, "y double, a double, b double"),
+                 FeatureSpec().add_numeric("a", "b"), F.col("y"))
+    model = classification.fit_logistic(df)
+    w, c = model.coefficients.toArray(), model.intercept
+    gaps = [(y - 1 / (1 + math.exp(-(c + w[0] * a + w[1] * b))), a, b) for y, a, b in rows]
+    for slope in (sum(g for g, _, _ in gaps), sum(g * a for g, a, _ in gaps), sum(g * b for g, _, b in gaps)):
+        assert abs(slope) / len(rows) < 1e-5
+    with pytest.raises(RuntimeError, match="not converged"):
+        classification.fit_logistic(df, max_iter=1)
