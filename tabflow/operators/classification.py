@@ -8,6 +8,7 @@ results need no ML vector type downstream.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,9 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A tight tolerance, so that the reported coefficients sit at the likelihood
-# optimum.  Separable data need some hundred iterations until the loss is all but
-# gone; the limit only ends a fit that gets nowhere.
-LOGISTIC_MAX_ITER = 10_000
+# optimum.  Perfectly separable data have no optimum, so the limit ends their fit.
+LOGISTIC_MAX_ITER = 500
 LOGISTIC_TOL = 1e-10
 
 
@@ -43,7 +43,8 @@ def fit_logistic(
     predicts the most probable class.  ``penalty`` weighs half the squared
     coefficients of the features at unit sample deviation.  The optimiser
     aggregates gradients on the executors over rows that the estimator caches
-    for the fit only.  A fit that uses up ``max_iter`` raises ``RuntimeError``.
+    for the fit only.  A fit that uses up ``max_iter`` gives a ``RuntimeWarning``:
+    the classes are separable, or more iterations are needed.
     """
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=0.0,
@@ -51,7 +52,7 @@ def fit_logistic(
     )
     model = lr.fit(train)
     if model.summary.totalIterations >= max_iter:
-        raise RuntimeError(f"the logistic fit has not converged in {max_iter} iterations")
+        warnings.warn(f"the logistic fit has not converged in {max_iter} iterations", RuntimeWarning, stacklevel=2)
     return model
 
 

@@ -163,5 +163,5 @@ def test_logistic_fit_ends_at_the_optimum(spark):
     gaps = [(y - 1 / (1 + math.exp(-(c + w[0] * a + w[1] * b))), a, b) for y, a, b in rows]
     for slope in (sum(g for g, _, _ in gaps), sum(g * a for g, a, _ in gaps), sum(g * b for g, _, b in gaps)):
         assert abs(slope) / len(rows) < 1e-5
-    with pytest.raises(RuntimeError, match="not converged"):
+    with pytest.warns(RuntimeWarning, match="not converged"):
         classification.fit_logistic(df, max_iter=1)
