@@ -18,6 +18,8 @@ def _with_least(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Root of every linked node: ``(node, root)``, the root being the component's smallest node.
 
+    A root is listed too, as its own.
+
     ``links`` has two columns ``a`` and ``b`` of one orderable type; direction,
     repeats and self-links don't matter.  Nodes without a link to another node
     are absent from the result, so no links give no rows.
@@ -49,4 +51,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, state = state, edges.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+            own = edges.select(F.col("b").alias("a"), "b").distinct()  # no edge leads from a root to itself
+            return edges.union(own).select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -108,6 +108,28 @@ def test_groups_and_the_one_that_stays(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "20", "3", "None"]
 
 
+def test_group_is_named_by_its_smallest_id_whichever_print_holds_it(spark):
+    rng = random.Random(4)
+    texts = []
+    for g in range(12):
+        base = [f"g{g}w{i}" for i in range(1500)]
+        texts.append(" ".join(base))
+        while True:
+            near = base.copy()
+            near[rng.randrange(1500)] = f"other{rng.random()}"
+            changed = fingerprint(" ".join(near)) ^ fingerprint(texts[-1])
+            if 1 <= (changed & (2 ** 64 - 1)).bit_count() <= 4:
+                break
+        texts.append(" ".join(near))
+    # Each pair is there twice: with the smallest id on the smaller fingerprint, and on the larger.
+    for order in (1, -1):
+        docs = spark.createDataFrame([(100 + order * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+        for i in range(0, len(texts), 2):
+            pair = {100 + order * i, 100 + order * (i + 1)}
+            assert {groups[d] for d in pair} == {min(pair)}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(none).count() == 0
