@@ -37,10 +37,22 @@ KINDS = PATTERN_KINDS + PARSED_KINDS
 
 _LONG_HEX = re.compile(r"[0-9a-f]{%d,}" % LEAST_HEX)
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]*)(?:-----END \1-----)?")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:MI|MC|MD|MF|MH|b3BlbnNzaC)[A-Za-z0-9+/_-]{30,}={0,2}")
+#: Line ends as string literals write them, and what else a backslash stands before in them.
+_ESCAPE = r"\\++(?:[nrt/\s]|u000[aAdD])"
+_PEM = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----"
+    rf"((?:(?:\s|{_ESCAPE})*+[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+)"  # headers, as in encrypted keys
+    rf"((?:[A-Za-z0-9+/=\s]++|{_ESCAPE})*+)(?:-----END \1-----)?")
+_ESCAPED = re.compile(r"\\+(?:[nrt]|u000[aAdD])?")
+#: A DER sequence always starts with M in base64.  The first letter comes before the look at what
+#: precedes it, which makes the search fast.
+_BASE64 = re.compile(
+    r"[Mb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nrt].))(?:(?<=M)|3BlbnNzaC)[A-Za-z0-9+/_-]{30,}={0,2}")
 _ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}")
 
+#: Starts of the object ids of PKCS #5 and PKCS #12 encryption; digests have the same layout as encrypted keys.
+PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+
 SPANS = ArrayType(StructType([
     StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType()),
 ]))
@@ -87,7 +99,8 @@ def is_der_key(data: bytes) -> bool:
 
     Private keys start with a version number, followed by an integer, an
     algorithm sequence or a key string; public keys hold an algorithm sequence
-    and a bit string, or two integers.
+    and a bit string, or two integers.  Encrypted private keys hold a sequence that
+    names a password-based cipher and a string.
     """
     outer = _der_items(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
@@ -101,6 +114,9 @@ def is_der_key(data: bytes) -> bool:
             return tags[1] in (0x02, 0x04) or (
                 tags[1] == 0x30 and len(tags) > 2 and tags[2] == 0x04 and _names_algorithm(inner[1][1]))
         return tags == [0x02, 0x02] and len(inner[0][1]) >= 64
+    if tags == [0x30, 0x04]:
+        cipher = _der_items(inner[0][1])
+        return bool(cipher) and cipher[0][0] == 0x06 and cipher[0][1].startswith(PASSWORD_CIPHERS)
     return tags == [0x30, 0x03] and _names_algorithm(inner[0][1])
 
 
@@ -150,8 +166,10 @@ def parsed_spans(text: str) -> list[Span]:
         found += [Span("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[1])]
     if "-----BEGIN " in text:
         for m in _PEM.finditer(text):
-            data = _decoded(m[2])
-            if is_der_key(data) or is_openssh_key(data):
+            data = _decoded(_ESCAPED.sub("", m[3]))
+            # The bytes of a key that its headers call encrypted have no structure but whole cipher blocks.
+            encrypted = "ENCRYPTED" in m[2] and len(data) >= 16 and len(data) % 8 == 0
+            if encrypted or is_der_key(data) or is_openssh_key(data):
                 found.append(Span("pem_key", *m.span()))
     taken = [(s.start, s.end) for s in found]
     for pattern, decode in ((_BASE64, _decoded), (_ANY_HEX, _unhexed)):
