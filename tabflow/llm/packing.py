@@ -59,12 +59,16 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer from its JSON file.
 
     The file's merges must be in the order of the ids they make, which is what
-    lets them be applied by id; others are refused.  Names of special tokens in
-    a text are ordinary text.
+    lets them be applied by id; others are refused.  Added tokens, such as the
+    end-of-text mark, have their own ids wherever a text contains them; those that
+    take in white space or need a word's edge are refused too.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec.get("added_tokens", [])}
+    added = spec.get("added_tokens", [])
+    special = {t["content"]: t["id"] for t in added}
+    if any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") or " " in t["content"] for t in added):
+        raise ValueError(f"{path} has added tokens that are more than plain words")
     vocabulary = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
     merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]]
     ids = [vocabulary[m] for m in merged]
@@ -72,7 +76,7 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
         raise ValueError(f"{path} is not a byte-level tokenizer with merges in the order of their ids")
     byte = _byte_of()
     ranks = {bytes(byte[c] for c in t): i for t, i in vocabulary.items()}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
@@ -86,7 +90,7 @@ def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
             while end < len(text) and not (
                     text[end] == " " and text[end - 1].isalpha() and text[end + 1:end + 2].isalpha()):
                 end += 1
-        ids += tokenizer.encode_ordinary(text[at:end])
+        ids += tokenizer.encode(text[at:end], allowed_special="all")
         at = end
     return np.array([*ids, END_ID], "<u4")
 

@@ -32,8 +32,8 @@ def texts():
 
 def test_ids_are_those_of_the_tokenizer():
     reference = Tokenizer.from_file(default_tokenizer())
-    reference.encode_special_tokens = True
     fast = load_tokenizer(default_tokenizer())
+    assert 50256 in token_ids(fast, "end<|endoftext|>start")
     for text in [*texts(), "plain words of a long text " * (_CHUNK // 10), " " * 3000 + "end"]:
         assert token_ids(fast, text).tolist() == reference.encode(text, add_special_tokens=False).ids + [2]
     assert token_ids(fast, None).tolist() == [2]
