@@ -1,13 +1,15 @@
 """Quality rules whose thresholds limit how many good documents they reject.
 
 A rule rejects documents in which some share (repeated words, symbols, ...) is
-above a cutoff.  Which cutoffs are safe is learned from labelled documents: for
-each stratum, rule and cutoff, the good documents that it would reject are
-counted, and an exact binomial test decides whether the true share of falsely
-rejected documents is below the limit.  Every test counts towards one error
-level (Bonferroni), so with high probability all chosen cutoffs keep the limit at
-once.  The strictest cutoff that passes is used; where none does, for instance
-for lack of labels, the rule stays off.
+above a cutoff.  Which cutoffs are safe is learned from labelled documents.  All
+rules start switched off and are tightened one after the other, each from lenient
+to strict.  At each step the good documents that the rules reject together are
+counted, and an exact binomial test decides whether their true share is below the
+limit.  As the order is fixed and a failure ends it, the steps share one error
+level instead of dividing it, so a few hundred labels suffice.  After a failure
+the rule that was to be tightened keeps its last cutoff, or stays off, and the
+others go on in a new sequence with a smaller error level of its own.  With high
+probability the chosen cutoffs keep the limit in all strata at once.
 
 Everything is built from DataFrame expressions; no Python runs on the executors.
 """
@@ -28,12 +30,13 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 #: Rules and the cutoffs tried for them; a document is rejected if its value is above the cutoff.
+#: They are tightened in this order; repetition comes last, as good texts have some too.
 CUTOFFS: dict[str, tuple[float, ...]] = {
-    "repeat_share": (0.05, 0.1, 0.15, 0.2, 0.25),
     "symbol_share": (0.01, 0.02, 0.05, 0.1, 0.2, 0.3),
-    "dup_line_share": (0.1, 0.2, 0.3, 0.5),
-    "capital_share": (0.1, 0.2, 0.3, 0.5, 0.7),
     "word_length": (8.0, 10.0, 12.0, 15.0, 20.0),
+    "capital_share": (0.1, 0.2, 0.3, 0.5, 0.7),
+    "dup_line_share": (0.1, 0.2, 0.3, 0.5),
+    "repeat_share": (0.05, 0.1, 0.15, 0.2, 0.25),
 }
 FALSE_REJECTION = 0.02  # of a stratum's good documents, all rules together
 ERROR = 0.05  # chance that any limit is broken
@@ -154,24 +157,52 @@ def safe_cutoffs(good: DataFrame, stratum: str, cutoffs: Mapping[str, Sequence[f
                  false_rejection: float = FALSE_REJECTION, error: float = ERROR, prefix: str = "") -> DataFrame:
     """One row for each stratum with the strictest safe cutoff of every rule, NULL where none is safe.
 
-    ``good`` holds the measures of labelled good documents.  The limit is shared
-    equally among the rules.
+    ``good`` holds the measures of labelled good documents.  They are counted by
+    how many cutoffs of each rule they are above, which leaves few rows.  The
+    limit holds for all rules together.  A sequence of tests that follows on
+    ``k`` failures has a share of ``1 / (2 (2 m) ** k)`` of the stratum's error
+    level, ``m`` being the number of cutoffs: fewer than ``m ** k`` such sequences
+    are possible, so all of them add up to less than the whole.
     """
     values = rule_values(prefix)
-    tests = [(rule, c) for rule, tried in cutoffs.items() for c in tried]
-    counted = good.groupBy(F.col(stratum).alias("stratum")).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(values[rule] > c).alias(f"_{k}") for k, (rule, c) in enumerate(tests)])
+    tried = {rule: sorted(c) for rule, c in cutoffs.items()}
+    # Each step lowers one rule's place in its list of cutoffs; the place behind the list is off.
+    steps = [(k, place) for k, c in enumerate(tried.values()) for place in reversed(range(len(c)))]
+    values_above = F.array(*[sum((F.when(values[rule] > c, 1).otherwise(0) for c in listed), F.lit(0))
+                      for rule, listed in tried.items()])
+    counted = (
+        good.select(F.col(stratum).alias("stratum"), values_above.alias("above"))
+        .groupBy("stratum", "above").agg(F.count(F.lit(1)).alias("docs"))
+        .groupBy("stratum").agg(F.sum("docs").alias("n"), F.collect_list(F.struct("above", "docs")).alias("counts"))
+    )
     strata = F.count(F.lit(1)).over(Window.partitionBy(F.lit(0)))  # over one row per stratum
-    limit = false_rejection / len(cutoffs)
-    tried = counted.withColumn("strata", strata).select("stratum", "n", "strata", F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(float(c)).alias("cutoff"), F.col(f"_{k}").alias("rejected"))
-        for k, (rule, c) in enumerate(tests)])).alias("test"))
-    chance = binomial_cdf(F.col("test.rejected"), F.col("n"), limit)
-    safe = tried.withColumn("safe", chance <= error / (F.col("strata") * len(tests)))
-    return safe.groupBy("stratum").agg(*[
-        F.min(F.when(F.col("safe") & (F.col("test.rule") == rule), F.col("test.cutoff"))).alias(f"max_{rule}")
-        for rule in cutoffs])
+    counted = counted.withColumn("strata", strata)
+
+    def tighten(state: Column, step: Column) -> Column:
+        def place(k: Column) -> Column:
+            return F.when(k == step["rule"], step["place"]).otherwise(F.get(state["places"], k))
+
+        rejected = F.aggregate(
+            "counts", F.lit(0).cast("bigint"),
+            lambda total, c: total + F.when(
+                F.exists(F.transform(c["above"], lambda n, k: n > place(k)), lambda x: x), c["docs"]).otherwise(0))
+        share = 0.5 / F.pow(F.lit(2.0 * len(steps)), F.size(state["ended"]))
+        # The array of one element has the count computed once, however often the test uses it.
+        safe = F.exists(F.array(rejected), lambda k: binomial_cdf(k, F.col("n"), false_rejection)
+                        <= error * share / F.col("strata"))
+        tightened = F.struct(
+            F.transform(state["places"], lambda _, k: place(k)).alias("places"), state["ended"].alias("ended"))
+        failed = F.struct(
+            state["places"].alias("places"), F.concat(state["ended"], F.array(step["rule"])).alias("ended"))
+        return F.when(F.array_contains(state["ended"], step["rule"]), state).when(safe, tightened).otherwise(failed)
+
+    off = F.struct(F.array(*[F.lit(len(c)) for c in tried.values()]).alias("places"),
+                   F.array().cast("array<int>").alias("ended"))
+    order = F.array(*[F.struct(F.lit(k).alias("rule"), F.lit(place).alias("place")) for k, place in steps])
+    found = counted.select("stratum", F.aggregate(order, off, tighten)["places"].alias("places"))
+    return found.select("stratum", *[
+        F.get(F.array(*[F.lit(float(c)) for c in listed]), F.get("places", F.lit(k))).alias(f"max_{rule}")
+        for k, (rule, listed) in enumerate(tried.items())])
 
 
 def _labelled_good(measured: DataFrame, labels: DataFrame, doc_id: str, prefix: str = "") -> DataFrame:

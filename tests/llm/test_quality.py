@@ -67,6 +67,15 @@ def test_cutoffs_limit_false_rejections(spark):
     assert cut[None].max_symbol_share is None  # too few labels to be sure
 
 
+def test_a_few_hundred_labels_switch_the_rules_on(spark):
+    rng = random.Random(4)
+    rows = [(i, good_text(rng), lang) for i, lang in enumerate(["de", "es", "fr"] * 350)]
+    good = with_measures(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for r in safe_cutoffs(good, "lang").collect():
+        assert (r.max_repeat_share, r.max_symbol_share, r.max_dup_line_share, r.max_capital_share,
+                r.max_word_length) == (0.05, 0.01, 0.1, 0.1, 8.0)
+
+
 def test_filter_keeps_clean_documents_whole(spark):
     rng = random.Random(3)
     rows = [(i, good_text(rng), "en", "clash") for i in range(4000)]
