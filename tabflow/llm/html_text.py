@@ -212,15 +212,13 @@ def main_text(html: str | None) -> str:
     mass = {a: m for a, m in mass.items() if m}
     if mass:
         best = max(mass, key=lambda a: (a > 0, mass[a], -a))
-        lines = [x if x.article == best or not x.text else Line("", 0, 0) for x in lines]
-        runs = surges([x.weight for x in lines], 1)
-    else:
-        weights = [x.weight for x in lines]
-        runs = surges(weights, SURGE) or surges(weights, 1)
-        sums = [sum(weights[a:b]) for a, b in runs]
-        runs = [r for r, s in zip(runs, sums) if 3 * s >= max(sums)]
-        # A short heading right above the surge belongs to the article.
-        runs = [(a - 1 if a and lines[a - 1].weight else a, b) for a, b in runs]
+        return "\n".join(x.text for x in lines if x.article == best and x.text)
+    weights = [x.weight for x in lines]
+    runs = surges(weights, SURGE) or surges(weights, 1)
+    sums = [sum(weights[a:b]) for a, b in runs]
+    runs = [r for r, s in zip(runs, sums) if 3 * s >= max(sums)]
+    # A short heading right above the surge belongs to the article.
+    runs = [(a - 1 if a and lines[a - 1].weight else a, b) for a, b in runs]
     return "\n".join(x.text for a, b in runs for x in lines[a:b] if x.text)
 
 
