@@ -5,12 +5,15 @@ lines (link text does not count) are summed over a sliding window; the article
 starts where the sum surges and ends where it dives, and the text between is
 kept.  Menus, footers, adverts, forms and reader comments are recognised by
 their elements, roles and class names and leave a stretch of empty lines, which
-makes the sum dive at their edges.
+makes the sum dive at their edges, unless they stand between blocks of one
+container.  Where an article or main element bounds the text, all of its lines
+that are not beside the article are kept, links included.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -63,12 +66,22 @@ ENDS_PARAGRAPH = frozenset(
     "main nav ol p pre section table ul".split())
 
 
+#: Elements that structure a text; any other one that is not inline is a container.
+TEXT_PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th caption "
+    "figure figcaption section details summary center address header".split())
+
+
 class Line(NamedTuple):
-    """One block of text, its characters outside links, and the number of its article."""
+    """One block of text, its characters outside links, the number of its article, and its containers.
+
+    An empty line has the container of the skipped element that it stands for.
+    """
 
     text: str
     weight: int
     article: int  # 1, 2, ...; IN_MAIN: in the main element but no article; 0: neither
+    within: tuple[int, ...] = ()
 
 
 IN_MAIN = -1
@@ -105,23 +118,36 @@ def page_lines(html: str) -> list[Line]:
     lines: list[Line] = []
     parts: list[str] = []
     weight = links = articles = article = 0
-    stack: list[tuple[str, bool, int]] = []  # open elements: tag, whether skipped, article outside
+    stack: list[tuple[str, bool, int, int]] = []  # open elements: tag, whether skipped, article outside, place
     open_tags: dict[str, int] = {}
     skipped = 0
     at = 0
 
+    def containers(of_text: bool) -> tuple[int, ...]:
+        """The innermost container; for text right in it, which may be a paragraph, also the next one."""
+        found: list[int] = []
+        direct = of_text
+        for name, _, _, place in reversed(stack):
+            if name in TEXT_PARTS:
+                direct = direct and bool(found)
+            elif name not in INLINE:
+                found.append(place)
+            if found and (not direct or len(found) == 2):
+                break
+        return tuple(found or [-1])
+
     def end_line() -> None:
         nonlocal weight
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                lines.append(Line(text, weight, article))
+                lines.append(Line(text, weight, article, containers(True)))
             parts.clear()
         weight = 0
 
     def pop() -> None:
         nonlocal skipped, links, article
-        tag, beside, outer = stack.pop()
+        tag, beside, outer, _ = stack.pop()
         open_tags[tag] -= 1
         if tag == "a":
             links -= 1
@@ -165,8 +191,8 @@ def page_lines(html: str) -> list[Line]:
                     pop()
         beside = _beside(tag, found["attrs"], article != 0)
         if beside and not skipped:
-            lines.extend(GAP)
-        stack.append((tag, beside, article))
+            lines.extend([Line("", 0, 0, containers(False))] * WINDOW)
+        stack.append((tag, beside, article, at))
         open_tags[tag] = open_tags.get(tag, 0) + 1
         skipped += beside
         links += tag == "a"
@@ -181,6 +207,25 @@ def page_lines(html: str) -> list[Line]:
     return lines
 
 
+def joined(lines: list[Line]) -> list[Line]:
+    """The lines without the gaps of skipped elements that stand between blocks of their own container."""
+    found: list[Line] = []
+    gap: list[Line] = []
+    before: set[int] = set()
+    held = Counter(x.within[0] for x in lines if x.text)
+    for line in lines:
+        if not line.text:
+            gap.append(line)
+            continue
+        # Only a container with a single line may be a paragraph of the next one.
+        within = set(line.within if held[line.within[0]] == 1 else line.within[:1])
+        if not all(before & within & set(x.within) for x in gap):
+            found += gap
+        gap, before = [], within
+        found.append(line)
+    return found + gap
+
+
 def surges(weights: list[int], least: int) -> list[tuple[int, int]]:
     """Runs of lines between a surge and a dive of the windowed sum: ``[start, end)``.
 
@@ -213,6 +258,7 @@ def main_text(html: str | None) -> str:
     if mass:
         best = max(mass, key=lambda a: (a > 0, mass[a], -a))
         return "\n".join(x.text for x in lines if x.article == best and x.text)
+    lines = joined(lines)
     weights = [x.weight for x in lines]
     runs = surges(weights, SURGE) or surges(weights, 1)
     sums = [sum(weights[a:b]) for a, b in runs]

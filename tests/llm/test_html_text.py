@@ -17,3 +17,12 @@ def test_linked_blocks_of_an_article_stay(tag):
             f'<ul>{listed}</ul><p>{PARAGRAPHS[1]}</p><div class="share">Share this</div>'
             f'<p><a href="/next">Read on</a></p></{tag}><footer>Imprint</footer></body>')
     assert main_text(page).split("\n") == ["Title", PARAGRAPHS[0], *links, PARAGRAPHS[1], "Read on"]
+
+
+@pytest.mark.parametrize("block", ["<p>{}</p>", "<div>{}</div>", "<ul><li>{}</li></ul>", "{}<br>"])
+@pytest.mark.parametrize("beside", ['<div class="ad">Buy now</div>', "<form>Your name</form><aside>More</aside>"])
+def test_text_goes_on_after_an_advert(block, beside):
+    parts = [block.format(x) for x in PARAGRAPHS]
+    page = (f'<body><div id="page"><nav>Menu</nav><div class="text">{"".join(parts[:9])}{beside}{"".join(parts[9:])}'
+            '</div><aside>Other pages</aside><div>All rights reserved</div></div></body>')
+    assert " ".join(main_text(page).split()) == " ".join(PARAGRAPHS)
