@@ -7,7 +7,18 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tabflow.llm.edit_fingerprint import _STAY, PERIOD, _mixed, find_similar, fingerprint, fingerprints, likeness, walk
+from tabflow.llm.edit_fingerprint import (
+    _STAY,
+    PERIOD,
+    _mixed,
+    bands,
+    bands_needed,
+    find_similar,
+    fingerprint,
+    fingerprints,
+    likeness,
+    walk,
+)
 
 
 def prose(rng, n):
@@ -69,3 +80,18 @@ def test_similar_documents_are_found(spark):
     assert sum((i, 1000 + i) in found for i in range(40)) >= 36
     assert all(d is None or q == d % 1000 for q, d in found)
     assert find_similar(docs.limit(0), docs).count() == 0
+
+
+def test_scattered_differences_share_a_band():
+    rng = random.Random(5)
+    count, met = bands_needed(0.6), 0
+    for _ in range(400):
+        digits = rng.choices("0123456789abcdef", k=rng.randint(128, 256))
+        other = digits.copy()
+        for at in rng.sample(range(len(digits)), len(digits) * 2 // 5):
+            other[at] = "123456789abcdef0"[int(digits[at], 16)]
+        a, b = "03" + "".join(digits), "03" + "".join(other)
+        assert 0.6 <= likeness(a, b) < 0.61
+        met += not set(bands(a, count)).isdisjoint(bands(b, count))
+    assert met > 0.95 * 400
+    assert bands_needed(0.9) < count and bands_needed(0.1) is None
