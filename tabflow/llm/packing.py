@@ -8,8 +8,8 @@ size of the corpus.
 Martello and Toth's dominance criteria first fix sequences that no better choice
 can beat: the longest piece alone if nothing fits beside it, or with the longest
 piece that fits if the two fill the sequence or no third piece could join.  That
-is repeated until no criterion applies to the longest piece; the remainder is
-packed best-fit, longest first.  Equal choices are made for whole runs of pieces
+is tried for each length from the longest down; the remainder is packed best-fit,
+longest first.  Equal choices are made for whole runs of pieces
 at once, so the plan is short.  Spark numbers the pieces of each length and looks
 up their places in it.
 """
@@ -151,19 +151,21 @@ def plan_sequences(counts: dict[int, int], capacity: int = SEQUENCE) -> list[tup
                 del left[s]
                 sizes.remove(s)
 
-    while sizes:  # the dominance criteria, for the longest piece
-        longest = sizes[-1]
-        room = capacity - longest
-        partner = fits(room, Counter([longest]))
-        if partner is None:
-            fix((longest,))
-            continue
+    k = len(sizes) - 1
+    while k >= 0:  # the dominance criteria, for each length from the longest down
+        piece = sizes[k]
+        room = capacity - piece
+        partner = fits(room, Counter([piece]))
         least = sizes[0]
-        second = least if left[least] > 1 + (least == longest) else sizes[min(1, len(sizes) - 1)]
-        if partner == room or least + second > room:
-            fix((longest, partner))
+        second = least if left[least] > 1 + (least == piece) else sizes[min(1, len(sizes) - 1)]
+        if partner is None:
+            fix((piece,))
+        elif partner == room or least + second > room:
+            fix((piece, partner))
+        else:
+            k -= 1
             continue
-        break
+        k = bisect_left(sizes, piece + 1) - 1
     while sizes:  # best fit: fill each sequence with the longest piece that still fits
         content = [sizes[-1]]
         room, taken = capacity - sizes[-1], Counter(content)

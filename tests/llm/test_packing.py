@@ -67,6 +67,8 @@ def test_plan_needs_no_more_sequences_than_best_fit(seed):
 
 def test_dominance_is_optimal_where_it_applies():
     assert sorted(plan_sequences({60: 1, 40: 1, 55: 1, 45: 1, 100: 2}, 100)) == [((55, 45), 1), ((60, 40), 1), ((100,), 2)]
+    # Nothing dominates for 70, but 60 and 40 fill a sequence.
+    assert plan_sequences({70: 1, 60: 1, 40: 1, 20: 1, 5: 2}, 100)[0] == ((60, 40), 1)
     assert plan_sequences({}, 100) == []
 
 
