@@ -246,16 +246,12 @@ def _new_roles(symbols: pd.Series, edits: pd.Series, start: pd.Series) -> pd.Ser
     return pd.Series([roles(*row) for row in zip(symbols, edits, start)], dtype=object)
 
 
-def find_faults(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
-                text: str = "text") -> DataFrame:
-    """Number the turns of each conversation and name their faults.
-
-    Gives ``(conv, conv_id, place, turn, role, text, fault)``, where ``conv`` is a key
-    that is never NULL.  Turns go by number, NULL first, and those of the same number
-    by role and text; a NULL role or text counts as one space.  ``fault`` is the
-    first that applies: ``blank`` (white space only), ``duplicate`` (an earlier turn has
-    the same role and text), ``truncated`` (no full stop, exclamation or question mark
-    at its end), else NULL.
+def number_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
+                 text: str = "text") -> DataFrame:
+    """Number the turns of each conversation: ``(conv, conv_id, place, turn, role, text)``.
+
+    ``conv`` is a key that is never NULL.  Turns go by number, NULL first, and those of
+    the same number by role and text; a NULL role or text counts as one space.
     """
     column = {name: F.col(f"`{given}`") for name, given in
               (("conv_id", conv_id), ("turn", turn), ("role", role), ("text", text))}
@@ -263,14 +259,24 @@ def find_faults(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
         F.coalesce(F.concat(F.lit("="), column["conv_id"].cast("string")), F.lit("")).alias("conv"),
         column["conv_id"].alias("conv_id"), column["turn"].alias("turn"),
         F.coalesce(column["role"], F.lit(" ")).alias("role"), F.coalesce(column["text"], F.lit(" ")).alias("text"))
-    rows = number_within(rows, "conv", [F.asc_nulls_first("turn"), F.asc("role"), F.asc("text")], "place", dtype="bigint")
-    rows = rows.withColumn("digest", F.sha2("text", 256))
+    return number_within(rows, "conv", [F.asc_nulls_first("turn"), F.asc("role"), F.asc("text")], "place", dtype="bigint")
+
+
+def find_faults(numbered: DataFrame) -> DataFrame:
+    """Name the faults of numbered turns: ``(conv, conv_id, place, turn, role, fault)``.
+
+    ``fault`` is the first that applies: ``blank`` (white space only), ``duplicate`` (an
+    earlier turn has the same role and text), ``truncated`` (no full stop, exclamation
+    or question mark at its end), else NULL.  Texts are compared by their digests and
+    don't move.
+    """
+    rows = numbered.select("conv", "conv_id", "place", "turn", "role", F.sha2("text", 256).alias("digest"),
+                           F.right(F.rtrim("text", F.lit(SPACES)), F.lit(1)).alias("mark"))
     earliest = rows.groupBy("conv", "role", "digest").agg(F.min("place").alias("earliest"))
-    end = F.right(F.rtrim("text", F.lit(SPACES)), F.lit(1))
-    fault = (F.when(end == "", "blank").when(F.col("place") > F.col("earliest"), "duplicate")
-             .when(~end.isin(".", "!", "?"), "truncated"))
+    fault = (F.when(F.col("mark") == "", "blank").when(F.col("place") > F.col("earliest"), "duplicate")
+             .when(~F.col("mark").isin(".", "!", "?"), "truncated"))
     return rows.join(earliest, ["conv", "role", "digest"]).select(
-        "conv", "conv_id", "place", "turn", "role", "text", fault.alias("fault"))
+        "conv", "conv_id", "place", "turn", "role", fault.alias("fault"))
 
 
 def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -290,7 +296,8 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     ``place`` and ``part``.  An empty table gives no rows; repeated rows are duplicates,
     and other columns play no part.
     """
-    rows = materialize(find_faults(turns, conv_id, turn, role, text))
+    numbered = number_turns(turns, conv_id, turn, role, text)
+    rows = materialize(find_faults(numbered))
     initial = F.left("role", F.lit(1))
     letter = F.when(initial.isin("s", "u", "a"), initial).otherwise("o")
     symbol = (F.when(F.col("fault").isNull(), letter).when(F.col("fault") == "truncated", F.upper(letter))
@@ -327,7 +334,7 @@ def repair_conversations(turns: DataFrame, conv_id: str = "conv_id", turn: str =
     parts = F.transform(F.split("letters", ""), lambda x, k: F.struct(
         k.alias("part"), x.alias("letter"), F.when(x == "u", name["u"]).when(x == "a", name["a"]).otherwise(F.col("role"))
         .alias("role"), F.when(k == F.length("letters") - 1, F.col("text")).otherwise("").alias("text")))
-    edited = rows.join(roles, ["conv", "place"]).select("conv_id", "place", F.inline(parts)).where("letter != 'D'")
+    edited = numbered.join(roles, ["conv", "place"]).select("conv_id", "place", F.inline(parts)).where("letter != 'D'")
     added = F.when(F.endswith("audit", F.lit("II")), F.array(F.lit("user"), F.lit("assistant"))).otherwise(
         F.array(F.lit("assistant")))
     closed = report.where(F.endswith("audit", F.lit("I"))).select(

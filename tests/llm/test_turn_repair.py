@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.llm import turn_repair
-from tabflow.llm.turn_repair import SYMBOLS, Grammar, find_faults, repair_conversations
+from tabflow.llm.turn_repair import SYMBOLS, Grammar, find_faults, number_turns, repair_conversations
 
 LEGAL = re.compile(r"(s?(ua)+)?")
 
@@ -130,5 +130,5 @@ def test_rules_are_shared():
 
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
-    assert find_faults(empty).count() == 0
+    assert find_faults(number_turns(empty)).count() == 0
     assert [df.count() for df in repair_conversations(empty)] == [0, 0]
