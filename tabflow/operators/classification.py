@@ -12,6 +12,7 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -19,11 +20,18 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A tight tolerance, so that the reported coefficients sit at the likelihood
-# optimum.  Perfectly separable data have no optimum, so the limit ends their fit.
+from tabflow.operators.relational import in_key_order
+
+# Second-order steps converge in less than ten passes.  On separable classes, which have no
+# optimum, each step halves the remaining error at least, so these passes bring it near zero.
+NEWTON_PASSES = 25
+NEWTON_TOL = 1e-8
+NEWTON_FEATURES = 4096  # Spark's limit: the executors sum a features x features matrix
+# The first-order fit needs a tight tolerance for coefficients at the likelihood optimum.
 LOGISTIC_MAX_ITER = 500
 LOGISTIC_TOL = 1e-10
 
@@ -41,18 +49,62 @@ def fit_logistic(
     Two label values give the binary model (predict 1 when the probability
     exceeds ``threshold``); three or more give the multinomial model, which
     predicts the most probable class.  ``penalty`` weighs half the squared
-    coefficients of the features at unit sample deviation.  The optimiser
-    aggregates gradients on the executors over rows that the estimator caches
-    for the fit only.  A fit that uses up ``max_iter`` gives a ``RuntimeWarning``:
-    the classes are separable, or more iterations are needed.
+    coefficients of the features at unit sample deviation.
+
+    The binary model without a penalty is fitted by second-order steps
+    (:func:`newton_logistic`), in a few passes over the rows.  Other models, and
+    those with more than 4,096 features, take first-order steps; if these use up
+    ``max_iter``, a ``RuntimeWarning`` says so.
+    """
+    if not penalty and family != "multinomial":
+        rows = train.select(F.col("label").cast("double").alias("label"), "features").persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            n_values, width = _shape(rows)
+            if n_values == 2 and 0 < width <= NEWTON_FEATURES:
+                return newton_logistic(rows, threshold)
+            return _first_order(rows, family, max_iter, tol, threshold, penalty)
+        finally:
+            rows.unpersist()
+    return _first_order(train, family, max_iter, tol, threshold, penalty)
+
+
+def _shape(rows: DataFrame) -> tuple[int, int]:
+    """Number of label values if they are among 0 and 1, else 0, and the features' width."""
+    found = rows.agg(F.count_if(F.col("label") == 0) > 0, F.count_if(F.col("label") == 1) > 0,
+                     F.count_if(~F.col("label").isin(0.0, 1.0)) > 0, F.any_value("features")).first()
+    return (0 if found[2] else found[0] + found[1]), (found[3].size if found[3] is not None else 0)
+
+
+def newton_logistic(rows: DataFrame, threshold: float = 0.5) -> LogisticRegressionModel:
+    """Binary logistic regression by second-order steps, each one pass over ``rows``.
+
+    ``rows`` has labels 0 and 1 and should be cached.  Where the features separate
+    the classes, wholly or for some of the rows, no finite coefficients are best; the
+    fit then ends after 25 passes with a ``RuntimeWarning``, and its predictions part
+    the classes.
     """
+    fitted = GeneralizedLinearRegression(
+        family="binomial", link="logit", maxIter=NEWTON_PASSES, tol=NEWTON_TOL, regParam=0.0).fit(rows)
+    if fitted.summary.numIterations >= NEWTON_PASSES:
+        warnings.warn("the features separate the classes, so the coefficients have no finite optimum",
+                      RuntimeWarning, stacklevel=3)
+    jvm = rows.sparkSession._jvm
+    model = jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        jvm.org.apache.spark.ml.util.Identifiable.randomUID("logreg"), fitted._java_obj.coefficients(),
+        fitted.intercept)
+    return LogisticRegressionModel(model).setThreshold(threshold)
+
+
+def _first_order(train: DataFrame, family: str, max_iter: int, tol: float, threshold: float,
+                 penalty: float) -> LogisticRegressionModel:
     lr = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=penalty, elasticNetParam=0.0,
         fitIntercept=True, family=family, maxIter=max_iter, tol=tol, threshold=threshold,
     )
     model = lr.fit(train)
     if model.summary.totalIterations >= max_iter:
-        warnings.warn(f"the logistic fit has not converged in {max_iter} iterations", RuntimeWarning, stacklevel=2)
+        warnings.warn(f"the logistic fit has not converged in {max_iter} iterations", RuntimeWarning, stacklevel=3)
     return model
 
 
@@ -90,16 +142,19 @@ def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel,
 
 
 def fit_tree(train: DataFrame, max_depth: int = 3, seed: int = 42, max_bins: int = 32,
-             impurity: str = "gini") -> DecisionTreeClassificationModel:
+             impurity: str = "gini", key: Sequence[str] = ()) -> DecisionTreeClassificationModel:
     """Classification tree (Gini impurity by default) of depth at most ``max_depth``.
 
+    Above some 10,000 rows the thresholds tried come from a sample of each partition.
+    With ``key``, the columns that identify a row, the tree is the same however
+    ``train`` is laid out.
     Grown level by level, one pass over rows that the estimator caches per level.
     """
     tree = DecisionTreeClassifier(
         featuresCol="features", labelCol="label", maxDepth=max_depth, maxBins=max_bins,
         impurity=impurity, seed=seed,
     )
-    return tree.fit(train)
+    return tree.fit(in_key_order(train, key) if key else train)
 
 
 @dataclass

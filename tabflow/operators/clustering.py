@@ -10,17 +10,22 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.operators.relational import in_key_order
 
-def fit_kmeans(df: DataFrame, k: int, seed: int = 42, max_iter: int = 1000) -> KMeansModel:
+
+def fit_kmeans(df: DataFrame, k: int, seed: int = 42, max_iter: int = 1000,
+               key: Sequence[str] = ()) -> KMeansModel:
     """k-means (k-means|| initialisation) on the unscaled ``features`` vectors.
 
+    The first centres are drawn from each partition.  With ``key``, the columns that
+    identify a row, they and the segments are the same however ``df`` is laid out.
     Stops when no centre moves any more by a noticeable distance.  The estimator
     caches its own vectors for the iterations unless ``df`` is cached.  A fit
     that uses up ``max_iter`` raises ``RuntimeError``.
     """
     km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                 predictionCol="cluster")
-    model = km.fit(df)
+    model = km.fit(in_key_order(df, key) if key else df)
     if model.summary.numIter >= max_iter:
         raise RuntimeError(f"k-means has not converged in {max_iter} iterations")
     return model
@@ -72,10 +77,11 @@ def _sweep_one(df: DataFrame, k: int, seed: int, names: Sequence[str] | None):
 
 
 def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 9), seed: int = 42,
-            names: Sequence[str] | None = None, parallelism: int = 4):
+            names: Sequence[str] | None = None, parallelism: int = 4, key: Sequence[str] = ()):
     """Fit k-means for each ``k`` over one prepared input.
 
-    ``df`` is cached once, shared by all fits and released afterwards.  The
+    ``df`` is cached once, in the order of ``key`` if that is given (see
+    :func:`fit_kmeans`), shared by all fits and released afterwards.  The
     fits are independent, so up to ``parallelism`` of them run as concurrent
     Spark jobs.  Returns ``(sizes, centres)``:
     ``(k, cluster, n, silhouette)`` and ``(k, cluster, feature, value)``.
@@ -86,7 +92,7 @@ def sweep_k(df: DataFrame, ks: Iterable[int] = range(2, 9), seed: int = 42,
 
     spark = df.sparkSession
     ks = list(ks)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = (in_key_order(df, key) if key else df).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(ks)))) as pool:
             results = list(pool.map(lambda k: _sweep_one(df, k, seed, names), ks))

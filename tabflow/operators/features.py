@@ -1,12 +1,12 @@
 """Feature preparation: category ranks, one-hot slots, assembly, scaling, PCA, splits.
 
-Encodings are fitted with one distributed aggregate and applied as plain
-column expressions (``CASE`` per slot, ``(x - mean) / sd``, dot products),
-so applying them runs inside whole-stage code generation and every slot
-keeps a readable name such as ``'Sex=male'``.  Only model-sized values
-reach the Spark driver: one name, mean and deviation for each coefficient, and
-loadings.  To encode without a model, :func:`with_ranks` joins the ranks, and
-nothing is gathered.
+Encodings are fitted with one distributed aggregate, and every slot keeps a
+readable name such as ``'Sex=male'``.  Few slots are applied as plain column
+expressions; model input is made of sparse vectors, in which a category costs one
+lookup however many there are, and which are scaled and projected as they are.
+Only model-sized values reach the Spark driver: one name, mean and deviation for each
+coefficient, and loadings.  Columns with too many values for that are hashed.  To
+encode without a model, :func:`with_ranks` joins the ranks, and nothing is gathered.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -328,18 +328,6 @@ class Components:
     loadings: np.ndarray
     explained: list[float]
 
-    def project(self, exprs: Sequence[Column], prefix: str = "pc") -> list[Column]:
-        """Dot product of the slot expressions with each component."""
-        out = []
-        for j in range(self.loadings.shape[1]):
-            terms = [e.cast("double") * F.lit(float(self.loadings[i, j]))
-                     for i, e in enumerate(exprs) if self.loadings[i, j] != 0.0]
-            total = terms[0] if terms else F.lit(0.0)
-            for t in terms[1:]:
-                total = total + t
-            out.append(total.alias(f"{prefix}{j + 1}"))
-        return out
-
     def table(self, spark) -> DataFrame:
         """``(component, feature, loading, explained)``, one row per cell."""
         rows = [(j + 1, name, float(self.loadings[i, j]), float(self.explained[j]))
@@ -348,18 +336,18 @@ class Components:
             rows, "component int, feature string, loading double, explained double")
 
 
-def fit_pca(df: DataFrame, names: Sequence[str], exprs: Sequence[Column], k: int = 4) -> Components:
-    """Top ``k`` principal components of the slot expressions.
+def fit_pca(df: DataFrame, names: Sequence[str], k: int = 4) -> Components:
+    """Top ``k`` principal components of the ``features`` vectors of ``df``.
 
-    The covariance matrix is accumulated on the executors by
-    ``pyspark.ml.feature.PCA`` (slots x slots, a model-sized value) and
-    decomposed on the Spark driver.  Signs are made repeatable: in each
-    component the loading of largest magnitude is positive.
+    The executors sum the products of each row's nonzero slots, and the sum is
+    corrected by the means afterwards, so sparse rows stay sparse.  The covariance
+    matrix (slots x slots, a model-sized value) is decomposed on the Spark driver.
+    Signs are made repeatable: in each component the loading of largest magnitude is
+    positive.
     """
     from pyspark.ml.feature import PCA
 
-    vec = array_to_vector(F.array(*[e.cast("double") for e in exprs])).alias("features")
-    vectors = df.select(vec).persist(StorageLevel.MEMORY_AND_DISK)  # the fit reads them several times
+    vectors = df.select("features").persist(StorageLevel.MEMORY_AND_DISK)  # the fit reads them several times
     try:
         model = PCA(k=k, inputCol="features", outputCol="pca").fit(vectors)
     finally:
@@ -372,6 +360,22 @@ def fit_pca(df: DataFrame, names: Sequence[str], exprs: Sequence[Column], k: int
     return Components(list(names), loadings, [float(v) for v in model.explainedVariance])
 
 
+def _projected(df: DataFrame, comps: Components) -> DataFrame:
+    """Multiply the ``features`` vectors by the loadings."""
+    from pyspark.ml.common import _py2java
+    from pyspark.ml.feature import PCAModel
+    from pyspark.ml.linalg import DenseMatrix, Vectors
+
+    sc, jvm = df.sparkSession.sparkContext, df.sparkSession._jvm
+    loadings = DenseMatrix(*comps.loadings.shape, comps.loadings.ravel(order="F"))
+    model = PCAModel(jvm.org.apache.spark.ml.feature.PCAModel(
+        jvm.org.apache.spark.ml.util.Identifiable.randomUID("pca"), _py2java(sc, loadings),
+        _py2java(sc, Vectors.dense(comps.explained))))
+    model._set(k=comps.loadings.shape[1])
+    projected = model.setInputCol("features").setOutputCol("_projected").transform(df)
+    return projected.drop("features").withColumnRenamed("_projected", "features")
+
+
 # --------------------------------------------------------------------------
 # Fitted feature stages
 # --------------------------------------------------------------------------
@@ -381,29 +385,16 @@ class FittedFeatures:
     """Feature stages fitted on one table, replayable on any other.
 
     ``names`` lists the final slots (after scaling and projection when those
-    stages were fitted).  ``parts`` says how to build them, in order: a
-    ``("slot", expression)`` for one slot, or ``("one_hot", column)`` for all
-    slots of a categorical column.
+    stages were fitted).  The first slots are those of the ``numeric`` columns, then
+    come the categories in ``encoding``.
     """
 
     names: list[str]
-    parts: list[tuple[str, object]]
+    numeric: Sequence[str] = ()
     encoding: OneHotEncoding | None = None
     scaler: Standardizer | None = None
     components: Components | None = None
-
-    @property
-    def exprs(self) -> list[Column]:
-        """An expression for each slot."""
-        return [e for kind, item in self.parts
-                for e in ([item] if kind == "slot" else self.encoding.slots(item))]
-
-    def array(self) -> Column:
-        exprs = self.exprs
-        return F.array(*exprs) if exprs else F.array().cast("array<double>")
-
-    def vector(self) -> Column:
-        return array_to_vector(self.array())
+    shift: bool = True  # subtract the means when scaling
 
     def transform(self, df: DataFrame, label: Column | None = None,
                   keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -412,34 +403,51 @@ class FittedFeatures:
         The slots are assembled by ``VectorAssembler``, which stores each row
         sparse or dense, whichever is smaller.  A categorical value is looked up
         once per row, in a hash table of the fitted ranks, and becomes a sparse
-        one-hot vector, so the cost of a row does not grow with the number of
-        categories.
+        one-hot vector, so neither the plan nor the cost of a row grows with the
+        number of categories.  Scaling only changes the nonzero slots; the means
+        of the others are subtracted after the projection.
         """
-        from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+        from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexerModel, VectorAssembler
+        from pyspark.ml.linalg import Vectors
 
         out = [col(k) if isinstance(k, str) else k for k in keep]
         if label is not None:
             out.append(label.cast("double").alias("label"))
-        if not self.parts:
-            return df.select(*out, F.array().cast("array<double>").alias("features")).withColumn(
-                "features", array_to_vector(F.col("features")))
-        inputs = [f"__part{i}" for i in range(len(self.parts))]
-        wide = df.select(*out, *[
-            (item if kind == "slot" else col(item).cast("string")).alias(name if kind == "slot" else name + "_value")
-            for name, (kind, item) in zip(inputs, self.parts)])
-        coded = {name: self.encoding.vocab[item] for name, (kind, item) in zip(inputs, self.parts) if kind == "one_hot"}
+        coded = [c for c in (self.encoding.vocab if self.encoding else ()) if self.encoding.values(c)]
+        inputs = [f"__part{i}" for i in range(len(self.numeric) + len(coded))]
+        numbers, slots = inputs[:len(self.numeric)], inputs[len(self.numeric):]
+        centres = self.scaler.means[:len(numbers)] if self.scaler else [0.0] * len(numbers)
+        wide = df.select(
+            *out, *[(col(c).cast("double") - F.lit(m or 0.0)).alias(name) for name, c, m in zip(numbers, self.numeric, centres)],
+            *[col(c).cast("string").alias(f"{name}_value") for name, c in zip(slots, coded)])
         if coded:
-            ranks = [f"{name}_rank" for name in coded]
+            vocab = [self.encoding.vocab[c] for c in coded]
+            ranks = [f"{name}_rank" for name in slots]
             wide = StringIndexerModel.from_arrays_of_labels(
-                list(coded.values()), inputCols=[f"{name}_value" for name in coded], outputCols=ranks,
+                vocab, inputCols=[f"{name}_value" for name in slots], outputCols=ranks,
                 handleInvalid="keep").transform(wide)
             # NULL and unseen values fare as the last rank, which the encoder drops.
-            last = {rank: len(values) - 1.0 for rank, values in zip(ranks, coded.values())}
+            last = {rank: len(values) - 1.0 for rank, values in zip(ranks, vocab)}
             wide = wide.withColumns({rank: F.least(F.col(rank), F.lit(k)) for rank, k in last.items()})
             sizes = df.sparkSession.createDataFrame([tuple(last.values())], ", ".join(f"{r} double" for r in ranks))
-            wide = OneHotEncoder(inputCols=ranks, outputCols=list(coded)).fit(sizes).transform(wide)
-        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(wide)
-        return assembled.drop(*inputs, *[name + end for name in coded for end in ("_value", "_rank")])
+            wide = OneHotEncoder(inputCols=ranks, outputCols=slots).fit(sizes).transform(wide)
+        if not inputs:
+            return wide.withColumn("features", array_to_vector(F.array().cast("array<double>")))
+        made = VectorAssembler(inputCols=inputs, outputCol="features").transform(wide)
+        made = made.select(*[c for c in made.columns if not c.startswith("__part")])
+        if self.scaler:
+            weights = np.array([1 / s if s else 0.0 for s in self.scaler.stds])
+            made = ElementwiseProduct(inputCol="features", outputCol="_scaled", scalingVec=Vectors.dense(weights)).transform(made)
+            made = made.drop("features").withColumnRenamed("_scaled", "features")
+            unseen = np.array([m or 0.0 for m in self.scaler.means]) * weights  # what the means make of an empty slot
+            unseen[:len(numbers)] = 0
+        if self.components:
+            made = _projected(made, self.components)
+        if self.scaler and self.shift:
+            missing = unseen @ self.components.loadings if self.components else unseen
+            made = made.withColumn("features", array_to_vector(
+                F.zip_with(vector_to_array("features"), F.lit(missing), lambda x, m: x - m)))
+        return made
 
 
 @dataclass
@@ -448,8 +456,8 @@ class FeaturePipeline:
 
     ``fit`` learns every stage from one table (vocabularies, means and
     deviations, components) with distributed aggregates; the result applies
-    them to other tables as column expressions, so a model fitted on a
-    training part can be replayed on a test part without leaking it.
+    them to other tables, so a model fitted on a training part can be replayed
+    on a test part without leaking it.
     """
 
     numeric: Sequence[str] = ()
@@ -459,44 +467,24 @@ class FeaturePipeline:
 
     def fit(self, df: DataFrame) -> FittedFeatures:
         require_numeric(df, self.numeric)
-        if self.standardize or self.components:
-            return self._fit_dense(df)
-        spec = FeatureSpec().add_numeric(*self.numeric)
-        parts: list[tuple[str, object]] = [("slot", e) for e in spec.exprs]
-        names = list(spec.names)
-        enc = None
-        if self.categorical:
-            enc = fit_one_hot(df, self.categorical)
-            for c in self.categorical:
-                names += enc.slot_names(c)
-                if enc.values(c):
-                    parts.append(("one_hot", c))
-        return FittedFeatures(names, parts, enc)
-
-    def _fit_dense(self, df: DataFrame) -> FittedFeatures:
-        enc = scaler = comps = None
+        enc = scaler = None
         if self.standardize:
             enc, scaler, _ = fit_encoding_and_scaler(df, self.numeric, self.categorical)
         elif self.categorical:
             enc = fit_one_hot(df, self.categorical)
-        if self.components:
-            slots = self._dense(enc, scaler, None)
-            comps = fit_pca(df, slots.names, slots.exprs, self.components)
-        return self._dense(enc, scaler, comps)
-
-    def _dense(self, enc: OneHotEncoding | None, scaler: Standardizer | None,
-               comps: Components | None) -> FittedFeatures:
+        fitted = self._fitted(enc, scaler, None)
+        if not self.components:
+            return fitted
+        slots = replace(fitted, shift=False).transform(df)  # a shift doesn't change a covariance
+        return self._fitted(enc, scaler, fit_pca(slots, fitted.names, self.components))
+
+    def _fitted(self, enc: OneHotEncoding | None, scaler: Standardizer | None,
+                comps: Components | None) -> FittedFeatures:
         """The features from their fitted stages."""
-        spec = FeatureSpec().add_numeric(*self.numeric)
-        for c in self.categorical:
-            spec.add_one_hot(enc, c)
-        names, exprs = list(spec.names), list(spec.exprs)
-        if scaler is not None:
-            exprs = scaler.columns(exprs)
+        names = [*self.numeric, *[n for c in self.categorical for n in enc.slot_names(c)]]
         if comps is not None:
-            exprs = comps.project(exprs)
-            names = [f"pc{j + 1}" for j in range(len(exprs))]
-        return FittedFeatures(names, [("slot", e) for e in exprs], enc, scaler, comps)
+            names = [f"pc{j + 1}" for j in range(comps.loadings.shape[1])]
+        return FittedFeatures(names, self.numeric, enc, scaler, comps)
 
     def save(self, spark: SparkSession, fitted: FittedFeatures, path: str) -> str:
         """Write standardised features that this pipeline fitted; fails if ``path`` exists."""
@@ -513,11 +501,40 @@ class FeaturePipeline:
         """Read features written by :meth:`save` of the same pipeline."""
         state = json.loads(spark.read.text(path).first().value)
         comps = state["components"]
-        return self._dense(
+        return self._fitted(
             OneHotEncoding(state["vocab"]), Standardizer(**state["scaler"]),
             comps and Components(comps["names"], np.array(comps["loadings"]), comps["explained"]))
 
 
+@dataclass
+class HashedFeatures:
+    """Features of columns with too many values to keep a name and a place for each.
+
+    Nothing is fitted.  A hash places every value of the ``categorical`` columns in one
+    of ``slots`` slots, and every ``numeric`` column in one of its own; a value that is
+    ``NULL`` has none.  With ``n`` values in all, one shares its slot with another at a
+    chance of about ``n / slots``, as long as that is small.
+    """
+
+    numeric: Sequence[str] = ()
+    categorical: Sequence[str] = ()
+    slots: int = 1 << 18
+
+    def transform(self, df: DataFrame, label: Column | None = None,
+                  keep: Sequence[str | Column] = ()) -> DataFrame:
+        """Model input for ``df``: ``keep`` columns, ``label`` and sparse ``features``."""
+        from pyspark.ml.feature import FeatureHasher
+
+        require_numeric(df, self.numeric)
+        out = [col(k) if isinstance(k, str) else k for k in keep]
+        if label is not None:
+            out.append(label.cast("double").alias("label"))
+        used = {f"__{c}": col(c).cast("double") for c in self.numeric}
+        used |= {f"__{c}": col(c).cast("string") for c in self.categorical}
+        wide = df.select(*out, *[x.alias(name) for name, x in used.items()])
+        return FeatureHasher(inputCols=list(used), outputCol="features", numFeatures=self.slots).transform(wide).drop(*used)
+
+
 # --------------------------------------------------------------------------
 # Splits
 # --------------------------------------------------------------------------

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.functions import col, complete_row, is_missing, percent, safe_corr
+from tabflow.functions.columns import ROUNDING
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -178,6 +180,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "skip") -> Data
     """``(a, b, r)`` for every ordered pair of ``cols``, diagonal included.
 
     Each row is expanded into one ``(i, j, x, y)`` row per unordered pair
+    (for hundreds of columns use :func:`wide_corr_matrix`)
     and the pairs are aggregated as groups, so the plan holds three
     co-moment buffers per group instead of three per pair in one huge
     aggregate; partial aggregation keeps the shuffle at one row per pair
@@ -205,6 +208,43 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "skip") -> Data
     )
 
 
+def wide_corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "skip") -> DataFrame:
+    """The result of :func:`corr_matrix` for hundreds of columns, computed at once.
+
+    Every partition sums the products of each row's values, their squares and the
+    marks of those that are there, in one matrix, so rows are neither multiplied nor
+    moved.  Of that matrix, nine times the size of the result, the Spark driver makes
+    the correlations: each pair skips its own missing rows.  Values are centred and
+    scaled by a pass before, which keeps the sums exact enough; a column that varies
+    by less than a millionth of its distance from its mean over a pair's rows counts
+    as constant there.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
+
+    names = list(cols)
+    inputs = [_corr_input(df, n, nulls) for n in names]
+    inputs = [F.when(~F.isnan(x), x) for x in inputs]
+    moments = df.agg(*[F.struct(F.avg(x), F.stddev_samp(x)) for x in inputs]).first()
+    slots = []
+    for x, (mean, sd) in zip(inputs, moments):
+        z = F.coalesce((x - F.lit(mean or 0.0)) / F.lit(sd or 1.0), F.lit(0.0))
+        slots += [z, z * z, x.isNotNull().cast("double")]
+    d = len(names)
+    vectors = MLUtils.convertVectorColumnsFromML(df.select(array_to_vector(F.array(*slots)).alias("v")), "v")
+    sums = RowMatrix(vectors, numCols=3 * d).computeGramianMatrix().toArray().reshape(d, 3, d, 3)
+    n, xy = sums[:, 2, :, 2], sums[:, 0, :, 0]
+    x, xx = sums[:, 0, :, 2], sums[:, 1, :, 2]  # over the rows where the column's partner is there too
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = xx - x * x / n
+        spread[spread <= 1e-12 * xx] = np.nan
+        r = (xy - x * x.T / n) / np.sqrt(spread * spread.T)
+    r = np.where(np.abs(r) > 1 - ROUNDING, np.sign(r), r)
+    rows = [(a, b, None if np.isnan(v) else float(v)) for a, row in zip(names, r) for b, v in zip(names, row)]
+    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
+
+
 def missing_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """``(table_name, column_name, n_rows, n_missing)`` for every column.
 

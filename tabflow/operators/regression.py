@@ -8,6 +8,7 @@ iterating.  Inputs carry a double ``label`` and a vector ``features``.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -17,16 +18,26 @@ from pyspark.sql import functions as F
 from tabflow.operators.evaluation import regression_metric_columns
 
 
-def fit_linear(train: DataFrame, solver: str = "auto") -> LinearRegressionModel:
+# For features too wide for the normal equations.
+MAX_ITER = 1000
+TOL = 1e-10
+
+
+def fit_linear(train: DataFrame, solver: str = "auto", max_iter: int = MAX_ITER,
+               tol: float = TOL) -> LinearRegressionModel:
     """Ordinary least squares with intercept and no regularisation.
 
-    ``auto`` solves the normal equations where Spark can hold them, and
-    iterates on wider features.
+    ``auto`` solves the normal equations where Spark can hold them (up to 4,096
+    features), and iterates on wider features.  A fit that uses up ``max_iter`` gives
+    a ``RuntimeWarning``.
     """
-    return LinearRegression(
+    model = LinearRegression(
         featuresCol="features", labelCol="label", regParam=0.0, elasticNetParam=0.0,
-        fitIntercept=True, solver=solver,
+        fitIntercept=True, solver=solver, maxIter=max_iter, tol=tol,
     ).fit(train)
+    if model.summary.totalIterations >= max_iter:
+        warnings.warn(f"the least-squares fit has not converged in {max_iter} iterations", RuntimeWarning, stacklevel=2)
+    return model
 
 
 def score(model: LinearRegressionModel, df: DataFrame, features: str = "features") -> DataFrame:

@@ -1,12 +1,14 @@
-"""SQL over DataFrames bound by name, and row numbering that scales with the groups."""
+"""SQL over DataFrames bound by name, row numbering that scales with the groups, and repeatable layouts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.functions import col, key_hash
 from tabflow.session import materialize
 
 
@@ -36,6 +38,18 @@ def sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
                 spark.catalog.dropTempView(name)
 
 
+def in_key_order(df: DataFrame, key: Sequence[str], rows_per_task: int = 1 << 17) -> DataFrame:
+    """The rows of ``df`` in partitions and an order that depend on nothing but the rows.
+
+    Fits that draw samples from each partition, or start from its first rows, then
+    give the same model however the input was laid out.  The rows go by a hash of
+    ``key``, which also mixes them, so no task gets a run of similar ones; rows that
+    agree in the key should be alike.
+    """
+    n = max(1, ceil(df.count() / rows_per_task))
+    return df.repartition(n, *[col(k) for k in key]).sortWithinPartitions(key_hash(key, 0), *[col(k) for k in key])
+
+
 def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "idx",
                   slices: int | None = None, dtype: str = "int") -> DataFrame:
     """Add ``name``: 0, 1, 2, ... per value of ``group`` in the given order.

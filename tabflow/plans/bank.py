@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -176,7 +177,8 @@ def bank_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call's coordinates on the top four components."""
     df = read_table(spark, data_dir, TABLE)
     fitted = RESPONSE_FEATURES.fit(df)
-    return df.select(KEY, *[e.alias(n) for n, e in zip(fitted.names, fitted.exprs)])
+    values = vector_to_array("features")
+    return fitted.transform(df, keep=[KEY]).select(KEY, *[values[j].alias(n) for j, n in enumerate(fitted.names)])
 
 
 def fit_response_model(df: DataFrame, features: FeaturePipeline = RESPONSE_FEATURES):

@@ -54,7 +54,7 @@ def _species(names, c):
 
 def tree_scored(df: DataFrame):
     rows, names = prepared(df)
-    model = classification.fit_tree(rows.filter(F.col("split") == "train"), TREE_DEPTH, SEED)
+    model = classification.fit_tree(rows.filter(F.col("split") == "train"), TREE_DEPTH, SEED, key=[KEY])
     return model, classification.classify(model, rows), names
 
 
@@ -88,7 +88,7 @@ def iris_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train = rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=2) as pool:
-            tree = pool.submit(classification.fit_tree, train, TREE_DEPTH, SEED)
+            tree = pool.submit(classification.fit_tree, train, TREE_DEPTH, SEED, key=[KEY])
             logit = pool.submit(classification.fit_logistic, train, family="multinomial")
             models = {"tree": tree.result(), "logistic": logit.result()}
     finally:

@@ -66,7 +66,7 @@ def segment_features(df: DataFrame):
 
 def fit_segments(df: DataFrame, k: int = K):
     prepared, names = segment_features(df)
-    model = clustering.fit_kmeans(prepared, k, SEED)
+    model = clustering.fit_kmeans(prepared, k, SEED, key=[KEY])
     return model, clustering.assign(model, prepared), names
 
 
@@ -107,7 +107,7 @@ def gym_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep(df: DataFrame, ks=SWEEP):
     """Fit k-means for every k over features prepared once; ``(sizes, centres)``."""
     prepared, names = segment_features(df)
-    return clustering.sweep_k(prepared, ks, SEED, names)
+    return clustering.sweep_k(prepared, ks, SEED, names, key=[KEY])
 
 
 def gym_segments_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

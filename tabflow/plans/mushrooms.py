@@ -213,26 +213,28 @@ def live_shares_frame(spark: SparkSession, shards_path: str,
 
 def live_shares(spark: SparkSession, shards_path: str, checkpoint: str, sink: str = "console",
                 every: str | None = "3 seconds", available_now: bool = False,
-                max_files: int | None = None, query_name: str | None = None) -> StreamingQuery:
+                max_files: int | None = None, query_name: str | None = None,
+                result_path: str | None = None) -> StreamingQuery:
     """Keep the poisonous and edible shares current while shards arrive.
 
     Emits the whole one-row result on each trigger with new data (complete
     mode).  The checkpoint records consumed files and the running counts, so
     after a stop the query resumes and every file counts exactly once; a
-    file arriving late is counted like any other.
+    file arriving late is counted like any other.  ``result_path`` keeps the
+    result as files, see :func:`tabflow.streaming.publish`.
     """
     return publish(live_shares_frame(spark, shards_path, max_files), checkpoint, sink=sink,
-                   every=every, available_now=available_now, query_name=query_name)
+                   every=every, available_now=available_now, query_name=query_name, result_path=result_path)
 
 
 def live_attribute_shares(spark: SparkSession, shards_path: str, checkpoint: str,
                           sink: str = "console", every: str | None = "3 seconds",
                           available_now: bool = False, max_files: int | None = None,
-                          query_name: str | None = None) -> StreamingQuery:
+                          query_name: str | None = None, result_path: str | None = None) -> StreamingQuery:
     """Keep the class shares of every attribute value current while shards arrive."""
     stream = shard_stream(spark, shards_path, max_files)
     return publish(attribute_shares(stream, SHARD_CLASS), checkpoint, sink=sink, every=every,
-                   available_now=available_now, query_name=query_name)
+                   available_now=available_now, query_name=query_name, result_path=result_path)
 
 
 # --------------------------------------------------------------------------

@@ -6,6 +6,8 @@ separate rows everywhere and always fall in the same split part.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,18 +197,24 @@ def select_model(df: DataFrame, penalties=PENALTIES, folds: int = FOLDS, seed: i
     """
     names = [str(k) for k in range(folds)]
     rows = assign_split(complete(df), [KEY], [1.0] * folds, seed, names, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def grade(fold: str) -> list[int]:
+        """Correct predictions in one fold for each penalty."""
+        train = rows.filter(F.col("fold") != fold)
+        spec = feature_spec(fit_one_hot(train, CATEGORIES))
+        known = prepare(train, spec, col(LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
+        held_out = prepare(rows.filter(F.col("fold") == fold), spec, col(LABEL))
+        try:
+            models = [classification.fit_logistic(known, penalty=p) for p in penalties]
+            return [classification.classify(m, held_out).filter(F.col("label") == F.col("prediction")).count()
+                    for m in models]
+        finally:
+            known.unpersist()
+
     try:
-        hits = {p: 0 for p in penalties}
         n = rows.count()
-        for fold in names:
-            train = rows.filter(F.col("fold") != fold)
-            spec = feature_spec(fit_one_hot(train, CATEGORIES))
-            known = prepare(train, spec, col(LABEL)).persist(StorageLevel.MEMORY_AND_DISK)
-            held_out = prepare(rows.filter(F.col("fold") == fold), spec, col(LABEL))
-            for p in penalties:
-                scored = classification.classify(classification.fit_logistic(known, penalty=p), held_out)
-                hits[p] += scored.filter(F.col("label") == F.col("prediction")).count()
-            known.unpersist()
+        with ThreadPoolExecutor(max_workers=folds) as pool:  # the folds' jobs run side by side
+            hits = dict(zip(penalties, map(sum, zip(*pool.map(grade, names)))))
         best = max(penalties, key=lambda p: (hits[p], p))
         spec = feature_spec(fit_one_hot(rows, CATEGORIES))
         model = classification.fit_logistic(prepare(rows, spec, col(LABEL)), penalty=best)

@@ -35,6 +35,13 @@ IDENTIFIED_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()), *FEED
 # Statement that the live hourly counts run over the named stream.
 HOURLY_SQL = "SELECT hour, count(*) AS n_tweets FROM tweets GROUP BY hour"
 
+
+def _clean_sql(column: str) -> str:
+    """DuckDB expression of :func:`clean_word`."""
+    return (f"nullif(translate(trim({column}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), "
+            "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')")
+
+
 _DUCK_TIME = """coalesce(try_strptime(date, '%a %b %d %H:%M:%S %z %Y'),
                 timezone('UTC', try_strptime(date, '%Y-%m-%dT%H:%M:%SZ')))"""
 
@@ -44,6 +51,26 @@ SELECT date_trunc('hour', timezone('UTC', {_DUCK_TIME})) AS hour, COUNT(DISTINCT
 FROM tweets GROUP BY 1
 """
 
+# Reference SQL: every tweet once, cleaned.
+CLEAN_TWEETS_SQL = f"""
+WITH t AS (SELECT DISTINCT tweet_id, msg, date, source, isRetweeted, user_id, followers FROM tweets),
+c AS (SELECT *, timezone('UTC', {_DUCK_TIME}) AS instant, {_clean_sql('source')} AS client, {_clean_sql('isRetweeted')} AS again
+      FROM t)
+SELECT tweet_id, CAST(instant AS DATE) AS day, instant AS posted, user_id, followers, client,
+       CASE again WHEN 'true' THEN true WHEN 'false' THEN false END AS is_retweet, msg
+FROM c
+"""
+
+# Reference SQL: followers of each author now, and gained since the oldest tweet that tells.
+AUTHORS_SQL = """
+WITH t AS (SELECT DISTINCT tweet_id, user_id, followers FROM tweets)
+SELECT user_id, COUNT(*) AS n_tweets, MAX(tweet_id) AS last_tweet_id,
+       arg_max(followers, tweet_id) FILTER (followers IS NOT NULL) AS followers,
+       arg_max(followers, tweet_id) FILTER (followers IS NOT NULL)
+         - arg_min(followers, tweet_id) FILTER (followers IS NOT NULL) AS gained
+FROM t GROUP BY user_id
+"""
+
 # Reference SQL: the ten most used hashtags of each UTC day.
 HASHTAG_TRENDS_SQL = f"""
 WITH t AS (SELECT DISTINCT tweet_id, user_id, CAST(timezone('UTC', {_DUCK_TIME}) AS DATE) AS day,
@@ -128,24 +155,77 @@ def feed(spark: SparkSession, feed_path: str, max_files: int | None = None,
 
 def live_hourly_counts(spark: SparkSession, feed_path: str, checkpoint: str, statement: str = HOURLY_SQL,
                        sink: str = "console", every: str | None = "3 seconds", available_now: bool = False,
-                       max_files: int | None = None, query_name: str | None = None) -> StreamingQuery:
+                       max_files: int | None = None, query_name: str | None = None,
+                       result_path: str | None = None) -> StreamingQuery:
     """Keep the result of an SQL ``statement`` over the stream ``tweets`` current.
 
     The stream has each tweet once, with ``hour``: the start of its UTC hour,
-    NULL without a usable date.  By default tweets are counted per hour.  Ids
-    stay in the state for good, because a copy may arrive however late; keep a
-    long feed's state in RocksDB.
+    NULL without a usable date.  By default tweets are counted per hour.
     """
-    stream = feed(spark, feed_path, max_files, IDENTIFIED_SCHEMA)
+    stream = without_copies(spark, feed_path, max_files)
     seconds = F.unix_seconds(posted_at(F.col("date")))
     hours = stream.withColumn("hour", F.timestamp_seconds(F.floor(seconds / 3600) * 3600))
-    result = sql(spark, statement, tweets=hours.dropDuplicates(["tweet_id"]))
-    return publish(result, checkpoint, sink=sink, every=every, available_now=available_now, query_name=query_name)
+    result = sql(spark, statement, tweets=hours)
+    return publish(result, checkpoint, sink=sink, every=every, available_now=available_now, query_name=query_name,
+                   result_path=result_path)
+
+
+def without_copies(spark: SparkSession, feed_path: str, max_files: int | None = None) -> DataFrame:
+    """The feed as a stream that has each tweet once.
+
+    Ids stay in the state for good, because a copy may arrive however late; keep a
+    long feed's state in RocksDB.
+    """
+    return feed(spark, feed_path, max_files, IDENTIFIED_SCHEMA).dropDuplicates(["tweet_id"])
+
+
+def clean_word(text: Column) -> Column:
+    """A word without surrounding white space, in lower case; NULL if nothing is left."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    return F.nullif(F.translate(F.btrim(text, F.lit(" \t\n\x0b\x0c\r")), upper, lower), F.lit(""))
+
+
+def land_clean_tweets(spark: SparkSession, feed_path: str, table_path: str, checkpoint: str,
+                      every: str | None = "3 seconds", available_now: bool = False,
+                      max_files: int | None = None) -> StreamingQuery:
+    """Land every tweet of the feed once in a typed Parquet table with a folder for each UTC day."""
+    posted = posted_at(F.col("date"))
+    retweeted = clean_word(F.col("isRetweeted"))
+    clean = without_copies(spark, feed_path, max_files).select(
+        "tweet_id", F.date_from_unix_date(F.floor(F.unix_seconds(posted) / 86400).cast("int")).alias("day"),
+        posted.alias("posted"), "user_id", "followers", clean_word(F.col("source")).alias("client"),
+        F.when(retweeted == "true", True).when(retweeted == "false", False).alias("is_retweet"), "msg")
+    return land_parquet(clean, table_path, checkpoint, every=every, available_now=available_now, partition_by=["day"])
+
+
+def read_clean_tweets(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that :func:`land_clean_tweets` fills."""
+    return spark.read.parquet(table_path).select(
+        "tweet_id", F.col("day").cast("date").alias("day"), "posted", "user_id", "followers", "client",
+        "is_retweet", "msg")
+
+
+def live_authors(spark: SparkSession, feed_path: str, checkpoint: str, result_path: str,
+                 every: str | None = "3 seconds", available_now: bool = False,
+                 max_files: int | None = None) -> StreamingQuery:
+    """Keep each author's followers, and how many were gained, current while tweets arrive.
+
+    A larger ``tweet_id`` is a newer tweet, whatever the order of arrival; tweets
+    without a follower count say nothing about followers.  The table is replaced as
+    a whole with every batch, see :func:`tabflow.streaming.read_result`.
+    """
+    known = F.when(F.col("followers").isNotNull(), F.col("tweet_id"))
+    now = F.max_by("followers", known)
+    authors = without_copies(spark, feed_path, max_files).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_tweets"), F.max("tweet_id").alias("last_tweet_id"), now.alias("followers"),
+        (now - F.min_by("followers", known)).alias("gained"))
+    return publish(authors, checkpoint, every=every, available_now=available_now, result_path=result_path)
 
 
 def live_count(spark: SparkSession, feed_path: str, checkpoint: str, sink: str = "console",
                every: str | None = "3 seconds", available_now: bool = False,
-               max_files: int | None = None, query_name: str | None = None) -> StreamingQuery:
+               max_files: int | None = None, query_name: str | None = None,
+               result_path: str | None = None) -> StreamingQuery:
     """Running count of tweets that carry a follower count.
 
     ``total`` counts non-NULL ``followers`` values (absent, non-integer and
@@ -153,7 +233,7 @@ def live_count(spark: SparkSession, feed_path: str, checkpoint: str, sink: str =
     """
     counts = running_count(feed(spark, feed_path, max_files), "followers", "total")
     return publish(counts, checkpoint, sink=sink, every=every,
-                   available_now=available_now, query_name=query_name)
+                   available_now=available_now, query_name=query_name, result_path=result_path)
 
 
 def land_feed(spark: SparkSession, feed_path: str, table_path: str, checkpoint: str,

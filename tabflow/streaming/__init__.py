@@ -5,12 +5,13 @@
 - :func:`conform`: hold a stream to declared field names and types.
 - :func:`running_count`, and :func:`tabflow.operators.profiling.class_shares`
   unchanged: running aggregates whose state is one row.
-- :func:`publish`: emit the whole result on every trigger with new data.
+- :func:`publish`: emit the whole result on every trigger with new data, on
+  display or kept as files; :func:`read_result`: the latest one kept.
 - :func:`land_parquet`: append each micro-batch to a Parquet table,
   exactly once per file across restarts.
 """
 
-from tabflow.streaming.sinks import drain, land_parquet, publish
+from tabflow.streaming.sinks import drain, land_parquet, publish, read_result
 from tabflow.streaming.sources import conform, running_count, stream_json, stream_parquet
 
 __all__ = [
@@ -18,6 +19,7 @@ __all__ = [
     "drain",
     "land_parquet",
     "publish",
+    "read_result",
     "running_count",
     "stream_json",
     "stream_parquet",

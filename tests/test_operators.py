@@ -346,7 +346,7 @@ def test_text_in_numeric_features_fails_early(spark):
 
 
 def test_one_hot_vectors_match_slot_expressions(spark):
-    from tabflow.operators.features import FeaturePipeline
+    from tabflow.operators.features import FeaturePipeline, FeatureSpec
 
     # 120 categories with distinct frequencies, plus a numeric column.
     train = spark.range(7260).select(
@@ -357,9 +357,64 @@ def test_one_hot_vectors_match_slot_expressions(spark):
     wide = FeaturePipeline(numeric=["x"], categorical=["c"]).fit(train)
     k = len(wide.encoding.vocab["c"])
     assert k > 100 and len(wide.names) == 1 + (k - 1)
-    a = {(r.c, r.x): r.features for r in probe.select("c", "x", wide.array().alias("features")).collect()}
+    slots = FeatureSpec().add_numeric("x").add_one_hot(wide.encoding, "c").array()
+    a = {(r.c, r.x): r.features for r in probe.select("c", "x", slots.alias("features")).collect()}
     b = {(r.c, r.x): r.features.toArray().tolist()
          for r in wide.transform(probe, keep=["c", "x"]).collect()}
     assert a == b
     assert b[("never", 1.0)] == [1.0] + [0.0] * (k - 1)
     assert b[(None, 2.0)] == [2.0] + [0.0] * (k - 1)
+
+
+def test_plans_do_not_grow_with_the_categories(spark):
+    from tabflow.operators.features import FeaturePipeline
+
+    sizes = []
+    for n in (5, 500):
+        df = spark.range(5000).select(F.concat(F.lit("v"), (F.col("id") % n).cast("string")).alias("c"),
+                                      F.rand(1).alias("x"), (F.col("id") % 3).cast("string").alias("d"))
+        fitted = FeaturePipeline(["x"], ["c", "d"], standardize=True, components=2).fit(df)
+        query = fitted.transform(df)._jdf.queryExecution()
+        sizes.append(len(df._sc._jvm.PythonSQLUtils.explainString(query, "simple")))
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+def test_columns_of_many_values_are_hashed(spark):
+    from tabflow.operators.classification import classify, fit_logistic
+    from tabflow.operators.features import HashedFeatures
+
+    # Each of 100,000 made-up users answers the same way every time.
+    users = spark.range(300_000).select(
+        F.pmod(F.xxhash64(F.col("id") % 100_000), F.lit(10**12)).cast("string").alias("user"), F.lit(1.0).alias("x"))
+    answer = F.xxhash64("user", F.lit("a")) % 2 == 0
+    features = HashedFeatures(numeric=["x"], categorical=["user"], slots=1 << 20)
+    rows = features.transform(users, label=answer)
+    scored = classify(fit_logistic(rows, max_iter=20, penalty=1e-9), rows)
+    # A user shares a slot with another one with a chance of 9%, and half of those agree.
+    assert scored.where("label = prediction").count() > 0.94 * 300_000
+    missing = spark.createDataFrame([(None, 2.0)], "user string, x double")
+    assert features.transform(missing).first().features.numNonzeros() == 1
+
+
+def test_correlations_of_wide_tables_skip_missing_pairs(spark, sf001):
+    from tabflow.operators.profiling import corr_matrix, wide_corr_matrix
+    from tabflow.plans import bank
+
+    def table(df):
+        return {(r.a, r.b): r.r for r in df.collect()}
+
+    calls = spark.read.parquet(f"{sf001}/bank_calls.parquet").withColumns({
+        "age": F.when(F.col("call_id") % 3 > 0, F.col("age")),
+        "euribor3m": F.when(F.col("call_id") % 5 > 0, F.col("euribor3m")).otherwise(float("nan")),
+        "big": 1.7e9 + F.col("duration") / 100, "constant": F.lit(7.1), "empty": F.lit(None).cast("double"),
+        "half": F.when(F.col("call_id") % 3 > 0, F.lit(2.5)).otherwise(F.col("duration"))})
+    cols = [*bank.NUMERIC, "big", "constant", "empty", "half"]
+    for nulls in ("skip", "zero"):
+        plain, wide = table(corr_matrix(calls, cols, nulls)), table(wide_corr_matrix(calls, cols, nulls))
+        assert set(plain) == set(wide)
+        for pair, r in plain.items():
+            assert wide[pair] == (None if r is None else pytest.approx(r, abs=1e-6)), pair
+    many = spark.range(2000).select(*[(F.rand(k) + F.col("id") / 2000 * (k % 2)).alias(f"c{k}") for k in range(200)])
+    found = table(wide_corr_matrix(many, many.columns))
+    assert len(found) == 40_000 and all(found[c, c] == 1 for c in many.columns)
+    assert found["c1", "c3"] > 0.4 > abs(found["c0", "c2"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabflow.operators.profiling import class_shares
 from tabflow.plans import mushrooms, tweets
 from tabflow.sources import read_parquet
-from tabflow.streaming import drain
+from tabflow.streaming import drain, read_result
 
 
 def _name(prefix: str) -> str:
@@ -155,3 +155,48 @@ def test_a_failing_stream_raises_to_its_caller(spark, scratch):
     with pytest.raises(RuntimeError, match="made-up failure"):
         drain(tweets.live_hourly_counts(spark, feed, os.path.join(scratch, "ckpt"), broken, sink="memory",
                                         query_name=_name("broken")))
+
+
+def test_results_outlive_a_restart_without_new_files(spark, scratch):
+    feed, shards = os.path.join(scratch, "feed"), os.path.join(scratch, "shards")
+    # Made-up tweets for the test; the last one is a copy.
+    rows = [(k, k % 4, "2026-06-01T10:59:59Z", 10 * k if k % 3 else None) for k in range(40)]
+    df = spark.createDataFrame([*rows, rows[7]], "tweet_id long, user_id long, date string, followers long")
+    df.repartition(4).write.json(os.path.join(feed, "a"))
+    mushrooms.stage_shards(_specimens(spark, 60, 0), shards)
+    for live, source in ((tweets.live_count, f"{feed}/*"), (tweets.live_hourly_counts, f"{feed}/*"),
+                         (tweets.live_authors, f"{feed}/*"), (mushrooms.live_shares, shards),
+                         (mushrooms.live_attribute_shares, shards)):
+        result, ckpt = (os.path.join(scratch, f"{live.__name__}-{kind}") for kind in ("result", "state"))
+        assert read_result(spark, result) is None
+        drain(live(spark, source, ckpt, result_path=result, max_files=1))
+        first = sorted(map(str, read_result(spark, result).collect()))
+        assert first
+        assert len([f for f in os.listdir(result) if f.startswith("result-")]) == 2  # of four batches or more
+        drain(live(spark, source, ckpt, result_path=result))
+        assert sorted(map(str, read_result(spark, result).collect())) == first
+    df.where("tweet_id < 3").write.json(os.path.join(feed, "b"))
+    drain(tweets.live_count(spark, f"{feed}/*", os.path.join(scratch, "live_count-state"),
+                            result_path=os.path.join(scratch, "live_count-result")))
+    assert read_result(spark, os.path.join(scratch, "live_count-result")).first().total == 27 + 2
+
+
+def test_half_a_result_is_not_read(spark, scratch):
+    spark.range(3).write.parquet(os.path.join(scratch, "result-000000000001-a"))
+    spark.range(9).write.parquet(os.path.join(scratch, "result-000000000002-b"))
+    os.remove(os.path.join(scratch, "result-000000000002-b", "_SUCCESS"))
+    assert read_result(spark, scratch).count() == 3
+
+
+def test_clean_tweets_are_landed_once_across_a_restart(spark, scratch):
+    feed, table, ckpt = (os.path.join(scratch, name) for name in ("feed", "table", "state"))
+    # Made-up tweets for the test.
+    rows = [(1, "2026-06-01T23:59:59Z", " Web\t", "TRUE"), (2, "never", "", "maybe"), (3, "2026-06-02T00:00:00Z", None, "false ")]
+    df = spark.createDataFrame(rows, "tweet_id long, date string, source string, isRetweeted string")
+    df.write.json(os.path.join(feed, "a"))
+    drain(tweets.land_clean_tweets(spark, f"{feed}/*", table, ckpt))
+    df.write.json(os.path.join(feed, "b"))  # the whole feed again
+    drain(tweets.land_clean_tweets(spark, f"{feed}/*", table, ckpt))
+    got = {r.tweet_id: (str(r.day), r.client, r.is_retweet) for r in tweets.read_clean_tweets(spark, table).collect()}
+    assert got == {1: ("2026-06-01", "web", True), 2: ("None", None, None), 3: ("2026-06-02", None, False)}
+    assert tweets.read_clean_tweets(spark, table).count() == 3
