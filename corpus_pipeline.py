@@ -4,7 +4,7 @@ Bad documents go, one document of each near-duplicate group stays, credentials
 are masked, sources are mixed to their target weights, and the result is packed
 into sequences of equal length.  Every step is written as Parquet to the shared
 folder in ``spark.checkpoint.dir`` and read again by the next, so a lost executor
-never costs more than one step.
+never costs more than one step, and removed once the next step is written.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm import mixing, packing, quality, secret_scan, simhash
-from tabflow.session import scratch_path
+from tabflow.session import discard, scratch_path
 from tabflow.sources import read_table, write_parquet
 
 MIX_WEIGHTS = (3, 1, 2)  # of the sources in code point order, in turn
@@ -56,7 +56,10 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all steps to the documents table in ``data_dir``; returns the packed pieces."""
-    docs = read_table(spark, data_dir, "documents")
+    docs, before = read_table(spark, data_dir, "documents"), None
     for name, step in STAGES:
-        docs = spark.read.parquet(write_parquet(step(spark, docs, data_dir), scratch_path(spark, name)))
+        path = write_parquet(step(spark, docs, data_dir), scratch_path(spark, name))
+        if before:
+            discard(spark, before)  # read for the last time
+        docs, before = spark.read.parquet(path), path
     return docs

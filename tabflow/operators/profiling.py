@@ -214,23 +214,30 @@ def wide_corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "skip") ->
     Every partition sums the products of each row's values, their squares and the
     marks of those that are there, in one matrix, so rows are neither multiplied nor
     moved.  Of that matrix, nine times the size of the result, the Spark driver makes
-    the correlations: each pair skips its own missing rows.  Values are centred and
-    scaled by a pass before, which keeps the sums exact enough; a column that varies
+    the correlations: each pair skips its own missing rows.  Values are centred by a
+    pass before, which keeps the sums exact enough; a column that varies
     by less than a millionth of its distance from its mean over a pair's rows counts
     as constant there.
     """
     from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
     from pyspark.mllib.linalg.distributed import RowMatrix
     from pyspark.mllib.util import MLUtils
 
     names = list(cols)
+    schema = "a string, b string, r double"
+    if df.isEmpty():
+        return df.sparkSession.createDataFrame([(a, b, None) for a in names for b in names], schema)
     inputs = [_corr_input(df, n, nulls) for n in names]
     inputs = [F.when(~F.isnan(x), x) for x in inputs]
-    moments = df.agg(*[F.struct(F.avg(x), F.stddev_samp(x)) for x in inputs]).first()
+    there = [x.isNotNull().cast("double") for x in inputs]
+    filled = array_to_vector(F.array(*[F.coalesce(x, F.lit(0.0)) for x in inputs], *there))
+    mean = df.agg(Summarizer.mean(filled)).first()[0]
+    centres = np.array(mean[:len(names)]) / np.maximum(mean[len(names):], 1e-300)
     slots = []
-    for x, (mean, sd) in zip(inputs, moments):
-        z = F.coalesce((x - F.lit(mean or 0.0)) / F.lit(sd or 1.0), F.lit(0.0))
-        slots += [z, z * z, x.isNotNull().cast("double")]
+    for x, m, centre in zip(inputs, there, centres.tolist()):
+        z = F.coalesce(x - F.lit(centre), F.lit(0.0))
+        slots += [z, z * z, m]
     d = len(names)
     vectors = MLUtils.convertVectorColumnsFromML(df.select(array_to_vector(F.array(*slots)).alias("v")), "v")
     sums = RowMatrix(vectors, numCols=3 * d).computeGramianMatrix().toArray().reshape(d, 3, d, 3)
@@ -242,7 +249,7 @@ def wide_corr_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "skip") ->
         r = (xy - x * x.T / n) / np.sqrt(spread * spread.T)
     r = np.where(np.abs(r) > 1 - ROUNDING, np.sign(r), r)
     rows = [(a, b, None if np.isnan(v) else float(v)) for a, row in zip(names, r) for b, v in zip(names, row)]
-    return df.sparkSession.createDataFrame(rows, "a string, b string, r double")
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def missing_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:

@@ -53,3 +53,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to the shared scratch folder and read it back.
+
+    Unlike a checkpoint, a table has a size that Spark knows when it plans a join.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as Spark's own readers see them."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    folder, fs = hadoop_path(spark, path)
+    fs.delete(folder, True)

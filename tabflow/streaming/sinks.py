@@ -15,6 +15,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabflow.session import discard, hadoop_path
+
 DEFAULT_TRIGGER = "3 seconds"
 
 
@@ -67,21 +69,14 @@ def _result_writer(path: str):
         result.write.mode("errorifexists").parquet(target)
         written.append(target)
         if len(written) > 2:
-            old, fs = _hadoop_path(result.sparkSession, written.pop(0))
-            fs.delete(old, True)
+            discard(result.sparkSession, written.pop(0))
 
     return write
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """A path and its file system, as Spark's own readers see them."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-
 def read_result(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest complete result that :func:`publish` has kept under ``path``; None before the first."""
-    done, fs = _hadoop_path(spark, f"{path.rstrip('/')}/result-*/_SUCCESS")
+    done, fs = hadoop_path(spark, f"{path.rstrip('/')}/result-*/_SUCCESS")
     complete = sorted(str(f.getPath().getParent()) for f in fs.globStatus(done) or [])
     return spark.read.parquet(complete[-1]) if complete else None
 

@@ -418,3 +418,4 @@ def test_correlations_of_wide_tables_skip_missing_pairs(spark, sf001):
     found = table(wide_corr_matrix(many, many.columns))
     assert len(found) == 40_000 and all(found[c, c] == 1 for c in many.columns)
     assert found["c1", "c3"] > 0.4 > abs(found["c0", "c2"])
+    assert set(table(wide_corr_matrix(calls.limit(0), cols)).values()) == {None}
