@@ -19,8 +19,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.session import scratch_path
-from tabflow.sources import read_table, write_parquet
+from tabflow.session import stored
+from tabflow.sources import read_table
 
 PAGE = 32 << 20  # bytes of text that one page of a bucket holds
 
@@ -30,12 +30,6 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, so that Spark knows its size."""
-    spark = df.sparkSession
-    return spark.read.parquet(write_parquet(df, scratch_path(spark, name)))
-
-
 def split_buckets(keys: DataFrame, page: int = PAGE) -> DataFrame:
     """Place keys in buckets of at most ``page`` bytes: ``(key, depth, prefix, pages)``.
 
@@ -60,7 +54,7 @@ def split_buckets(keys: DataFrame, page: int = PAGE) -> DataFrame:
             overfull, fitting = None, keyed
         else:
             sizes = keyed.groupBy("prefix").agg((F.sum("bytes") > page).alias("overfull"))
-            marked = _stored(keyed.join(sizes, "prefix"), "exact-buckets")
+            marked = stored(keyed.join(sizes, "prefix"), "exact-buckets")
             overfull, fitting = marked.where("overfull"), marked.where("not overfull")
         placed = placed.union(fitting.select("key", F.lit(depth), "prefix", F.lit(1)))
         if overfull is None or overfull.isEmpty():
@@ -81,12 +75,12 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pag
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), body.alias("text"))
     rows = rows.select("doc_id", "text", text_key(F.col("text")).cast("bigint").alias("key"),
                        F.sha2("text", 256).alias("text_sha256"))
-    entries = _stored(rows.select("doc_id", "key", "text_sha256", F.octet_length("text").alias("bytes")),
+    entries = stored(rows.select("doc_id", "key", "text_sha256", F.octet_length("text").alias("bytes")),
                       "exact-entries")
-    repeated = _stored(
+    repeated = stored(
         entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("bytes") + 16).alias("bytes"))
         .where("n > 1").drop("n"), "exact-keys")
-    directory = _stored(split_buckets(repeated, page), "exact-directory")
+    directory = stored(split_buckets(repeated, page), "exact-directory")
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism,
                 ceil((repeated.agg(F.sum("bytes")).first()[0] or 0) / page))
 
@@ -105,7 +99,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pag
         .select("doc_id", "keep_id", "group_size", "first", "text_sha256", "key", "pages",
                 F.when(F.col("first") & (F.col("pages") > 1), F.col("text")).alias("head"))
     )
-    compared = _stored(compared, "exact-pages")
+    compared = stored(compared, "exact-pages")
 
     chains = compared.where("pages > 1")
     merged = chains.where("first").groupBy("key", "head").agg(

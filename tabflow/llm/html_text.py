@@ -6,14 +6,15 @@ starts where the sum surges and ends where it dives, and the text between is
 kept.  Menus, footers, adverts, forms and reader comments are recognised by
 their elements, roles and class names and leave a stretch of empty lines, which
 makes the sum dive at their edges, unless they stand between blocks of one
-container.  Where an article or main element bounds the text, all of its lines
-that are not beside the article are kept, links included.
+container.  Where the text so found lies in an article or main element, this bounds it:
+all of its lines that are not beside the article are kept, links included.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -27,14 +28,11 @@ from tabflow.sources import read_table
 WINDOW = 3
 SURGE = 80  # characters in a window that only running text reaches
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|math|object)"
-    r"\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+_ATTRIBUTES = re.compile(r"""(?:[^>"'=]|=\s*+(?:"[^"]*"|'[^']*')?|["'])*+>""")
+#: Elements whose content is no text of the page.
+_RAW = {t: re.compile(rf"</{t}\s*>", re.IGNORECASE) for t in
+        "script style noscript template textarea title svg iframe select math object".split()}
 _NAMED = re.compile(r"\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?",
                     re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
@@ -88,53 +86,127 @@ IN_MAIN = -1
 GAP = [Line("", 0, 0)] * WINDOW
 
 
-def _beside(tag: str, attrs: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the page's article."""
+class Tag(NamedTuple):
+    """A piece of markup: its place, and for a start or end tag its name and attributes."""
+
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def markup(html: str) -> Iterator[Tag]:
+    """Tags, comments and elements without text, in order; the time grows with the page's length only."""
+    at, quoted = 0, True
+    while (at := html.find("<", at)) >= 0:
+        if html.startswith("<!--", at):
+            end = html.find("-->", at + 4)
+            yield Tag(at, at := end + 3 if end >= 0 else len(html))
+            continue
+        found = _TAG.match(html, at)
+        if not found and html[at + 1:at + 2] not in ("!", "?", "/"):
+            at += 1
+            continue
+        ends = _ATTRIBUTES.match(html, found.end()) if found and quoted else None
+        if ends:
+            end = ends.end()
+        else:  # a quote that never closes holds for no tag after this one either
+            quoted = quoted and not found
+            end = html.find(">", at) + 1
+            if not end:
+                return
+        if not found:
+            yield Tag(at, at := end)
+            continue
+        name = found[2].lower()
+        if name in _RAW and not found[1]:
+            closing = _RAW[name].search(html, end)
+            yield Tag(at, at := closing.end() if closing else len(html))
+        else:
+            yield Tag(at, at := end, name, bool(found[1]), html[found.end():end - 1])
+
+
+PERHAPS, BESIDE, NEVER = 1, 2, 3
+
+
+def _beside(tag: str, attrs: str, in_article: bool) -> int:
+    """Whether an element holds something other than the page's article.
+
+    ``PERHAPS`` means that only a part of a class name says so, such as in
+    ``cookie-bar``, but also in ``has-sidebar``.  What is hidden or a reader's comment is
+    ``NEVER`` part of the article.
+    """
     if tag in ASIDE or (tag == "header" and not in_article):
-        return True
+        return BESIDE
     if not attrs or tag in ("html", "body"):
-        return False
+        return 0
+    found = 0
     for name, value in _NAMED.findall(attrs):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
+            return NEVER
         if name == "style":
             if "display:none" in value.replace(" ", ""):
-                return True
+                return NEVER
         elif name == "role":
             if value in ASIDE_ROLES:
-                return True
+                return BESIDE
         elif name in ("class", "id"):
-            words = set(_WORDS.findall(value))
-            if words & (COMMENT_WORDS if tag in ("article", "main") else ASIDE_WORDS):
-                return True
-            if "header" in words and not in_article:
-                return True
-    return False
+            marks = COMMENT_WORDS if tag in ("article", "main") else ASIDE_WORDS | ({"header"} if not in_article else set())
+            if COMMENT_WORDS & set(value.split()):
+                return NEVER
+            if marks & set(value.split()):
+                return BESIDE
+            if marks & set(_WORDS.findall(value)):
+                found = PERHAPS
+    return found
+
+
+class _Open(NamedTuple):
+    """An open element: whether it is skipped, the article outside it, and the containers of its text.
+
+    ``seen`` is the page's text before it, and ``articles`` the skipped articles before it.
+    """
+
+    tag: str
+    beside: int
+    outer: int
+    place: int
+    inner: int | None
+    next: int | None
+    direct: bool
+    seen: int
+    articles: int
 
 
 def page_lines(html: str) -> list[Line]:
-    """The page's text blocks in order; whatever stands beside the article is a gap of empty lines."""
+    """The page's text blocks in order; whatever stands beside the article is a gap of empty lines.
+
+    An element that seems to stand beside the article but holds most of the page's
+    text, and no article is outside it, is read after all.
+    """
+    lines, wrappers = _read_lines(html, frozenset())
+    return _read_lines(html, wrappers)[0] if wrappers else lines
+
+
+def _read_lines(html: str, wrappers: frozenset[int]) -> tuple[list[Line], frozenset[int]]:
+    """The lines, and the places of skipped elements that hold the article; ``wrappers`` are not skipped."""
     lines: list[Line] = []
     parts: list[str] = []
     weight = links = articles = article = 0
-    stack: list[tuple[str, bool, int, int]] = []  # open elements: tag, whether skipped, article outside, place
+    stack = [_Open("", 0, 0, -1, None, None, True, 0, 0)]
     open_tags: dict[str, int] = {}
-    skipped = 0
+    skipped = seen = passed = 0
+    left_out: list[tuple[int, int]] = []  # place and text of skipped elements that may hold the article
     at = 0
 
     def containers(of_text: bool) -> tuple[int, ...]:
         """The innermost container; for text right in it, which may be a paragraph, also the next one."""
-        found: list[int] = []
-        direct = of_text
-        for name, _, _, place in reversed(stack):
-            if name in TEXT_PARTS:
-                direct = direct and bool(found)
-            elif name not in INLINE:
-                found.append(place)
-            if found and (not direct or len(found) == 2):
-                break
-        return tuple(found or [-1])
+        top = stack[-1]
+        if top.inner is None:
+            return (-1,)
+        return (top.inner, top.next) if of_text and top.direct and top.next is not None else (top.inner,)
 
     def end_line() -> None:
         nonlocal weight
@@ -147,33 +219,36 @@ def page_lines(html: str) -> list[Line]:
 
     def pop() -> None:
         nonlocal skipped, links, article
-        tag, beside, outer, _ = stack.pop()
-        open_tags[tag] -= 1
-        if tag == "a":
+        top = stack.pop()
+        open_tags[top.tag] -= 1
+        if top.tag == "a":
             links -= 1
-        if beside:
+        if top.beside:
             skipped -= 1
-        if outer != article:
+            if top.beside == PERHAPS or (top.beside == BESIDE and passed > top.articles):
+                left_out.append((top.place, seen - top.seen))
+        if top.outer != article:
             end_line()
             lines.extend(GAP)
-            article = outer
-
-    for found in _MARKUP.finditer(html):
-        if not skipped and found.start() > at:
-            piece = html[at:found.start()]
-            parts.append(piece)
-            if not links:
-                weight += len(piece.strip())
-        at = found.end()
-        tag = found["tag"]
-        if tag is None:
+            article = top.outer
+
+    for found in markup(html):
+        if found.start > at:
+            piece = html[at:found.start]
+            size = 0 if links else len(piece.strip())
+            seen += size
+            if not skipped:
+                parts.append(piece)
+                weight += size
+        at = found.end
+        tag = found.name
+        if not tag:
             continue
-        tag = tag.lower()
         if tag not in INLINE:
             end_line()
-        if found["close"]:
+        if found.closes:
             if open_tags.get(tag):
-                while stack[-1][0] != tag:
+                while stack[-1].tag != tag:
                     pop()
                 pop()
             continue
@@ -184,27 +259,39 @@ def page_lines(html: str) -> list[Line]:
             ended = {"p"}
         if ended:
             depth = len(stack) - 1
-            while depth >= 0 and stack[depth][0] in INLINE:
+            while stack[depth].tag in INLINE:
                 depth -= 1
-            if depth >= 0 and stack[depth][0] in ended:
+            if stack[depth].tag in ended:
                 while len(stack) > depth:
                     pop()
-        beside = _beside(tag, found["attrs"], article != 0)
+        beside = 0 if at in wrappers else _beside(tag, found.attributes, article != 0)
         if beside and not skipped:
             lines.extend([Line("", 0, 0, containers(False))] * WINDOW)
-        stack.append((tag, beside, article, at))
+        inner, outer, direct = stack[-1].inner, stack[-1].next, stack[-1].direct
+        if tag in TEXT_PARTS:
+            direct = False
+        elif tag not in INLINE:
+            inner, outer, direct = at, inner, True
+        stack.append(_Open(tag, beside, article, at, inner, outer, direct, seen, passed))
         open_tags[tag] = open_tags.get(tag, 0) + 1
-        skipped += beside
+        skipped += bool(beside)
         links += tag == "a"
+        passed += bool(skipped and not beside and tag in ("article", "main"))
         if not skipped and (tag == "article" and article <= 0 or tag == "main" and not article):
             articles += tag == "article"
             article = articles if tag == "article" else IN_MAIN
             lines.extend(GAP)
+    piece = html[at:]
     if not skipped:
-        parts.append(html[at:])
-        weight += len(html[at:].strip())
+        parts.append(piece)
+        weight += len(piece.strip())
+    seen += len(piece.strip())
     end_line()
-    return lines
+    if any(x.article and x.weight for x in lines):
+        return lines, frozenset()
+    while len(stack) > 1:
+        pop()
+    return lines, frozenset(place for place, size in left_out if 2 * size > seen)
 
 
 def joined(lines: list[Line]) -> list[Line]:
@@ -249,18 +336,17 @@ def main_text(html: str | None) -> str:
     """The article of one page as blocks joined by newlines; empty if there is none."""
     if not html:
         return ""
-    lines = page_lines(html)
-    mass: dict[int, int] = {}
-    for line in lines:
-        if line.article:
-            mass[line.article] = mass.get(line.article, 0) + line.weight
-    mass = {a: m for a, m in mass.items() if m}
-    if mass:
-        best = max(mass, key=lambda a: (a > 0, mass[a], -a))
-        return "\n".join(x.text for x in lines if x.article == best and x.text)
-    lines = joined(lines)
+    lines = joined(page_lines(html))
     weights = [x.weight for x in lines]
     runs = surges(weights, SURGE) or surges(weights, 1)
+    mass: Counter[int] = Counter()
+    for a, b in runs:
+        for line in lines[a:b]:
+            mass[line.article] += line.weight
+    del mass[0]
+    if +mass:  # the text lies in an article, which bounds it
+        best = max(+mass, key=lambda a: (a > 0, mass[a], -a))
+        return "\n".join(x.text for x in lines if x.article == best and x.text)
     sums = [sum(weights[a:b]) for a, b in runs]
     runs = [r for r, s in zip(runs, sums) if 3 * s >= max(sums)]
     # A short heading right above the surge belongs to the article.
@@ -278,7 +364,8 @@ def extract_main_text(pages: DataFrame, html: str | Column = "html", name: str =
 
     NULL, empty and markup-only pages give the empty string.  Rows are handled
     one by one, so repeated pages give repeated results, and every other column
-    is passed through.
+    is passed through.  An empty table gives no rows.  Pages are read whole, and the
+    time a page takes grows with its length, however broken its markup is.
     """
     column = F.col(f"`{html}`") if isinstance(html, str) else html
     return pages.withColumn(name, _main_texts(column))

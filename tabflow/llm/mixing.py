@@ -15,6 +15,7 @@ number is bounded by the sources, which the caller gives weights for.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,7 @@ from tabflow.sources import read_table
 
 BLOCKS = 512  # blocks of a source
 SHARDS = 64  # output shards of a mix
+TASK_WORDS = 50_000_000  # words that one task writes
 MAX_REPEATS = 2
 SEED = 20
 
@@ -151,7 +153,8 @@ def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | Sequenc
 
     Columns are those of ``docs``.  Documents are taken whole.  Those without a
     word add nothing to a target and come with the rest of their block.  An
-    empty table gives an empty mix.
+    empty table gives an empty mix.  Each shard is a partition, or several equal
+    ones where it has more than ``TASK_WORDS`` words.
     """
     keys = {"_source": F.col(f"`{source}`"), "_block": block_of(F.col(f"`{doc_id}`"), F.col(f"`{text}`"), seed=seed)}
     keyed = docs.withColumns(keys)
@@ -160,12 +163,14 @@ def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | Sequenc
     mix = plan_mix(sized, weights, ratio, shards, seed=seed)
     taken = mix.blocks.select(*[F.col(c).alias(f"_taken_{c}") for c in mix.blocks.columns])
     place = F.xxhash64(F.lit(seed), F.col(f"`{doc_id}`"), F.col("_taken_copy"), F.col("_taken_shard"))
+    parts = max(1, ceil(sum(mix.targets.values()) / shards / TASK_WORDS))  # of each shard
     return (
         keyed.join(F.broadcast(taken), F.col("_source").eqNullSafe(F.col("_taken_source"))
                    & (F.col("_block") == F.col("_taken_block")))
         .withColumn("_place", place)
-        .repartition(shards, "_taken_shard")
-        .sortWithinPartitions("_taken_shard", "_place")
+        .withColumn("_part", (F.col("_taken_shard") * parts + F.pmod("_place", F.lit(parts))).cast("int"))
+        .repartitionById(shards * parts, "_part")
+        .sortWithinPartitions("_part", "_place")
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )
 

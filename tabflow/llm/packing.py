@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left
 from collections import Counter
@@ -31,7 +32,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabflow.llm.numbering import number_rows
+from tabflow.operators.relational import number_within
 from tabflow.session import materialize
 from tabflow.sources import read_table
 
@@ -42,6 +43,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How byte-level tokenizers split a text before merging bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _CHUNK = 1 << 16  # characters tokenized at a time
+_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _CHUNK)
 
 
 def _byte_of() -> dict[str, int]:
@@ -79,10 +81,10 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """Ids of a text and the end id; the text is handed over in parts that end between words."""
+def _encode(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text, handed over in parts that end between words."""
     ids: list[int] = []
-    text, at = text or "", 0
+    at = 0
     while at < len(text):
         end = at + _CHUNK
         if end < len(text):
@@ -92,7 +94,24 @@ def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
                 end += 1
         ids += tokenizer.encode(text[at:end], allowed_special="all")
         at = end
-    return np.array([*ids, END_ID], "<u4")
+    return ids
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
+    """Ids of a text and the end id.
+
+    White space is one word up to its last character, which belongs to what follows,
+    unless that is nothing or an added token.  Runs too long for the tokenizer's
+    regular expression are cut out by this rule.
+    """
+    text, at = text or "", 0
+    ids: list[int] = []
+    for run in _SPACES.finditer(text):
+        follows = run.end() < len(text) and not text.startswith(tuple(tokenizer.special_tokens_set), run.end())
+        ids += _encode(tokenizer, text[at:run.start()])
+        at = run.end() - follows
+        ids += tokenizer._encode_single_piece(text[run.start():at])
+    return np.array([*ids, *_encode(tokenizer, text[at:]), END_ID], "<u4")
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE, doc_id: str = "doc_id",
@@ -203,7 +222,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     runs = pieces.sparkSession.createDataFrame(
         _places(plan_sequences(counts, capacity)),
         "length long, first long, times long, sequence long, offset long")
-    numbered = number_rows(pieces, ["length"], ["doc_id", "piece"], "_number")
+    numbered = number_within(pieces, "length", [F.asc("doc_id"), F.asc("piece")], "_number", dtype="bigint")
     # Runs of one length follow on one another, so a piece's run is the one with the last start before it.
     by_length = runs.groupBy("length").agg(F.sort_array(F.collect_list(
         F.struct("first", "times", "sequence", "offset"))).alias("_runs"))

@@ -205,9 +205,9 @@ def safe_cutoffs(good: DataFrame, stratum: str, cutoffs: Mapping[str, Sequence[f
         for k, (rule, listed) in enumerate(tried.items())])
 
 
-def _labelled_good(measured: DataFrame, labels: DataFrame, doc_id: str, prefix: str = "") -> DataFrame:
+def _labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     good = labels.where(F.col("quality") == 1).select(F.col("doc_id").alias("_good_id")).distinct()
-    return measured.where(~fails_base(prefix)).join(good, F.col(f"`{doc_id}`") == F.col("_good_id"), "left_semi")
+    return docs.join(good, F.col("doc_id") == F.col("_good_id"), "left_semi")
 
 
 def _passes(measured: DataFrame, cutoffs: DataFrame, stratum: str, prefix: str = "") -> DataFrame:
@@ -228,14 +228,14 @@ def keep_good(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good).  Columns are unchanged;
     each row is judged by itself, so repeated rows fare alike.  A NULL stratum is
-    one of its own.  Texts are measured twice rather than moved.
+    one of its own.  Labelled texts are measured twice, the others once.
     """
     prefix = "_q_"
     columns = [F.col(f"`{c}`") for c in docs.columns]
     small = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
                         F.col(f"`{stratum}`").alias("stratum"))
-    measured = with_measures(small, prefix=prefix).drop("text")
-    cutoffs = materialize(safe_cutoffs(_labelled_good(measured, labels, "doc_id", prefix), "stratum", prefix=prefix))
+    good = with_measures(_labelled_good(small, labels), prefix=prefix).drop("text").where(~fails_base(prefix))
+    cutoffs = materialize(safe_cutoffs(good, "stratum", prefix=prefix))
     judged = _passes(with_measures(docs, text, prefix), F.broadcast(cutoffs), f"`{stratum}`", prefix)
     return judged.where(F.col(f"{prefix}kept")).select(*columns)
 
@@ -248,6 +248,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     measured = materialize(with_measures(docs).drop("text"))
-    cutoffs = safe_cutoffs(_labelled_good(measured, read_table(spark, data_dir, "labels"), "doc_id"), "lang")
+    good = _labelled_good(measured.where(~fails_base()), read_table(spark, data_dir, "labels"))
+    cutoffs = safe_cutoffs(good, "lang")
     return _passes(measured, cutoffs, "lang").select(
         "doc_id", *MEASURES[:5], fails_base().alias("base_failed"), "kept")

@@ -4,7 +4,8 @@ Three patterns find what looks like a credential: an assignment to a secret's
 name, a cloud access key id, and a long hexadecimal run.  Beyond those, every
 base64 or hexadecimal candidate is decoded and reported only if the bytes parse:
 as a DER key, whose nested lengths must add up, as an OpenSSH key, or as a signed
-token, whose header must be JSON that names an algorithm.
+token, whose header must be JSON that names an algorithm.  Long candidates may go on over
+several lines, and may also hold a text in which one of these is found.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ LEAST_ASSIGNED, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 
 #: Kinds in the order in which spans with the same start are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
-PARSED_KINDS = ("signed_token", "pem_key", "der_key", "openssh_key")
+PARSED_KINDS = ("signed_token", "pem_key", "der_key", "openssh_key", "encoded_secret")
 KINDS = PATTERN_KINDS + PARSED_KINDS
 
 _LONG_HEX = re.compile(r"[0-9a-f]{%d,}" % LEAST_HEX)
@@ -48,6 +49,10 @@ _ESCAPED = re.compile(r"\\+(?:[nrt]|u000[aAdD])?")
 #: precedes it, which makes the search fast.
 _BASE64 = re.compile(
     r"[Mb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nrt].))(?:(?<=M)|3BlbnNzaC)[A-Za-z0-9+/_-]{30,}={0,2}")
+#: Long base64 text: full lines, and what may be the last one.
+_LINE = r"[A-Za-z0-9+/_-]{60,}+={0,2}"
+_LONG_BASE64 = re.compile(
+    rf"(?<![A-Za-z0-9+/_-]){_LINE}(?:(?:\s|{_ESCAPE})++{_LINE})*+(?P<last>(?:\s|{_ESCAPE})++[A-Za-z0-9+/_-]++={{0,2}})?")
 _ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{46,}")
 
 #: Starts of the object ids of PKCS #5 and PKCS #12 encryption; digests have the same layout as encrypted keys.
@@ -159,8 +164,20 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def parsed_spans(text: str) -> list[Span]:
-    """Findings whose decoded bytes have the structure of a key or a signed token."""
+def _content(data: bytes) -> str | None:
+    """The kind of secret that decoded bytes are."""
+    if is_der_key(data):
+        return "der_key"
+    if is_openssh_key(data):
+        return "openssh_key"
+    return "encoded_secret" if data.isascii() and parsed_spans(data.decode(), whole=False) else None
+
+
+def parsed_spans(text: str, whole: bool = True) -> list[Span]:
+    """Findings whose decoded bytes have the structure of a key or a signed token.
+
+    In a ``whole`` text, long base64 candidates may also encode a text with findings.
+    """
     found = []
     if "ey" in text:
         found += [Span("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[1])]
@@ -172,6 +189,17 @@ def parsed_spans(text: str) -> list[Span]:
             if encrypted or is_der_key(data) or is_openssh_key(data):
                 found.append(Span("pem_key", *m.span()))
     taken = [(s.start, s.end) for s in found]
+    for m in _LONG_BASE64.finditer(text) if whole else ():
+        if any(a < m.end() and m.start() < b for a, b in taken):
+            continue
+        bodies = {end: _ESCAPED.sub("", text[m.start():end]) for end in (m.end(), m.start("last")) if end > 0}
+        # A word of the text behind a key may look like its last line, but rarely completes it.
+        for end in sorted(bodies, key=lambda e: (len("".join(bodies[e].split())) % 4 > 0, -e)):
+            kind = _content(_decoded(bodies[end]))
+            if kind:
+                found.append(Span(kind, m.start(), end))
+                taken.append((m.start(), end))
+                break
     for pattern, decode in ((_BASE64, _decoded), (_ANY_HEX, _unhexed)):
         for m in pattern.finditer(text):
             if any(a <= m.start() < b for a, b in taken):

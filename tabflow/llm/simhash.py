@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tabflow.llm.components import connected_components
-from tabflow.session import materialize
+from tabflow.session import materialize, stored
 from tabflow.sources import read_table
 
 SHINGLE_WORDS = 4
@@ -241,16 +241,19 @@ def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: in
         F.struct(F.col(f"`{doc_id}`").isNull().alias("no_id"), F.col(f"`{doc_id}`").alias("id"),
                  key.alias("key")).alias("row"),
         fingerprints(F.col(f"`{text}`"), words).alias("print")))
-    first = materialize(prints.groupBy("print").agg(F.min("row").alias("row")))
+    counted = prints.groupBy("print", "row").agg(F.count(F.lit(1)).alias("n"))
+    first = materialize(counted.groupBy("print").agg(F.min(F.struct("row", "n")).alias("first")))
     roots = print_roots(first.select("print"), max_bits)
     kept = (
         first.join(roots, "print", "left")
-        .groupBy(F.coalesce("root", "print").alias("root")).agg(F.min("row").alias("row"))
-        .select(F.col("row.key").alias("_kept_key"))
+        .groupBy(F.coalesce("root", "print").alias("root")).agg(F.min("first").alias("first"))
+        .select(F.col("first.row.key").alias("_kept_key"), (F.col("first.n") > 1).alias("_repeated"))
     )
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    staying = docs.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept_key"), "left_semi")
-    return _one_of_each(staying, "_key").select(*columns)
+    # Only rows that are repeated move to find one of each.
+    staying = docs.withColumn("_key", key).join(stored(kept, "kept-rows"), F.col("_key") == F.col("_kept_key"))
+    return staying.where("not _repeated").select(*columns).union(
+        _one_of_each(staying.where("_repeated").drop("_kept_key", "_repeated"), "_key").select(*columns))
 
 
 def _one_of_each(docs: DataFrame, key: str) -> DataFrame:

@@ -89,6 +89,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     Labels with a NULL are left out; of labels that repeat an id, the largest
     values count.  About ``sample`` labelled documents are used, chosen by a hash
     of their ids, so the fit is repeatable; folds go by text, so copies share one.
+    A category that all labels agree on gets that answer for every document, and the
+    answer is no if there are no labels.
     """
     categories = list(categories)
     known = labels.dropna(subset=["doc_id", *categories]).groupBy(F.col("doc_id").alias("_id")).agg(
@@ -104,10 +106,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
                 terms("_text").alias("terms")))
     counts = chosen.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(m), F.lit(0)) for m in marks]).first()
     n, positives = counts[0], counts[1:]
-    vocabulary = _telling_terms(chosen, marks, n, positives)
-    number = {t: k for k, t in enumerate(vocabulary)}
-    if not all(0 < p < n for p in positives):
-        raise ValueError("every category needs labelled documents with and without it")
+    varied = {m: p for m, p in zip(marks, positives) if 0 < p < n}
+    number = {t: k for k, t in enumerate(_telling_terms(chosen, varied, n))}
     features = F.pandas_udf(
         lambda found: pd.Series([[number[t] for t in terms if t in number] for terms in found]),
         ArrayType(IntegerType()))
@@ -118,6 +118,12 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     fold = rows["fold"].to_numpy()
     weights, thresholds = [], []
     for k, mark in enumerate(marks):
+        if mark not in varied:
+            answer = 10.0 if n and positives[k] else -10.0
+            x[:, len(number) + k] = answer / 10
+            weights.append(np.array([0] * (len(number) + k) + [answer], np.float32))
+            thresholds.append(0.0)
+            continue
         y = rows[mark].to_numpy(np.float32)
         used = np.column_stack((x[:, :len(number) + k], np.ones(n, np.float32)))
         step = np.linalg.inv(used.T @ used / 4 + RIDGE * np.eye(used.shape[1], dtype=np.float32))
@@ -130,13 +136,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     return Chain(number, categories, weights, thresholds)
 
 
-def _telling_terms(chosen: DataFrame, marks: Sequence[str], n: int, positives: Sequence[int]) -> list[str]:
+def _telling_terms(chosen: DataFrame, positives: dict[str, int], n: int) -> list[str]:
     """The terms whose frequency differs most between documents with and without a category."""
+    if not positives:
+        return []
+    marks = list(positives)
     counted = materialize(
         chosen.select(*marks, F.explode("terms").alias("term")).groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in marks]).where(F.col("n") >= 3))
     found: set[str] = set()
-    for mark, total in zip(marks, positives):
+    for mark, total in positives.items():
         expected = F.col("n") * total / n
         surprise = F.abs(F.col(mark) - expected) / F.sqrt(expected + 1)
         telling = counted.where(surprise >= SURPRISE).orderBy(F.desc(surprise), "term")

@@ -39,6 +39,16 @@ def test_ids_are_those_of_the_tokenizer():
     assert token_ids(fast, None).tolist() == [2]
 
 
+def test_very_long_white_space():
+    reference = Tokenizer.from_file(default_tokenizer())
+    fast = load_tokenizer(default_tokenizer())
+    for space in (" ", "\t", " \n", "\u3000"):
+        run = space * (_CHUNK // len(space) + 5)
+        for text in (run, f"a{run}", f"{run}b c", f"a{run}\n.", f"x {run}<|endoftext|>{run}y"):
+            assert token_ids(fast, text).tolist() == reference.encode(text, add_special_tokens=False).ids + [2]
+    assert len(token_ids(fast, " " * 5_000_000)) == 5_000_001
+
+
 def best_fit(lengths, capacity):
     rooms = []
     for s in sorted(lengths, reverse=True):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tabflow.llm.toxicity import fit_chain, score_documents, text_terms
@@ -50,8 +49,9 @@ def test_odd_rows(spark):
     assert len(rows) == 305 and rows[-5].rude and rows[-2].rude
     assert not (rows[-4].rude or rows[-3].rude or rows[-1].rude)
     assert score_documents(docs.limit(0), chain).count() == 0
-    with pytest.raises(ValueError):
-        fit_chain(docs, labels.where("rude = 0"), ("rude",))
+    for agreed, answer in (("rude = 0", False), ("rude = 1", True), ("rude = 7", False)):  # the last leaves none
+        one_sided = fit_chain(docs, labels.where(agreed), ("threat", "rude"))
+        assert {r.rude for r in score_documents(docs, one_sided).collect()} == {answer}
     assert text_terms("Ab Grobianisch_x 12") == {"ab", "grobianisch", "x", "grobi*"}
 
 
