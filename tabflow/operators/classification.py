@@ -53,8 +53,8 @@ def fit_logistic(
 
     The binary model without a penalty is fitted by second-order steps
     (:func:`newton_logistic`), in a few passes over the rows.  Other models, and
-    those with more than 4,096 features, take first-order steps; if these use up
-    ``max_iter``, a ``RuntimeWarning`` says so.
+    those with more than 4,096 features, take first-order steps.  A fit that uses up
+    its steps gives a ``RuntimeWarning``.
     """
     if not penalty and family != "multinomial":
         rows = train.select(F.col("label").cast("double").alias("label"), "features").persist(
@@ -62,7 +62,7 @@ def fit_logistic(
         try:
             n_values, width = _shape(rows)
             if n_values == 2 and 0 < width <= NEWTON_FEATURES:
-                return newton_logistic(rows, threshold)
+                return newton_logistic(rows, threshold, min(max_iter, NEWTON_PASSES))
             return _first_order(rows, family, max_iter, tol, threshold, penalty)
         finally:
             rows.unpersist()
@@ -76,19 +76,20 @@ def _shape(rows: DataFrame) -> tuple[int, int]:
     return (0 if found[2] else found[0] + found[1]), (found[3].size if found[3] is not None else 0)
 
 
-def newton_logistic(rows: DataFrame, threshold: float = 0.5) -> LogisticRegressionModel:
+def newton_logistic(rows: DataFrame, threshold: float = 0.5,
+                    passes: int = NEWTON_PASSES) -> LogisticRegressionModel:
     """Binary logistic regression by second-order steps, each one pass over ``rows``.
 
     ``rows`` has labels 0 and 1 and should be cached.  Where the features separate
     the classes, wholly or for some of the rows, no finite coefficients are best; the
-    fit then ends after 25 passes with a ``RuntimeWarning``, and its predictions part
+    fit then ends after ``passes`` with a ``RuntimeWarning``, and its predictions part
     the classes.
     """
     fitted = GeneralizedLinearRegression(
-        family="binomial", link="logit", maxIter=NEWTON_PASSES, tol=NEWTON_TOL, regParam=0.0).fit(rows)
-    if fitted.summary.numIterations >= NEWTON_PASSES:
-        warnings.warn("the features separate the classes, so the coefficients have no finite optimum",
-                      RuntimeWarning, stacklevel=3)
+        family="binomial", link="logit", maxIter=passes, tol=NEWTON_TOL, regParam=0.0).fit(rows)
+    if fitted.summary.numIterations >= passes:
+        warnings.warn(f"the logistic fit has not converged in {passes} passes; where features separate the classes, "
+                      "the coefficients have no finite optimum", RuntimeWarning, stacklevel=3)
     jvm = rows.sparkSession._jvm
     model = jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
         jvm.org.apache.spark.ml.util.Identifiable.randomUID("logreg"), fitted._java_obj.coefficients(),
