@@ -4,21 +4,22 @@ A document's 64-bit fingerprint has a bit set where over half of its word
 shingles' hashes have it set.  Fingerprints that differ in few bits link their
 documents, and linked documents form a group.
 
-The index has three levels.  Its upper nodes are shared masked bit patterns: the
-fingerprint is cut into six blocks, and two fingerprints with at most four
-differing bits agree on at least two of them, so they meet in one of the fifteen
-nodes that hold a fingerprint.  Within a node, fingerprints are sorted by Gray
-rank, which puts those that share bits side by side, and cut into leaves.  Two
-leaves whose common bits already differ too often are skipped whole; only what is
-left is compared one by one.  A node with many members is split into tiles that
-cover all its pairs, so no task gets a whole hot node.
+The upper nodes of the index are shared masked bit patterns: the fingerprint is
+cut into six blocks, and two fingerprints with at most four differing bits agree on
+at least two of them, so they meet in one of the fifteen nodes that hold a
+fingerprint.  Within a node, fingerprints are sorted by Gray rank, which puts those
+that share bits side by side, and neighbours are joined two by two into ever larger
+groups, each known by the bits that all its members share.  The search goes down
+from the largest groups and leaves out two groups with all they hold as soon as
+their common bits differ too often.  A node with many members is split into tiles
+that cover all its pairs, so no task gets a whole hot node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,9 +39,8 @@ SEED = 42
 
 BLOCKS = (11, 11, 11, 11, 10, 10)  # bits, from the lowest
 TILE = 2048  # members of a node above which it is split
-SHORT = 48  # members up to which a node is compared without leaves
-LEAF = 32
 _CHUNK = 1 << 16  # shingles whose bits are counted at a time
+_PAIRS = 1 << 16  # pairs of groups that are compared at a time
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -86,60 +86,89 @@ def gray_rank(prints: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Smallest index that each of ``n`` items reaches over the links ``i``-``j``."""
-    roots = np.arange(n)
-    while True:
-        least = np.minimum(roots[i], roots[j])
-        new = roots.copy()
-        np.minimum.at(new, i, least)
-        np.minimum.at(new, j, least)
-        new = new[new]
-        if (new == roots).all():
-            return roots
-        roots = new
-
-
-def _node_roots(prints: np.ndarray, max_bits: int) -> np.ndarray:
-    """As :func:`_roots`, for the fingerprints of one node in Gray order."""
-    n = len(prints)
-    cut = np.arange(0, n, LEAF)
-    ones, ever = np.bitwise_and.reduceat(prints, cut), np.bitwise_or.reduceat(prints, cut)
-    same = ~(ones ^ ever)  # bits on which all of a leaf agree
-    roots = np.arange(n)
-    for leaf, start in enumerate(cut):
-        apart = np.bitwise_count((ones[leaf] ^ ones[leaf:]) & same[leaf] & same[leaf:])
-        near = np.repeat(apart <= max_bits, LEAF)[:n - start]
-        others = start + np.flatnonzero(near)
-        own = prints[start:start + LEAF]
-        close = np.bitwise_count(own[:, None] ^ prints[others][None, :]) <= max_bits
-        for k in range(len(own)):
-            met = np.unique(roots[others[close[k]]])
-            if len(met) > 1:
-                roots[np.isin(roots, met)] = met[0]
+class _Level(NamedTuple):
+    """Groups of one height in the index: where each begins, the bits all members have, those any has, its halves."""
+
+    begin: np.ndarray
+    ones: np.ndarray
+    ever: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+def _index(prints: np.ndarray, heads: np.ndarray) -> list[_Level]:
+    """Join neighbours two by two until each node, which begins at one of ``heads``, is one group."""
+    at = np.arange(len(prints))
+    levels = [_Level(at, prints, prints, at, at)]
+    while len(heads) < len(levels[-1].begin):
+        below = levels[-1]
+        ends = np.append(heads[1:], len(below.begin))
+        groups = (ends - heads + 1) // 2
+        above = np.cumsum(groups) - groups
+        first = np.repeat(heads - 2 * above, groups) + 2 * np.arange(groups.sum())
+        last = np.minimum(first + 1, np.repeat(ends - 1, groups))
+        levels.append(_Level(below.begin[first], below.ones[first] & below.ones[last],
+                             below.ever[first] | below.ever[last], first, last))
+        heads = above
+    return levels
+
+
+def _may_link(level: _Level, a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether the bits that each of two groups has in common leave room for members within ``max_bits``."""
+    mixed = (level.ones[a] ^ level.ever[a]) | (level.ones[b] ^ level.ever[b])
+    return np.bitwise_count((level.ones[a] ^ level.ones[b]) & ~mixed) <= max_bits
+
+
+def _join(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Smallest index that each item reaches once the links ``i``-``j`` are added to ``roots``."""
+    while len(i):
+        a, b = roots[i], roots[j]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while (roots != (further := roots[roots])).any():
+            roots = further
+        apart = roots[i] != roots[j]
+        i, j = i[apart], j[apart]
     return roots
 
 
 def _node_links(nodes: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect whatever is within ``max_bits`` inside each node, at most one per member."""
+    """Links that connect whatever is within ``max_bits`` inside each node, at most one per member.
+
+    Pairs of groups are followed from the top of the index down to single
+    fingerprints.  On the way groups have ever more bits in common, so their
+    differences add up, and a pair with too many is left with all it holds; so is
+    one whose members are connected already.  Neighbours go first, which connects
+    dense groups early.
+    """
     order = np.lexsort((gray_rank(prints), nodes))
     nodes, prints = nodes[order], prints[order]
-    starts = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
-    sizes = np.diff(np.append(starts, len(nodes)))
-    size = np.repeat(sizes, sizes)
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for lag in range(1, SHORT):
-        i = np.flatnonzero((size[:-lag] > lag) & (size[:-lag] <= SHORT) & (nodes[:-lag] == nodes[lag:]))
-        if not len(i):
-            break
-        i = i[np.bitwise_count(prints[i] ^ prints[i + lag]) <= max_bits]
-        left.append(i)
-        right.append(i + lag)
-    roots = _roots(len(nodes), np.concatenate(left), np.concatenate(right))
-    for k in np.flatnonzero(sizes > SHORT):
-        a, b = starts[k], starts[k] + sizes[k]
-        roots[a:b] = a + _node_roots(prints[a:b], max_bits)
-    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    heads = np.flatnonzero(np.concatenate(([True], nodes[1:] != nodes[:-1])))
+    levels = _index(prints, heads)
+    roots, tops = np.arange(len(prints)), np.arange(len(heads))
+    todo = [(len(levels) - 1, tops, tops)]
+    while todo:
+        height, a, b = todo.pop()
+        if len(a) > _PAIRS:
+            todo.append((height, a[_PAIRS:], b[_PAIRS:]))
+            a, b = a[:_PAIRS], b[:_PAIRS]
+        level = levels[height]
+        least, most = np.minimum.reduceat(roots, level.begin), np.maximum.reduceat(roots, level.begin)
+        going = np.flatnonzero(np.minimum(least[a], least[b]) != np.maximum(most[a], most[b]))
+        going = going[_may_link(level, a[going], b[going], max_bits)]
+        a, b = a[going], b[going]
+        if not len(a):
+            continue
+        if not height:
+            roots = _join(roots, a, b)
+            continue
+        two_a, two_b, apart = level.first[a] != level.last[a], level.first[b] != level.last[b], a != b
+        x = np.concatenate((level.first[a], level.first[a[two_b]], level.last[a[two_a & apart]],
+                            level.last[a[two_a & two_b]]))
+        y = np.concatenate((level.first[b], level.last[b[two_b]], level.first[b[two_a & apart]],
+                            level.last[b[two_a & two_b]]))
+        own = x == y
+        todo += [(height - 1, x[~own], y[~own]), (height - 1, x[own], y[own])]
+    linked = np.flatnonzero(roots != np.arange(len(prints)))
     return prints[linked], prints[roots[linked]]
 
 

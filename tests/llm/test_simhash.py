@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -84,6 +85,29 @@ def test_links_match_brute_force(spark):
     assert found_groups(spark, prints) == plain_roots(prints)
 
 
+def test_index_leaves_out_groups_and_loses_no_link(monkeypatch):
+    asked, may_link = [], simhash._may_link
+
+    def counted(level, a, b, max_bits):
+        near = may_link(level, a, b, max_bits)
+        asked.append((len(near), int((~near).sum())))
+        return near
+
+    monkeypatch.setattr(simhash, "_may_link", counted)
+    rng = random.Random(6)
+    for prints in ([5], [5, 6, 1 << 62], scattered(rng, 9, 5, 5), scattered(rng, 150, 4, 4), scattered(rng, 1, 500, 12), scattered(rng, 3000, 1, 0)):
+        asked.clear()
+        a, b = simhash._node_links(np.zeros(len(prints), np.int64), np.array(prints, np.int64).view(np.uint64), 4)
+        groups = {p: {p} for p in prints}
+        for x, y in zip(a.view(np.int64).tolist(), b.view(np.int64).tolist()):
+            groups[x] |= groups[y]
+            for p in groups[x]:
+                groups[p] = groups[x]
+        assert {frozenset(g) for g in groups.values() if len(g) > 1} == plain_roots(prints)
+    compared, left_out = map(sum, zip(*asked))  # of the last, 3000 unrelated fingerprints
+    assert left_out > compared / 2 and compared < len(prints) ** 2 / 6
+
+
 def test_hot_nodes_are_tiled_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(simhash, "TILE", 40)
     rng = random.Random(3)
