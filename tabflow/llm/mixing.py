@@ -111,6 +111,11 @@ def block_of(doc_id: Column, text: Column, blocks: int = BLOCKS, seed: int = SEE
     return F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(blocks)).cast("int")
 
 
+def place_in_shard(doc_id: Column, copy: Column, shard: Column, seed: int = SEED) -> Column:
+    """Random value by which a shard orders its documents."""
+    return F.xxhash64(F.lit(seed), doc_id, copy, shard)
+
+
 def plan_mix(sized: DataFrame, weights: Mapping[str | None, float] | Sequence[float], ratio: float,
              shards: int = SHARDS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> Mix:
     """Choose the blocks of a mix from documents ``(source, block, size)``.
@@ -162,7 +167,7 @@ def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | Sequenc
                          n_words(F.col(f"`{text}`")).alias("size"))
     mix = plan_mix(sized, weights, ratio, shards, seed=seed)
     taken = mix.blocks.select(*[F.col(c).alias(f"_taken_{c}") for c in mix.blocks.columns])
-    place = F.xxhash64(F.lit(seed), F.col(f"`{doc_id}`"), F.col("_taken_copy"), F.col("_taken_shard"))
+    place = place_in_shard(F.col(f"`{doc_id}`"), F.col("_taken_copy"), F.col("_taken_shard"), seed)
     parts = max(1, ceil(sum(mix.targets.values()) / shards / TASK_WORDS))  # of each shard
     return (
         keyed.join(F.broadcast(taken), F.col("_source").eqNullSafe(F.col("_taken_source"))
@@ -176,37 +181,44 @@ def mix_documents(docs: DataFrame, weights: Mapping[str | None, float] | Sequenc
 
 
 def count_taken(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[float], ratio: float = 1.0,
-                doc_id: str = "doc_id", text: str = "text", source: str = "source",
+                shards: int = SHARDS, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 seed: int = SEED) -> DataFrame:
-    """What a mix takes of every document: ``(doc_id, size, source, source_size, target, taken)``.
+    """What a mix takes of every document, and where it goes.
 
-    All but the ids and the source count words; repeats count each time, and
-    documents left out have 0.  Repeated rows each give a row.
+    Returns ``(doc_id, size, source, source_size, target, taken, shards, places)``.
+    Sizes, targets and what is taken count words; repeats count each time, and
+    documents left out have 0.  ``shards`` has the output shard of each copy that is
+    taken, and ``places`` the values by which those shards order their documents.
+    Repeated rows each give a row.
     """
     sized = materialize(docs.select(
         F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"),
         n_words(F.col(f"`{text}`")).alias("size"),
         block_of(F.col(f"`{doc_id}`"), F.col(f"`{text}`"), seed=seed).alias("block")))
-    mix = plan_mix(sized, weights, ratio, seed=seed)
+    mix = plan_mix(sized, weights, ratio, shards, seed=seed)
     spark = docs.sparkSession
     sources = spark.createDataFrame(
         [(s, mix.sizes[s], mix.targets[s]) for s in mix.sizes],
         "name string, source_size long, target double")
     copies = mix.blocks.groupBy(F.col("source").alias("name"), F.col("block").alias("part")).agg(
-        F.count(F.lit(1)).alias("copies"))
+        F.array_sort(F.collect_list(F.struct("copy", "shard"))).alias("copies"))
+    none = F.array().cast("array<struct<copy: int, shard: int>>")
     return (
         sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
         .join(F.broadcast(copies), F.col("source").eqNullSafe(F.col("name"))
               & (F.col("block") == F.col("part")), "left")
+        .withColumn("copies", F.coalesce("copies", none))
         .select("doc_id", "size", "source", "source_size", "target",
-                (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"))
+                (F.col("size") * F.size("copies")).alias("taken"), F.col("copies.shard").alias("shards"),
+                F.transform("copies", lambda c: place_in_shard(F.col("doc_id"), c["copy"], c["shard"], seed))
+                .alias("places"))
     )
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mix of half as many words again as all documents have, sources weighing 3, 1, 2 in turn.
 
-    Returns ``(doc_id, size, source_size, target, taken)`` for every document,
-    all but the id in words.
+    Returns ``(doc_id, size, source_size, target, taken, shards, places)`` for every
+    document, as :func:`count_taken` does.
     """
     return count_taken(read_table(spark, data_dir, "documents"), (3, 1, 2), 1.5).drop("source")

@@ -78,3 +78,19 @@ def test_mix_holds_what_was_counted(spark):
     assert +words == +expected and not words["b"]
     assert mix_documents(docs.limit(0), (1,)).count() == 0
     assert count_taken(docs.limit(0), (1,)).count() == 0
+
+
+def test_documents_go_where_the_splitting_tree_sends_them(spark):
+    docs = spark.createDataFrame(rows(), "doc_id long, text string, source string")
+    counted = count_taken(docs, (3, 1, 2), 1.5, shards=4).collect()
+    expected = {k: [] for k in range(4)}
+    for r in counted:
+        assert len(r.shards) == len(r.places) and r.taken == r["size"] * len(r.shards)
+        for shard, place in zip(r.shards, r.places):
+            expected[shard].append((place, str(r.doc_id)))
+    mixed = mix_documents(docs, (3, 1, 2), 1.5, shards=4)
+    found = {k: [] for k in range(4)}
+    for r in mixed.withColumn("shard", F.spark_partition_id()).collect():
+        found[r.shard].append(str(r.doc_id))
+    assert found == {k: [d for _, d in sorted(v)] for k, v in expected.items()}
+    assert min(map(len, found.values())) > len(counted) / 5
