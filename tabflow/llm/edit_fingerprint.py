@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,9 +28,9 @@ SAMPLES = 256
 PERIOD = 256  # steps after which the random bits repeat
 CLASSES = 8  # groups of characters with random bits of their own
 SEED = 9
-BAND = 6  # sampled places in a band
+BAND = 6  # most sampled places in a band
+BANDS = 100  # bands of a fingerprint, about; lesser likenesses take shorter bands, not more of them
 RECALL = 0.99  # chance that two texts of the least likeness share a band
-MAX_BANDS = 1000  # above which all pairs are compared instead
 
 _DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
@@ -134,28 +135,38 @@ def likenesses(a: Column, b: Column) -> Column:
         lambda x, y: pd.Series([likeness(p, q) for p, q in zip(x, y)], dtype="float64"), DoubleType())(a, b)
 
 
-def bands_needed(least: float) -> int | None:
-    """Bands with which texts of the least likeness meet with a chance of :data:`RECALL`; None if too many."""
-    if least <= 0:
-        return None
-    count = math.ceil(math.log(1 - RECALL) / math.log1p(-min(least, 0.99) ** BAND))
-    return count if count <= MAX_BANDS else None
+class Banding(NamedTuple):
+    """How fingerprints are banded: number of bands, and sampled places in each."""
+
+    count: int
+    width: int
+
+
+def banding(least: float) -> Banding:
+    """The widest bands with which texts of the ``least`` likeness meet with a chance of :data:`RECALL`."""
+    if not 0 < least <= 1:
+        raise ValueError("least must be above 0 and at most 1")
+    for width in range(BAND, 0, -1):
+        count = math.ceil(math.log(1 - RECALL) / math.log1p(-min(least, 0.99) ** width))
+        if count <= BANDS:
+            break
+    return Banding(count, width)
 
 
 @lru_cache(maxsize=4)
-def _banded_places(count: int) -> np.ndarray:
+def _banded_places(count: int, width: int) -> np.ndarray:
     """Places of each band, by the number of places that a fingerprint has, less one.
 
     Each is the first of those places in a random order of its own.  So two
     fingerprints have the same place there as often as both have it, and agree
     on place and digit with a chance that equals their likeness.
     """
-    order = np.random.default_rng(SEED).random((count * BAND, SAMPLES))
+    order = np.random.default_rng(SEED).random((count * width, SAMPLES))
     first = np.where(order == np.minimum.accumulate(order, axis=1), np.arange(SAMPLES), 0)
-    return np.maximum.accumulate(first, axis=1).T.reshape(SAMPLES, count, BAND)
+    return np.maximum.accumulate(first, axis=1).T.reshape(SAMPLES, count, width)
 
 
-def bands(print_: str, count: int, levels: int = 1) -> list[int]:
+def bands(print_: str, cut: Banding, levels: int = 1) -> list[int]:
     """Keys on which similar fingerprints meet: hashed bands, at the own level and as many further ones."""
     own = int(print_[:2], 16)
     found: list[int] = []
@@ -163,8 +174,8 @@ def bands(print_: str, count: int, levels: int = 1) -> list[int]:
         digits = _places(print_, level)
         if not len(digits):
             break
-        places = _banded_places(count)[len(digits) - 1]
-        keys = np.arange(count, dtype=np.uint64) + np.uint64(level * count)
+        places = _banded_places(*cut)[len(digits) - 1]
+        keys = np.arange(cut.count, dtype=np.uint64) + np.uint64(level * cut.count)
         for column in (places * 256 + digits[places]).astype(np.uint64).T:
             keys = keys * np.uint64(6364136223846793005) + column
         found += keys.view(np.int64).tolist()
@@ -178,27 +189,24 @@ def find_similar(queries: DataFrame, docs: DataFrame, least: float = 0.6, doc_id
     Distinct fingerprints are compared once, however many documents share them,
     and only where they agree on a band.  There are as many bands as it takes for
     texts of the ``least`` likeness to share one with a chance of 99 %, wherever
-    their differences lie.  Where that takes too many, below a likeness of about
-    0.4, all pairs are compared.  A document is similar to itself.  Rows with NULL ids
+    their differences lie; the lower it is, the shorter the bands and the more
+    candidates there are.  A document is similar to itself.  Rows with NULL ids
     or texts take part like others; repeated rows give repeated results.
     """
-    count = bands_needed(least)
-    levels = max(1, math.ceil(-math.log2(least))) if count else 0  # a level apart is half as long
-    banded = F.pandas_udf(lambda prints: pd.Series([bands(p, count, levels) for p in prints]), ArrayType(LongType()))
+    cut = banding(least)
+    levels = max(1, math.ceil(-math.log2(least)))  # a level apart is half as long
+    banded = F.pandas_udf(lambda prints: pd.Series([bands(p, cut, levels) for p in prints]), ArrayType(LongType()))
 
     def printed(table: DataFrame, name: str) -> DataFrame:
         return table.select(F.col(f"`{doc_id}`").alias(name), fingerprints(F.col(f"`{text}`")).alias(f"{name}_print"))
 
     asked, stored = printed(queries, "query_id"), printed(docs, "doc_id")
     ours, theirs = asked.select("query_id_print").distinct(), stored.select("doc_id_print").distinct()
-    if count:
-        candidates = (
-            ours.withColumn("band", F.explode(banded("query_id_print")))
-            .join(theirs.withColumn("band", F.explode(banded("doc_id_print"))), "band")
-            .select("query_id_print", "doc_id_print").distinct()
-        )
-    else:
-        candidates = ours.crossJoin(theirs)
+    candidates = (
+        ours.withColumn("band", F.explode(banded("query_id_print")))
+        .join(theirs.withColumn("band", F.explode(banded("doc_id_print"))), "band")
+        .select("query_id_print", "doc_id_print").distinct()
+    )
     verified = candidates.withColumn("likeness", likenesses(F.col("query_id_print"), F.col("doc_id_print"))).where(
         F.col("likeness") >= least)
     return verified.join(asked, "query_id_print").join(stored, "doc_id_print").select("query_id", "doc_id", "likeness")

@@ -5,14 +5,15 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tabflow.llm.edit_fingerprint import (
     _STAY,
     PERIOD,
     _mixed,
+    banding,
     bands,
-    bands_needed,
     find_similar,
     fingerprint,
     fingerprints,
@@ -84,14 +85,30 @@ def test_similar_documents_are_found(spark):
 
 def test_scattered_differences_share_a_band():
     rng = random.Random(5)
-    count, met = bands_needed(0.6), 0
-    for _ in range(400):
-        digits = rng.choices("0123456789abcdef", k=rng.randint(128, 256))
-        other = digits.copy()
-        for at in rng.sample(range(len(digits)), len(digits) * 2 // 5):
-            other[at] = "123456789abcdef0"[int(digits[at], 16)]
-        a, b = "03" + "".join(digits), "03" + "".join(other)
-        assert 0.6 <= likeness(a, b) < 0.61
-        met += not set(bands(a, count)).isdisjoint(bands(b, count))
-    assert met > 0.95 * 400
-    assert bands_needed(0.9) < count and bands_needed(0.1) is None
+    for least in (0.6, 0.3):
+        cut, met = banding(least), 0
+        for _ in range(400):
+            digits = rng.choices("0123456789abcdef", k=rng.randint(128, 256))
+            other = digits.copy()
+            for at in rng.sample(range(len(digits)), int(len(digits) * (1 - least) + 1e-9)):
+                other[at] = "123456789abcdef0"[int(digits[at], 16)]
+            a, b = "03" + "".join(digits), "03" + "".join(other)
+            assert least <= likeness(a, b) < least + 0.01
+            met += not set(bands(a, cut)).isdisjoint(bands(b, cut))
+        assert met > 0.95 * 400
+    assert banding(0.9).count < banding(0.6).count and banding(0.3).width < banding(0.6).width
+    for least in (0, 1.1):
+        with pytest.raises(ValueError):
+            banding(least)
+
+
+def test_search_matches_brute_force_at_low_likeness(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, rng.randint(5, 200)) for _ in range(60)]
+    texts += [t[:len(t) // 2] + prose(rng, 60) for t in texts[:30]] + [None, "", "a"]
+    prints = [fingerprint(t) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.query_id, r.doc_id): r.likeness for r in find_similar(docs, docs, 0.3).collect()}
+    expected = {(i, j): likeness(a, b) for i, a in enumerate(prints) for j, b in enumerate(prints)}
+    expected = {pair: x for pair, x in expected.items() if x >= 0.3}
+    assert found.items() <= expected.items() and len(found) >= 0.95 * len(expected)
