@@ -70,7 +70,7 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str
     """
     spark = df.sparkSession
     if slices is None:
-        setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+        setting = spark.conf.get("spark.sql.shuffle.partitions")
         slices = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     keys = [F.col(group), *order]
     positioned = materialize(

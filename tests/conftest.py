@@ -38,6 +38,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def default_partitions(spark):
+    """Spark's own number of shuffle partitions, as in a session that doesn't set it."""
+    key = "spark.sql.shuffle.partitions"
+    given = spark.conf.get(key)
+    spark.conf.unset(key)
+    yield
+    spark.conf.set(key, given)
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")

@@ -41,3 +41,10 @@ def test_run_returns_packed_pieces(spark, sf0001):
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
     assert packed.count() > 0
+
+
+def test_packing_step_runs_with_default_partitions(spark, default_partitions):
+    docs = spark.createDataFrame([(k, f"text {k} " * k) for k in range(1, 9)], "doc_id long, text string")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.piece) for r in packed) == [(k, 0) for k in range(1, 9)]
+    assert {r.sequence_id for r in packed} == {0}
