@@ -132,3 +132,11 @@ def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert find_faults(number_turns(empty)).count() == 0
     assert [df.count() for df in repair_conversations(empty)] == [0, 0]
+
+
+def test_repair_with_default_partitions(spark, default_partitions):
+    turns = spark.createDataFrame(  # made up for the test
+        [(1, 0, "user", "Why?"), (1, 1, "assistant", "So."), (2, 0, "user", "Who?"), (2, 1, "user", " ")],
+        "conv_id long, turn long, role string, text string")
+    report = {r.conv_id: (r.blank, r.cost, r.audit) for r in repair_conversations(turns)[0].collect()}
+    assert report == {1: (0, 0, "KK"), 2: (1, 5, "KDI")}
