@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabflow.plans import bank
+from tabflow.plans import bank, mushrooms
 
 pytestmark = pytest.mark.usefixtures("default_partitions")
 
@@ -19,3 +19,12 @@ def test_call_ranking(spark, scratch):
     assert [r.decile for r in rows] == list(range(1, 11))
     assert max(r.n for r in rows) - min(r.n for r in rows) <= 1
     assert rows[-1].cum_yes_share == 1
+
+
+def test_category_index(spark, scratch):
+    names = [mushrooms.CLASS, *mushrooms.ATTRIBUTES]
+    spark.createDataFrame([[v] * len(names) for v in "abbccc"], ", ".join(f"`{c}` string" for c in names)
+                          ).write.parquet(f"{scratch}/mushrooms.parquet")
+    rows = mushrooms.mushroom_category_index(spark, scratch).collect()
+    assert sorted((r.column_name, r.idx, r.value, r.n) for r in rows) == sorted(
+        (c, i, v, 3 - i) for c in names for i, v in enumerate("cba"))
