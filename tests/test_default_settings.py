@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabflow.plans import bank, mushrooms
+from tabflow.plans import bank, mushrooms, startups
 
 pytestmark = pytest.mark.usefixtures("default_partitions")
 
@@ -28,3 +28,17 @@ def test_category_index(spark, scratch):
     rows = mushrooms.mushroom_category_index(spark, scratch).collect()
     assert sorted((r.column_name, r.idx, r.value, r.n) for r in rows) == sorted(
         (c, i, v, 3 - i) for c in names for i, v in enumerate("cba"))
+
+
+def write_startups(spark, folder):
+    states = ["x", "x", "x", "y", "y", "z"] * 4  # ranks 0, 1 and 2
+    rows = [(k, float(k), float(k * k % 7), float(k * k * k % 11), s, 5.0 + 2 * k + 10 * "xyz".index(s))
+            for k, s in enumerate(states)]
+    spark.createDataFrame(rows, "startup_id long, rd_spend double, Administration double, marketing_spend double, "
+                                "State string, Profit double").write.parquet(f"{folder}/startups.parquet")
+
+
+def test_profit_by_state_rank(spark, scratch):
+    write_startups(spark, scratch)
+    found = [r.coefficient for r in startups.startup_profit_index_regression(spark, scratch).collect()]
+    assert sorted(found) == pytest.approx([0, 0, 2, 5, 10], abs=1e-6)
