@@ -42,3 +42,9 @@ def test_profit_by_state_rank(spark, scratch):
     write_startups(spark, scratch)
     found = [r.coefficient for r in startups.startup_profit_index_regression(spark, scratch).collect()]
     assert sorted(found) == pytest.approx([0, 0, 2, 5, 10], abs=1e-6)
+
+
+def test_state_one_hot(spark, scratch):
+    write_startups(spark, scratch)
+    found = {(r.State, tuple(r.state_vec)) for r in startups.startup_state_one_hot(spark, scratch).collect()}
+    assert found == {("x", (1, 0)), ("y", (0, 1)), ("z", (0, 0))}
