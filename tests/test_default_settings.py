@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabflow.plans import bank, mushrooms, startups
+from tabflow.plans import bank, mushrooms, passengers, startups
 
 pytestmark = pytest.mark.usefixtures("default_partitions")
 
@@ -48,3 +48,12 @@ def test_state_one_hot(spark, scratch):
     write_startups(spark, scratch)
     found = {(r.State, tuple(r.state_vec)) for r in startups.startup_state_one_hot(spark, scratch).collect()}
     assert found == {("x", (1, 0)), ("y", (0, 1)), ("z", (0, 0))}
+
+
+def test_encoded_passengers(spark, scratch):
+    spark.createDataFrame(
+        [(1, 0, 3, "m", 20.0, 1, 0, 7.0, "S"), (2, 1, 1, "m", 30.0, 0, 2, 9.0, "S"), (3, 1, 2, "f", 40.0, 0, 0, 8.0, "C")],
+        "PassengerId long, Survived int, Pclass int, Sex string, Age double, SibSp int, Parch int, Fare double, "
+        "Embarked string").write.parquet(f"{scratch}/passengers.parquet")
+    found = {r.PassengerId: r.features for r in passengers.titanic_encoded_features(spark, scratch).collect()}
+    assert found == {1: [3, 1, 20, 1, 0, 7, 1], 2: [1, 1, 30, 0, 2, 9, 1], 3: [2, 0, 40, 0, 0, 8, 0]}
