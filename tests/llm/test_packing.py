@@ -111,3 +111,9 @@ def test_lengths_are_checked(spark):
     with pytest.raises(ValueError):
         pack(spark.createDataFrame([(1, 0, 2000)], "doc_id long, piece int, length long"))
     assert os.path.exists(default_tokenizer())
+
+
+def test_pieces_are_packed_with_default_partitions(spark, default_partitions):
+    pieces = spark.createDataFrame([(k, 0, 512) for k in range(10)], "doc_id long, piece int, length long")
+    places = sorted((r.sequence_id, r.offset) for r in pack(pieces).collect())
+    assert places == [(k, offset) for k in range(5) for offset in (0, 512)]
